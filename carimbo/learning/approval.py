@@ -1,54 +1,62 @@
-"""Predicting whether an answer will be approved, so that weak answers can be refined first."""
+"""Predicting whether an answer will be approved, so that weak answers can be refined first.
+
+The model is a hierarchy of approval rates: a wording's rate is pulled towards its error's, and that towards
+the overall rate, the more the fewer ratings they have. The odds are then scaled by how lenient the person is.
+Training is a single aggregation, and the number of errors, wordings and people has no limit.
+"""
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.answers.feedback import is_approval
 from carimbo.functions.dates import timestamp_literal
+from carimbo.operators.joins import salted_join
 from carimbo.sources.scratch import materialize
 
-# Bounds on the number of weights, which otherwise follows the number of ratings.
-_FEWEST_FEATURES, _MOST_FEATURES = 2**12, 2**22
-
-# Precision of a normal prior on each weight. It pulls rarely seen errors and people towards the average.
-_PRIOR_PRECISION = 2.0
+# For each trait, the number of ratings at which its own rate weighs as much as the rate above it.
+_PRIOR_RATINGS = {"error": 4, "wording": 4, "person": 15}
 
 
 def predict_approval(feedback: DataFrame, cutoff: datetime) -> DataFrame:
-    """The ``probability`` of approval for each complete rating from ``cutoff`` on, learned from earlier ones.
-
-    A logistic regression gives a weight to every error, cause text, correction text and person.
-    """
-    traits = {
-        "error": F.col("id_error"),
-        "cause": F.col("causa_raiz_gerada"),
-        "correction": F.col("correcao_gerada"),
-        "person": F.lower(F.trim("usuario")),
-    }
-    complete = feedback.dropna(subset=["flag_causa_raiz_util", "flag_correcao_util", "data_feedback"])
-    ratings = materialize(
-        complete.select(
-            "id_feedback",
-            is_approval().alias("approved"),
-            (F.col("data_feedback") < timestamp_literal(cutoff)).alias("is_training"),
-            *(F.hex(F.xxhash64(trait)).alias(name) for name, trait in traits.items()),
-        ).distinct()
-    )
-    training, later = ratings.where("is_training"), ratings.where("NOT is_training")
-    size, approvals = training.agg(F.count("*"), F.count_if("approved")).first()
-    if approvals in (0, size):
-        # With one outcome or none there is nothing to tell apart, and Laplace's rule gives the estimate.
-        return later.select("id_feedback", "approved", F.lit((approvals + 1) / (size + 2)).alias("probability"))
-
-    features = min(max(2 ** (4 * size).bit_length(), _FEWEST_FEATURES), _MOST_FEATURES)
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=features)
-    regression = LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, tol=1e-4)
-    model = regression.fit(hasher.transform(training).withColumn("label", F.col("approved").cast("double")))
-    return model.transform(hasher.transform(later)).select(
-        "id_feedback", "approved", vector_to_array("probability")[1].alias("probability")
+    """The ``probability`` of approval for each complete rating from ``cutoff`` on, learned from earlier ones."""
+    ratings = materialize(_complete_ratings(feedback))
+    is_training = F.col("data_feedback") < timestamp_literal(cutoff)
+    counts = F.count("*").alias("ratings"), F.count_if("approved").alias("approvals")
+    known = ratings.where(is_training).agg(*counts).first()
+    overall = F.lit((known.approvals + 1) / (known.ratings + 2))
+
+    traits = ratings.unpivot(["id_feedback", "approved", "data_feedback"], list(_PRIOR_RATINGS), "trait", "value")
+    records = traits.where(is_training).groupBy("trait", "value").agg(*counts)
+    evidence = (
+        salted_join(traits.where(~is_training), records, ["trait", "value"], "left")
+        .groupBy("id_feedback", "approved")
+        .pivot("trait", list(_PRIOR_RATINGS))
+        .agg(F.sum("ratings").alias("ratings"), F.sum("approvals").alias("approvals"))
+        .fillna(0)
     )
+    leniency = _odds(_rate("person", overall)) / _odds(overall)
+    odds = _odds(_rate("wording", _rate("error", overall))) * leniency
+    return evidence.select("id_feedback", "approved", (odds / (1 + odds)).alias("probability"))
+
+
+def _complete_ratings(feedback: DataFrame) -> DataFrame:
+    complete = feedback.dropna(subset=["flag_causa_raiz_util", "flag_correcao_util", "data_feedback"])
+    return complete.select(
+        "id_feedback",
+        "data_feedback",
+        is_approval().alias("approved"),
+        F.xxhash64("id_error").alias("error"),
+        F.xxhash64("causa_raiz_gerada", "correcao_gerada").alias("wording"),
+        F.xxhash64(F.lower(F.trim("usuario"))).alias("person"),
+    ).distinct()
+
+
+def _rate(trait: str, prior: Column) -> Column:
+    weight = _PRIOR_RATINGS[trait]
+    return (F.col(f"{trait}_approvals") + weight * prior) / (F.col(f"{trait}_ratings") + weight)
+
+
+def _odds(rate: Column) -> Column:
+    return rate / (1 - rate)

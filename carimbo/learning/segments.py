@@ -28,6 +28,11 @@ def segment_issuers(lines: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     profiles = materialize(issuer_profiles(lines))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=profiles.columns[1:], outputCol="features").transform(profiles)
-    model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    shares = profiles.drop("emisor_cnpj").columns
+    points = VectorAssembler(inputCols=shares, outputCol="features").transform(profiles)
+    centres = KMeans(k=segments, seed=seed, maxIter=100).fit(points).clusterCenters()
+    distances = F.array(
+        *(sum((F.col(name) - float(at)) ** 2 for name, at in zip(shares, centre)) for centre in centres)
+    )
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return profiles.withColumn("distances", distances).select(*profiles.columns, nearest.cast("int").alias("segment"))

@@ -6,7 +6,7 @@ Every pass is written to shared storage, which cuts the lineage and survives the
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.operators.joins import salted_join
@@ -23,14 +23,13 @@ def follow_parents(parents: DataFrame) -> DataFrame:
     walks = materialize(
         parents.selectExpr("node", "parent", "parent AS reached", "1L AS depth", "false AS ended")
     )
-    ended_before = 0
+    open_before = None
     while True:
-        progress = Observation()
-        counts = F.count("*").alias("walks"), F.count_if("ended").alias("ended")
-        walks = materialize(_double_walks(walks).observe(progress, *counts))
-        if progress.get["ended"] in (ended_before, progress.get["walks"]):
+        walks = materialize(_double_walks(walks))
+        still_open = walks.where(~F.col("ended")).count()
+        if still_open in (0, open_before):
             break
-        ended_before = progress.get["ended"]
+        open_before = still_open
     return walks.selectExpr(
         "node", "parent", "IF(ended, reached, NULL) AS root", "IF(ended, depth, NULL) AS depth"
     )

@@ -65,12 +65,12 @@ def extract_documents(
     members = materialize(deliveries.response_members(responses))
     store = _landing_store(spark, output)
     store.land(members)
-    landed = deliveries.named_keys(store.read())
-    completed = deliveries.completed_keys(responses, members)
-    key_state.add(completed.intersect(landed) if only_delivered else completed)
+    requested = deliveries.requested_keys(responses, members)
+    outcomes = _key_outcomes(requested, deliveries.named_keys(store.read()), only_delivered)
+    key_state.add(outcomes.where(F.col("batch_id").isNotNull()).select("chave_acesso"))
 
     _report_failures(responses, members, f"{output}/failed_batches")
-    return _key_status(listed, done_before, deliveries.requested_keys(responses, members), landed)
+    return _key_status(listed, done_before, outcomes)
 
 
 def _landing_store(spark: SparkSession, output: str) -> LandingStore:
@@ -90,10 +90,18 @@ def _report_failures(responses: DataFrame, members: DataFrame, path: str) -> Non
         log.warning("%d batches failed, and their keys stay pending: see %s", count, path)
 
 
-def _key_status(listed: DataFrame, done_before: DataFrame, requested: DataFrame, landed: DataFrame) -> DataFrame:
-    outcomes = requested.groupBy("chave_acesso").agg(
+def _key_outcomes(requested: DataFrame, landed: DataFrame, only_delivered: bool) -> DataFrame:
+    """Per key: whether it was ``requested``, whether its file has ``landed``, and the batch that completed it."""
+    batches = requested.groupBy("chave_acesso").agg(
         F.max(F.when(F.col("succeeded"), F.col("batch_id"))).alias("batch_id"), F.lit(True).alias("requested")
     )
+    outcomes = batches.join(landed.withColumn("landed", F.lit(True)), "chave_acesso", "full")
+    if only_delivered:
+        return outcomes.withColumn("batch_id", F.when(F.col("landed"), F.col("batch_id")))
+    return outcomes
+
+
+def _key_status(listed: DataFrame, done_before: DataFrame, outcomes: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("done"), "already_processed")
         .when(F.col("batch_id").isNotNull(), "downloaded")
@@ -106,7 +114,6 @@ def _key_status(listed: DataFrame, done_before: DataFrame, requested: DataFrame,
         .agg(F.count("*").alias("times_listed"))
         .join(keys.state_keys(done_before).withColumn("done", F.lit(True)), "chave_acesso", "left")
         .join(outcomes, "chave_acesso", "left")
-        .join(landed.withColumn("landed", F.lit(True)), "chave_acesso", "left")
         .withColumns({"status": status, "file_landed": F.col("landed").isNotNull()})
         .select("chave_acesso", "times_listed", "status", "batch_id", "file_landed")
     )

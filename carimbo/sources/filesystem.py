@@ -49,6 +49,9 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def set_modified(self, path: str, modified_ms: int) -> None:
+        self._fs.setTimes(self._path(path), modified_ms, -1)
+
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
