@@ -1,6 +1,7 @@
 """The files of the answer loop: error catalog, knowledge base, ratings, daily answers and refined answers."""
 
 from datetime import date
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,15 @@ from carimbo.answers import prompts
 from carimbo.answers.feedback import queue_order
 from carimbo.answers.resolution import AnswerSources
 from carimbo.answers.vocabulary import ReplyKind
-from carimbo.sources.csv_files import read_csv, write_csv
+from carimbo.operators.joins import union_by_name
+from carimbo.sources.csv_files import position_in_files, read_csv, write_csv
 from carimbo.sources.filesystem import FileSystem
 from carimbo.sources.parquet_table import no_rows
 from carimbo.sources.snapshot import SCHEMAS, read_table
 
+# How the names of refined files and of answer files begin.
 REFINED_MARK = "base_refinada_"
+_ANSWER_MARK = "CSV_output_"
 
 _REFINED_COLUMNS = ["description", "causa_raiz", "correcao", "origem", "usuario_feedback", "data_refinamento"]
 _REFINED_SCHEMA = "row_no bigint, id_error bigint, " + ", ".join(f"{name} string" for name in _REFINED_COLUMNS)
@@ -49,7 +53,7 @@ def read_feedback(spark: SparkSession, path: str) -> DataFrame:
 
 
 def answer_file_name(day: date) -> str:
-    return f"CSV_output_{day:%Y-%m-%d}.csv"
+    return f"{_ANSWER_MARK}{day:%Y-%m-%d}.csv"
 
 
 def refined_file_name(day: date) -> str:
@@ -89,6 +93,17 @@ class AnswerFolder:
         """The day's answer file, with any additional columns that it has."""
         return read_csv(self._spark, f"{self.path}/{answer_file_name(day)}", _ANSWER_SCHEMA, keep_extra=True)
 
+    def read_all_answers(self) -> DataFrame:
+        """The rows of every day's answer file, with a ``row_no`` that sorts them by day and line."""
+        paths = (f"{self.path}/{name}" for name in FileSystem(self._spark, self.path).names(self.path))
+        days = (
+            read_csv(self._spark, path, _ANSWER_SCHEMA, keep_extra=True)
+            for path in paths
+            if fnmatchcase(path, f"*/{_ANSWER_MARK}????-??-??.csv")
+        )
+        placed = [day.withColumn("row_no", position_in_files()) for day in days if day.inputFiles()]
+        return union_by_name(placed) if placed else no_rows(self._spark, f"row_no bigint, {_ANSWER_SCHEMA}")
+
     def write_refined(self, refined: DataFrame, day: date) -> None:
         """Replace the day's refined file, newest rating first."""
         rows = refined.orderBy(*queue_order()).select("id_error", *_REFINED_COLUMNS)
@@ -101,10 +116,9 @@ class AnswerFolder:
     def read_newest_refined(self) -> DataFrame:
         """The refined file that was written last, whatever date its name holds; no rows if there is none."""
         files = FileSystem(self._spark, self.path)
-        names = (entry.name for entry in files.entries(self.path))
         stamps = [
             (part.modified_ms, name)
-            for name in names
+            for name in files.names(self.path)
             if REFINED_MARK in name and name.endswith(".csv")
             for part in files.entries(f"{self.path}/{name}")
         ]

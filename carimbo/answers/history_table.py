@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from carimbo.functions.dates import iso_date, iso_timestamp
 from carimbo.operators.dedupe import latest_per_key
-from carimbo.sources.csv_files import append_csv
 from carimbo.sources.parquet_table import ParquetTable, no_rows
 from carimbo.sources.publishing import OutputFolder
 from carimbo.sources.scratch import materialize
@@ -21,14 +20,15 @@ def loadable_rows(raw: DataFrame) -> DataFrame:
     return raw.where(_is_loadable()).withColumns(typed)
 
 
-def unloadable_rows(raw: DataFrame) -> DataFrame:
-    """The other rows, as they came, with the ``missing_field``."""
+def quarantine_unloadable(raw: DataFrame, path: str, label: str | None = None) -> None:
+    """Add the other rows to a folder, as they came and with the ``missing_field``. JSON lets their columns vary."""
     missing = F.when(F.col("id_error").isNull(), "id_error").otherwise("data_execucao")
-    return raw.where(~_is_loadable()).withColumn("missing_field", missing)
+    rejected = raw.where(~_is_loadable()).withColumn("missing_field", missing)
+    OutputFolder(raw.sparkSession, path).publish(rejected.write.json, label=label)
 
 
 class HistoryTable:
-    """The history in a folder. Rows that cannot be loaded go to a CSV folder beside it, the ``quarantine``."""
+    """The history in a folder. Rows that cannot be loaded go to a folder beside it, the ``quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -37,7 +37,7 @@ class HistoryTable:
 
     def read(self) -> DataFrame:
         """All rows under the widest schema so far; a column is null in the rows from before it was added."""
-        if not self._folder.names():
+        if self._folder.is_empty():
             return no_rows(self._spark, SCHEMAS["answer_history"])
         return self._spark.read.option("mergeSchema", True).parquet(self._folder.path).drop(_DAY)
 
@@ -55,7 +55,7 @@ class HistoryTable:
     def load(self, raw: DataFrame, label: str | None = None) -> None:
         """Append the rows of an answer file, repeats included, and quarantine those that lack a field."""
         self.append(loadable_rows(raw), label)
-        append_csv(unloadable_rows(raw), self.quarantine, label=label)
+        quarantine_unloadable(raw, self.quarantine, label)
 
     def backfill(self, files: DataFrame) -> DataFrame:
         """Append what the history lacks from rows of many answer files, and return the rows that were added.
@@ -67,7 +67,7 @@ class HistoryTable:
         missing = latest.join(self.read().select(entry).distinct(), "entry", "left_anti")
         added = materialize(missing.drop("entry", "row_no", "file_name"))
         self.append(added)
-        append_csv(unloadable_rows(files).drop("row_no", "file_name"), self.quarantine)
+        quarantine_unloadable(files.drop("row_no"), self.quarantine)
         return added
 
 

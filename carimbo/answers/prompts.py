@@ -117,8 +117,7 @@ def for_refinement(ratings: DataFrame, knowledge_base: DataFrame) -> DataFrame:
 
 def store(prompts: DataFrame, path: str) -> DataFrame:
     """Make prompts the content of a Parquet folder and read them back. They are long, so none is shuffled."""
-    folder = OutputFolder(prompts.sparkSession, path)
-    folder.publish(prompts.write.option("compression", "zstd").parquet, replacing=folder.names())
+    OutputFolder(prompts.sparkSession, path).replace_all(prompts.write.option("compression", "zstd").parquet)
     return prompts.sparkSession.read.schema(prompts.schema).parquet(path)
 
 

@@ -11,11 +11,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carimbo.answers import queries as answer_queries
+from carimbo.answers.files import AnswerFolder
+from carimbo.answers.history_table import HistoryTable
 from carimbo.answers.text_model import LiveModel, RecordedModel, TextModel
 from carimbo.documents import queries as document_queries
 from carimbo.documents.error_log import ErrorLog
+from carimbo.documents.parsing import parse_documents
 from carimbo.downloads import queries as download_queries
+from carimbo.downloads.key_files import KeyState
 from carimbo.downloads.keys import KEYS_PER_REQUEST
+from carimbo.downloads.refetch import release_unsatisfied_keys
 from carimbo.downloads.service import HttpDocumentService
 from carimbo.functions.dates import processing_folder_name
 from carimbo.learning import queries as learning_queries
@@ -35,8 +40,9 @@ from carimbo.session import build_session
 from carimbo.sources.archives import read_archive_folder, unpack_archives
 from carimbo.sources.scratch import temporary_scratch
 from carimbo.sources.snapshot import SCHEMAS
-from carimbo.sources.xml_files import read_xml_folder
+from carimbo.sources.xml_files import read_xml_folder, watch_xml_folder
 from carimbo.streaming import queries as stream_queries
+from carimbo.streaming.documents import FlattenStream
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 Options = Callable[[argparse.ArgumentParser], None]
@@ -81,6 +87,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     extract.extract_documents(spark, *places, _fetch(spark, args), args.batch_size, args.only_delivered)
 
 
+def _refetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take keys that never gave a usable document out of the state, and list them in <downloads>/released."""
+    paths = _workspace(args)
+    evidence = parse_documents(_xml_files(spark, args)), lines_table(spark, _lines(args)).read()
+    released = f"{paths.downloads}/released/{args.run_time:%Y%m%d_%H%M%S}.csv"
+    release_unsatisfied_keys(KeyState(spark, paths.state), *evidence, released)
+
+
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the item folder from all landed and extracted XML files."""
     flatten.flatten_documents(_xml_files(spark, args), _lines(args), _error_log(spark, args), not args.lenient)
@@ -99,6 +113,12 @@ def _flatten_archives(spark: SparkSession, args: argparse.Namespace) -> None:
     flatten.flatten_archives(members, _lines(args), _error_log(spark, args))
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Flatten each file of the landing folder once, into <root>/streamed."""
+    files = watch_xml_folder(spark, _workspace(args).landing)
+    FlattenStream(spark, f"{args.root}/streamed").start(files, interval=args.interval).awaitTermination()
+
+
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the documents that the item folder does not hold yet."""
     table = lines_table(spark, _lines(args), with_origin=True)
@@ -134,6 +154,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_answer_history(spark, paths.answers, paths.history, args.run_time.date())
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append to the history whatever it lacks from all answer files."""
+    paths = _workspace(args)
+    HistoryTable(spark, paths.history).backfill(AnswerFolder(spark, paths.answers).read_all_answers())
+
+
 def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the day's refined file."""
     paths = _workspace(args)
@@ -223,16 +249,20 @@ def _parser() -> argparse.ArgumentParser:
     extraction = add("extract", _extract, _workspace_options, _service_options)
     extraction.add_argument("--batch-size", type=int, default=KEYS_PER_REQUEST, help="keys per request")
     extraction.add_argument("--only-delivered", action="store_true", help="keep keys without a file pending")
+    add("refetch", _refetch, _workspace_options)
     flattening = add("flatten", _flatten, _workspace_options)
     flattening.add_argument("--lenient", action="store_true", help="accept empty and repeated groups")
     add("flatten-month", _flatten_month, _workspace_options)
     add("flatten-archives", _flatten_archives, _workspace_options)
+    watching = add("watch", _watch, _workspace_options)
+    watching.add_argument("--interval", help="such as '5 minutes'; by default it stops when it has caught up")
     add("append", _append, _workspace_options)
     add("upsert", _upsert, _workspace_options)
     add("compact", _compact, _workspace_options)
     add("register", _register, _workspace_options)
     add("generate", _generate, _workspace_options, _model_options)
     add("ingest", _ingest, _workspace_options)
+    add("backfill", _backfill, _workspace_options)
     add("refine", _refine, _workspace_options, _model_options)
     add("nightly", _nightly, _workspace_options, _service_options, _model_options)
     query = add("query", _query)

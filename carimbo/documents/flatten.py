@@ -43,13 +43,18 @@ def _amount(column: FlatColumn) -> str:
     return f"coalesce(try_cast({raw_text(column)} AS DOUBLE), 0D)"
 
 
+def _text(column: FlatColumn, default: str) -> str:
+    text = raw_text(column)
+    return f"CASE WHEN {text} IS NULL THEN {default} WHEN {text} <> '' THEN {text} END"
+
+
 def _value(column: FlatColumn) -> str:
     if column.is_number:
         value = _amount(column)
     elif column.kind is Kind.CHARGE:
-        value = f"nullif(coalesce({raw_text(column)}, IF(place IS NULL, '0.0', '0')), '')"
-    elif "@" in column.path:
+        value = _text(column, "IF(place IS NULL, '0.0', '0')")
+    elif column.is_attribute:
         value = f"coalesce({raw_text(column)}, '{MISSING}')"
     else:
-        value = f"nullif(coalesce({raw_text(column)}, '{MISSING}'), '')"
+        value = _text(column, f"'{MISSING}'")
     return f"{value} AS {column.name}"

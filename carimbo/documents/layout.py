@@ -43,6 +43,10 @@ class FlatColumn(NamedTuple):
     def is_number(self) -> bool:
         return self.kind in (Kind.AMOUNT, Kind.LEVIED)
 
+    @property
+    def is_attribute(self) -> bool:
+        return "@" in self.path
+
     @property
     def is_per_item(self) -> bool:
         return self.path.startswith("det/")

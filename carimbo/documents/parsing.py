@@ -1,6 +1,6 @@
 """Parsing landed files and deciding, for each as a whole, whether it can be flattened."""
 
-from collections.abc import Iterable
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,36 +43,32 @@ def parse_documents(files: DataFrame, strict: bool = True) -> DataFrame:
 
     Unless ``strict``, an empty group reads as missing and the first of a repeated group is taken.
     """
-    kept = files.drop("xml_text").schema
-    node = _group("", _paths())
-    schema = StructType([*kept, StructField("parsed", from_arrow_type(parsed_type(node)))])
-    read = (
+    texts = (
         files.where(is_xml_name("file_path"))
-        .select(*kept.names, F.col("xml_text").cast("binary").alias("xml"))
-        .mapInArrow(partial(read_documents, node), schema)
-        .select(*kept.names, document_model("file_path").alias("model"), "parsed.*")
-    )
-    checked = read.selectExpr(
-        "*", f"{_first_bad_group() if strict else 'NULL'} AS bad_group", f"{_first_bad_number()} AS bad_number"
+        .withColumns({"model": document_model("file_path"), "xml": F.col("xml_text").cast("binary")})
+        .drop("xml_text")
     )
-    judged = checked.selectExpr(
-        "*",
-        f"""CASE
-            WHEN syntax_error IS NOT NULL THEN array('malformed', syntax_error)
-            WHEN node_path IS NULL THEN array('no_info_node', 'no element has exactly one ide group')
-            WHEN bad_group IS NOT NULL THEN array('bad_group', bad_group || ' is repeated, or is no group')
-            WHEN bad_number IS NOT NULL THEN array('bad_number', bad_number || ' is no decimal number')
-            ELSE array('{OK}', NULL)
-        END AS verdict""",
-    )
-    return judged.selectExpr(
-        *kept.names,
-        "model",
-        "verdict[0] AS status",
-        "verdict[1] AS problem",
-        "node_path",
-        f"IF(verdict[0] = '{OK}', greatest(size(node.det), 1L), 0L) AS line_count",
-        "node",
+    kept, node = texts.drop("xml").schema, _group([], _paths())
+    schema = StructType([*kept, StructField("parsed", from_arrow_type(parsed_type(node)))])
+    defects = {
+        "malformed": "syntax_error",
+        "no_info_node": "IF(node_path IS NULL, 'no element has exactly one ide group', NULL)",
+        "bad_group": f"{_first_bad_group()} || ' is repeated, or is no group'" if strict else "NULL",
+        "bad_number": f"{_first_bad_number()} || ' is no decimal number'",
+    }
+    cases = " ".join(f"WHEN {problem} IS NOT NULL THEN '{status}'" for status, problem in defects.items())
+    return (
+        texts.mapInArrow(partial(read_documents, node), schema)
+        .selectExpr(*kept.names, "parsed.*")
+        .selectExpr("*", f"CASE {cases} ELSE '{OK}' END AS status")
+        .selectExpr(
+            *kept.names,
+            "status",
+            f"IF(status = '{OK}', NULL, coalesce({', '.join(defects.values())})) AS problem",
+            "node_path",
+            f"IF(status = '{OK}', greatest(size(node.det), 1L), 0L) AS line_count",
+            "node",
+        )
     )
 
 
@@ -142,16 +138,21 @@ def _field(step: str) -> str:
     return _CHOSEN if step.endswith("*") else step.replace("@", "_")
 
 
-def _group(step: str, paths: list[list[str]]) -> Group:
-    """The reading instructions for the group at ``step``, given the paths that lead on from it."""
+def _group(steps: list[str], paths: list[list[str]]) -> Group:
+    """The reading instructions for the group that ``steps`` lead to, given the paths that go on from there."""
+    step = steps[-1] if steps else ""
     ends = dict.fromkeys(path[0] for path in paths if len(path) == 1)
-    inner = dict.fromkeys(path[0] for path in paths if len(path) > 1)
+    onward = defaultdict(list)
+    for first, *rest in paths:
+        if rest:
+            onward[first].append(rest)
     return Group(
+        path="/".join(steps),
         field=_field(step),
         tag=step.removesuffix("*"),
         attributes=tuple(name[1:] for name in ends if name.startswith("@")),
-        leaves=tuple(name for name in ends if not name.startswith("@")),
-        groups=tuple(_group(name, [path[1:] for path in paths if path[0] == name]) for name in inner),
+        leaves=frozenset(name for name in ends if not name.startswith("@")),
+        groups=tuple(_group([*steps, name], rest) for name, rest in onward.items()),
         by_prefix=step.endswith("*"),
         repeats=step in (layout.ITEMS, layout.REFERRED_DOCUMENTS),
         first_decides=step == layout.REFERRED_DOCUMENTS,
@@ -167,11 +168,14 @@ def _first_bad_group() -> str:
 def _first_bad_number() -> str:
     """Items are checked while they are still an array, because one bad amount rejects all of them."""
     numbers = [column for column in COLUMNS if column.is_number]
-    in_totals = _first_non_number(column for column in numbers if not column.is_per_item)
-    in_item = _first_non_number(column for column in numbers if column.is_per_item)
+    in_totals = _first_non_number([column for column in numbers if not column.is_per_item])
+    in_item = _first_non_number([column for column in numbers if column.is_per_item])
     return f"coalesce({in_totals}, array_min(transform(node.det, item -> {in_item})))"
 
 
-def _first_non_number(columns: Iterable[FlatColumn]) -> str:
-    cases = (f"WHEN {raw_text(each)} NOT RLIKE r'{_DECIMAL_NUMBER}' THEN '{each.path}'" for each in columns)
-    return f"CASE {' '.join(cases)} END"
+def _first_non_number(columns: list[FlatColumn]) -> str:
+    """SQL for the path of the first of these amounts that is present but is no number, or null."""
+    texts = ", ".join(raw_text(column) for column in columns)
+    paths = ", ".join(f"'{column.path}'" for column in columns)
+    place = f"array_position(transform(array({texts}), text -> text RLIKE r'{_DECIMAL_NUMBER}'), false)"
+    return f"get(array({paths}), int({place}) - 1)"

@@ -28,6 +28,11 @@ def document_error_log(
     return log.read()
 
 
+def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files each defect costs, so that the commonest can be taken up with their issuers first."""
+    return landing.defects(_documents(spark, data_dir))
+
+
 def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, issue date, issuer and customer of each document."""
     return extracts.headers(_documents(spark, data_dir))

@@ -18,14 +18,15 @@ import pyarrow as pa
 _DOCUMENTS_PER_PIECE = 256
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class Group:
     """What to read from a container element, and the struct field that receives it."""
 
+    path: str
     field: str
     tag: str
     attributes: tuple[str, ...]
-    leaves: tuple[str, ...]
+    leaves: frozenset[str]
     groups: tuple["Group", ...]
     by_prefix: bool
     repeats: bool
@@ -35,7 +36,7 @@ class Group:
     def arrow_type(self) -> pa.DataType:
         fields = [("_tag", pa.string()), ("_children", pa.int32())] if self.by_prefix or self.repeats else []
         fields += [(f"_{name}", pa.string()) for name in self.attributes]
-        fields += [(name, pa.string()) for name in self.leaves]
+        fields += [(name, pa.string()) for name in sorted(self.leaves)]
         fields += [(group.field, group.arrow_type()) for group in self.groups]
         return pa.list_(pa.struct(fields)) if self.repeats else pa.struct(fields)
 
@@ -120,34 +121,43 @@ def _read_document(xml: bytes | None, node: Group, names: dict[str, str]) -> dic
     if element is None:
         return {}
     bad_groups: list[str] = []
-    return {"node_path": path, "node": _read_group(element, node, "", bad_groups), "bad_groups": bad_groups}
+    return {"node_path": path, "node": _read_group(element, node, bad_groups), "bad_groups": bad_groups}
 
 
-def _read_group(element: Element, group: Group, path: str, bad_groups: list[str]) -> dict:
+def _read_group(element: Element, group: Group, bad_groups: list[str]) -> dict:
     """The texts of a group. Containers that are repeated or hold no group are noted in ``bad_groups``."""
-    values = {"_tag": element.tag, "_children": len(element)}
+    leaves = group.leaves
+    values = {
+        child.tag: _loose_text(child) if len(child) else (child.text or "").strip()
+        for child in element[::-1]
+        if child.tag in leaves
+    }
+    if group.by_prefix or group.repeats:
+        values["_tag"], values["_children"] = element.tag, len(element)
     for name in group.attributes:
         values[f"_{name}"] = element.get(name)
-    for child in reversed(element):
-        if child.tag in group.leaves:
-            values[child.tag] = _loose_text(child) if len(child) else (child.text or "").strip()
     for inner in group.groups:
         found = _by_prefix(element, inner.tag) if inner.by_prefix else element.findall(inner.tag)
-        if not found or (inner.may_be_empty and len(found) == 1 and _is_empty(found[0])):
+        if not found:
             continue
-        inner_path = path + found[0].tag
-        deciding = found[:1] if inner.first_decides else found
-        if (len(found) > 1 and not inner.repeats) or not all(map(_is_group, deciding)):
-            bad_groups.append(inner_path)
-        read = [_read_group(each, inner, f"{inner_path}/", bad_groups) for each in found]
-        values[inner.field] = read if inner.repeats else read[0]
+        # One element with children is the usual case, and needs no closer look.
+        if len(found) > 1 or not len(found[0]):
+            if inner.may_be_empty and len(found) == 1 and _is_empty(found[0]):
+                continue
+            deciding = found[:1] if inner.first_decides else found
+            if (len(found) > 1 and not inner.repeats) or not all(map(_is_group, deciding)):
+                bad_groups.append(inner.path)
+        if inner.repeats:
+            values[inner.field] = [_read_group(each, inner, bad_groups) for each in found]
+        else:
+            values[inner.field] = _read_group(found[0], inner, bad_groups)
     return values
 
 
 def _by_prefix(element: Element, prefix: str) -> list[Element]:
     """The first child whose name starts with the prefix, and any namesakes of it."""
-    matching = [child for child in element if child.tag.startswith(prefix)]
-    return [child for child in matching if child.tag == matching[0].tag]
+    matching = [child for child in element if child.tag.startswith(prefix)] if prefix else element[:]
+    return [child for child in matching if child.tag == matching[0].tag] if len(matching) > 1 else matching
 
 
 def _loose_text(element: Element) -> str:

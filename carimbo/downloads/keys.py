@@ -1,14 +1,12 @@
 """Which keys are still to be fetched, and where each key stands."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.documents.parsing import OK
 from carimbo.functions.files import base_name, is_xml_name
 from carimbo.functions.keys import embedded_key, listed_key, state_key
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import salted_join, union_by_name
 from carimbo.operators.ordering import cut_into_batches
 from carimbo.sources.publishing import OutputFolder
 
@@ -39,8 +37,7 @@ def as_requests(batches: DataFrame) -> DataFrame:
 
 def store_requests(requests: DataFrame, path: str) -> DataFrame:
     """Make requests the content of a folder, one JSON line each, and read them back."""
-    folder = OutputFolder(requests.sparkSession, path)
-    folder.publish(requests.write.json, replacing=folder.names())
+    OutputFolder(requests.sparkSession, path).replace_all(requests.write.json)
     return requests.sparkSession.read.schema(requests.schema).json(path)
 
 
@@ -72,7 +69,7 @@ def check_state(state: DataFrame, documents: DataFrame, lines: DataFrame) -> Dat
         lines.select(embedded_key("chave_acesso").alias("access_key"), F.lit(True).alias("stored")),
     ]
     return (
-        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), evidence)
+        union_by_name(evidence)
         .where(F.col("access_key").isNotNull())
         .groupBy("access_key")
         .agg(
@@ -93,4 +90,4 @@ def _count_sightings(**places: DataFrame) -> DataFrame:
     """Count each key's rows in several one-column tables with a single aggregation instead of outer joins."""
     tagged = (keys.toDF("access_key").withColumn("place", F.lit(name)) for name, keys in places.items())
     counts = (F.count_if(F.col("place") == name).alias(name) for name in places)
-    return reduce(DataFrame.union, tagged).dropna().groupBy("access_key").agg(*counts)
+    return union_by_name(tagged).dropna().groupBy("access_key").agg(*counts)

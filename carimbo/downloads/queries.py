@@ -40,7 +40,7 @@ def processed_keys_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "download_batches")
     state = _copy_of_state(spark, data_dir)
     old = keys.state_keys(state.read()).withColumn("was_there", F.lit(True))
-    state.add(deliveries.completed_keys(responses, deliveries.response_members(responses, with_content=False)))
+    state.add(deliveries.completed_keys(deliveries.with_xml_count(responses)))
     merged = keys.state_keys(state.read()).join(old, "chave_acesso", "left")
     return merged.select("chave_acesso", F.col("was_there").isNull().alias("is_new"))
 

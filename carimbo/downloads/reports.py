@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carimbo.downloads.deliveries import HTTP_OK, response_members, xml_counts
+from carimbo.downloads.deliveries import HTTP_OK, with_xml_count
 from carimbo.operators.joins import salted_join
 from carimbo.operators.ordering import running_totals
 from carimbo.sources.scratch import materialize
@@ -13,20 +13,17 @@ PROJECTED_DOCUMENTS = 2_000_000
 
 def batch_yields(responses: DataFrame) -> DataFrame:
     """One narrow row per batch with its sizes, times and number of usable XML files."""
-    figures = responses.select(
+    figures = with_xml_count(responses).select(
         "batch_id",
         F.to_date("requested_at").alias("run_date"),
         F.size("requested_keys").alias("key_count"),
         (F.octet_length("zip_bytes") / 2**20).alias("zip_mb"),
+        "xml_count",
         "http_status",
         "download_seconds",
         "upload_seconds",
     )
-    counts = xml_counts(response_members(responses, with_content=False))
-    numbers = ("xml_count", "zip_mb", "download_seconds", "upload_seconds")
-    return figures.join(counts, "batch_id", "left").withColumns(
-        {name: F.coalesce(name, F.lit(0)) for name in numbers}
-    )
+    return figures.fillna(0, ["zip_mb", "download_seconds", "upload_seconds"])
 
 
 def progress(responses: DataFrame) -> DataFrame:

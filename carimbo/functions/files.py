@@ -16,4 +16,4 @@ def is_xml_name(path: Column | str) -> Column:
 
 def document_model(path: Column | str) -> Column:
     """The document model of a file named after its access key: characters 21-22 if digits, else null."""
-    return F.nullif(F.regexp_extract(base_name(path), r"(?s)\A.{20}([0-9]{2})", 1), F.lit(""))
+    return F.regexp_substr(F.substring(base_name(path), 21, 2), F.lit("[0-9]{2}"))

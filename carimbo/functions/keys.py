@@ -33,12 +33,8 @@ def invoice_key(document_id: Column | str) -> Column:
     return F.when(matches(document_id, f"NFe{KEY_PATTERN}"), F.substring(document_id, 4, 44))
 
 
-def check_digit(key: Column) -> Column:
-    """The last digit that a key must have: modulo 11 of the others, weighted 2 to 9 from the right."""
-    weighted_sum = F.aggregate(
-        F.sequence(F.lit(0), F.lit(42)),
-        F.lit(0),
-        lambda total, place: total + (F.ascii(F.substring(key, 43 - place, 1)) - ord("0")) * (2 + place % 8),
-    )
+def check_digit(name: str) -> Column:
+    """The last digit that the key in a column must have: modulo 11 of the others, weighted 2 to 9 from the right."""
+    terms = (f"(ascii(substr({name}, {43 - place}, 1)) - ascii('0')) * {2 + place % 8}" for place in range(43))
     # Remainders 0 and 1 both give 0.
-    return F.pmod(-weighted_sum, 11) % 10
+    return F.pmod(-F.expr(" + ".join(terms)), 11) % 10

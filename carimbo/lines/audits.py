@@ -39,18 +39,22 @@ TOLERANCE_CENTS = 1
 # The state code of a customer in another country.
 ABROAD = "EX"
 
+# Documents are numbered separately for each combination of these.
+_SERIES = ("emisor_cnpj", "ide_mod", "ide_serie")
+
 
 def access_key_failures(lines: DataFrame) -> DataFrame:
     """Per document id and failed check, the rows that fail it, repeats included."""
-    key = F.right("chave_acesso", F.lit(44))
-    passes = {"check_digit": check_digit(key).cast("string") == F.right(key, F.lit(1))}
+    key = F.regexp_extract("chave_acesso", rf"\A[A-Za-z]*({KEY_PATTERN})\z", 1)
+    ill_formed = F.col("key") == ""
+    fails = {"check_digit": ~F.col("key").endswith(check_digit("key").cast("string"))}
     for check, column, start, length in KEY_FIELDS:
-        passes[check] = _unpadded(F.substring(key, start, length)).eqNullSafe(_unpadded(F.col(column)))
-    failed = F.array_compact(F.array(*(F.when(~passed, check) for check, passed in passes.items())))
-    well_formed = matches("chave_acesso", f"[A-Za-z]*{KEY_PATTERN}")
-    failures = F.explode(F.when(well_formed, failed).otherwise(F.array(F.lit("format"))))
+        fails[check] = ~_unpadded(F.substring("key", start, length)).eqNullSafe(_unpadded(F.col(column)))
+    failures = F.array(*(F.when(failed, check) for check, failed in fails.items()))
     return (
-        lines.select("chave_acesso", failures.alias("failed_check"))
+        lines.withColumn("key", key)
+        .withColumn("failed_check", F.explode(F.when(ill_formed, F.lit(["format"])).otherwise(failures)))
+        .where(F.col("failed_check").isNotNull())
         .groupBy("chave_acesso", "failed_check")
         .agg(F.count("*").alias("line_count"))
     )
@@ -118,17 +122,27 @@ def wrong_operation_codes(lines: DataFrame) -> DataFrame:
 
 def numbering_holes(lines: DataFrame) -> DataFrame:
     """The runs of unused numbers in each issuer's series. A run of any length is one row."""
-    series = ["emisor_cnpj", "ide_mod", "ide_serie"]
-    numbered = lines.where(matches("numero_factura", "[0-9]{1,9}"))
-    for name in series:
-        numbered = numbered.where(is_known(name))
-    numbers = numbered.select(*series, F.col("numero_factura").try_cast("bigint").alias("number")).distinct()
+    numbers = _numbered_documents(lines).select(*_SERIES, "number").distinct()
     return (
-        with_previous(numbers, series, "number", "previous")
+        with_previous(numbers, _SERIES, "number", "previous")
         .where("number > previous + 1")
-        .selectExpr(
-            *series, "previous + 1 AS gap_start", "number - 1 AS gap_end", "number - previous - 1 AS missing_count"
+        .selectExpr(*_SERIES, "previous + 1 AS gap_start", "number - 1 AS gap_end")
+        .withColumn("missing_count", F.col("gap_end") - F.col("gap_start") + 1)
+    )
+
+
+def numbering_clashes(lines: DataFrame) -> DataFrame:
+    """The numbers of a series that several documents carry, with the smallest and the greatest of their ids."""
+    return (
+        _numbered_documents(lines.where(is_known("chave_acesso")))
+        .distinct()
+        .groupBy(*_SERIES, "number")
+        .agg(
+            F.count("*").alias("document_count"),
+            F.min("chave_acesso").alias("first_key"),
+            F.max("chave_acesso").alias("last_key"),
         )
+        .where(F.col("document_count") > 1)
     )
 
 
@@ -183,6 +197,13 @@ def completeness(lines: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_documents(lines: DataFrame) -> DataFrame:
+    numbered = lines.where(matches("numero_factura", "[0-9]{1,9}"))
+    for name in _SERIES:
+        numbered = numbered.where(is_known(name))
+    return numbered.select(*_SERIES, F.col("numero_factura").try_cast("bigint").alias("number"), "chave_acesso")
+
+
 def _unpadded(digits: Column) -> Column:
     return F.ltrim(digits, F.lit("0"))
 

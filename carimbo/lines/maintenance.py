@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carimbo.documents.error_log import ErrorLog
 from carimbo.documents.flatten import header_rows, line_rows
 from carimbo.documents.parsing import latest_versions, parse_documents, rejections, require_key
-from carimbo.operators.dedupe import count_copies
+from carimbo.operators.dedupe import fingerprinted
 from carimbo.operators.joins import salted_join
 from carimbo.sources.parquet_table import ROWS_PER_FILE, ParquetTable
 from carimbo.sources.scratch import materialize
@@ -23,7 +23,7 @@ def append_documents(table: ParquetTable, files: DataFrame, error_log: ErrorLog)
 
     Returns per issue date the ``stored_lines``, ``new_documents``, ``new_lines`` and the ``product_value``.
     """
-    new = _incoming(table, files, error_log).where(~F.col("was_stored"))
+    new = materialize(_incoming(table, files, error_log).where(~F.col("was_stored")))
     table.append(line_rows(new))
     added = (
         header_rows(new, "line_count")
@@ -45,7 +45,7 @@ def upsert_documents(table: ParquetTable, files: DataFrame, error_log: ErrorLog)
 
     Returns per key and issue date the ``line_count``, ``product_value`` and the ``outcome``.
     """
-    incoming = _incoming(table, files, error_log)
+    incoming = materialize(_incoming(table, files, error_log))
     resent = incoming.where("was_stored").select("chave_acesso")
 
     def replace_resent(stored: DataFrame) -> DataFrame:
@@ -68,10 +68,12 @@ def compact(table: ParquetTable) -> DataFrame:
     Returns per issue date the ``lines_before``, ``lines_after`` and the ``product_value``.
     """
     lines = table.read()
+    rows = fingerprinted(lines, "data_emissao")
     before = materialize(
-        count_copies(lines, "data_emissao", count_as="copies")
+        rows.groupBy(*rows.columns)
+        .count()
         .groupBy("data_emissao")
-        .agg(F.sum("copies").alias("lines_before"), (F.max("copies") > 1).alias("has_repeats"))
+        .agg(F.sum("count").alias("lines_before"), (F.max("count") > 1).alias("has_repeats"))
     )
     if folders := _untidy_folders(lines, before):
         table.replace_parts(folders, table.read_parts(folders).distinct())
@@ -96,8 +98,7 @@ def _incoming(table: ParquetTable, files: DataFrame, error_log: ErrorLog) -> Dat
     documents = materialize(require_key(parse_documents(files)))
     error_log.append(rejections(documents))
     stored = table.read().select("chave_acesso").distinct().withColumn("was_stored", F.lit(True))
-    flagged = latest_versions(documents).join(stored, "chave_acesso", "left")
-    return materialize(flagged.fillna(False, ["was_stored"]))
+    return latest_versions(documents).join(stored, "chave_acesso", "left").fillna(False, ["was_stored"])
 
 
 def _counts(lines: DataFrame, *groups: str) -> DataFrame:

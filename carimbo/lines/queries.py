@@ -39,6 +39,11 @@ def numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.numbering_holes(_lines(spark, data_dir))
 
 
+def reused_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers that an issuer gave to more than one document of a series, which may count a sale twice."""
+    return audits.numbering_clashes(_lines(spark, data_dir))
+
+
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items priced far from the median of their goods class."""
     return audits.price_outliers(_lines(spark, data_dir))

@@ -45,7 +45,10 @@ FROM compared
 WHERE ltrim(in_key, '0') IS DISTINCT FROM ltrim(expected, '0')
 GROUP BY 1, 2
 UNION ALL
-SELECT chave_acesso, 'format', count(*) FROM fiscal_lines WHERE NOT regexp_full_match(chave_acesso, '[A-Za-z]*[0-9]{44}') GROUP BY 1
+SELECT chave_acesso, 'format', count(*)
+FROM fiscal_lines
+WHERE NOT regexp_full_match(chave_acesso, '[A-Za-z]*[0-9]{44}')
+GROUP BY 1
 """
 
 _MEASURES = " UNION ALL ".join(
@@ -107,6 +110,15 @@ FROM steps
 WHERE next_n > n + 1
 """
 
+REUSED_NUMBERS = """
+SELECT emisor_cnpj, ide_mod, ide_serie, try_cast(numero_factura AS BIGINT) AS number,
+       count(DISTINCT chave_acesso) AS document_count, min(chave_acesso) AS first_key, max(chave_acesso) AS last_key
+FROM fiscal_lines
+WHERE 'N/A' NOT IN (chave_acesso, emisor_cnpj, ide_mod, ide_serie) AND regexp_full_match(numero_factura, '[0-9]{1,9}')
+GROUP BY 1, 2, 3, 4
+HAVING document_count > 1
+"""
+
 UNIT_PRICE_OUTLIERS = f"""
 WITH priced AS (
     SELECT chave_acesso, produto_nro_item, produto_ncm, produto_unidad, produto_valor_unitario,
@@ -229,7 +241,8 @@ FROM came_back LEFT JOIN went_out ON chave_acesso = 'NFe' || original_key AND sk
 
 REFERENCE_CHAINS = """
 WITH RECURSIVE invoices AS (
-    SELECT substr(chave_acesso, 4) AS access_key, min(ide_nfref) FILTER (regexp_full_match(ide_nfref, '[0-9]{44}')) AS parent_key
+    SELECT substr(chave_acesso, 4) AS access_key,
+           min(ide_nfref) FILTER (regexp_full_match(ide_nfref, '[0-9]{44}')) AS parent_key
     FROM fiscal_lines WHERE regexp_full_match(chave_acesso, 'NFe[0-9]{44}') GROUP BY 1
 ),
 walks AS (

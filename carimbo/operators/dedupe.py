@@ -5,23 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_FINGERPRINT = ("_odd_values", "_even_values", "_nulls")
 
-def distinct_rows(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like ``rows.distinct().select(*columns)``, without shuffling the columns that are not selected."""
-    return count_copies(rows, *columns, count_as="_copies").drop("_copies")
 
+def fingerprinted(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of each row, and three 64-bit hashes that take the place of the whole row in comparisons.
 
-def count_copies(rows: DataFrame, *columns: Column | str, count_as: str) -> DataFrame:
-    """``columns`` of each distinct row, and the number of times that the row occurs.
-
-    A 128-bit hash of the whole row is shuffled in place of its other columns. ``xxhash64`` skips nulls, so a
-    third hash records where those are.
+    They cover every other value, the values in between, and where the nulls are, which ``xxhash64`` skips.
     """
-    values = ", ".join(f"`{name}`" for name in rows.columns)
-    nulls = ", ".join(f"isnull(`{name}`)" for name in rows.columns)
-    hashes = {"_hash_1": f"1, {values}", "_hash_2": f"2, {values}", "_hash_of_nulls": nulls}
-    narrow = rows.select(*columns, *(F.expr(f"xxhash64({inputs}) AS {name}") for name, inputs in hashes.items()))
-    return narrow.groupBy(*narrow.columns).agg(F.count("*").alias(count_as)).drop(*hashes)
+    names = [f"`{name}`" for name in rows.columns]
+    inputs = names[::2], names[1::2], [f"isnull({name})" for name in names]
+    hashes = (f"xxhash64({', '.join(['0', *values])}) AS {name}" for name, values in zip(_FINGERPRINT, inputs))
+    return rows.select(*columns, *map(F.expr, hashes))
+
+
+def distinct_rows(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like ``rows.distinct().select(*columns)``, without shuffling the columns that are not selected."""
+    return fingerprinted(rows, *columns).distinct().drop(*_FINGERPRINT)
 
 
 def latest_per_key(

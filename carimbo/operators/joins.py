@@ -1,6 +1,7 @@
 """Joins that spread a hot key over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,11 @@ def salted_join(
     return left.join(right.withColumnsRenamed(renamed), tests, how).drop("_salt", *renamed.values())
 
 
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, null where a table lacks a column. Grouped by a key, this replaces outer joins."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str
 ) -> DataFrame:

@@ -65,11 +65,11 @@ def extract_documents(
     members = materialize(deliveries.response_members(responses))
     store = _landing_store(spark, output)
     store.land(members)
-    requested = deliveries.requested_keys(responses, members)
-    outcomes = _key_outcomes(requested, deliveries.named_keys(store.read()), only_delivered)
+    batches = materialize(deliveries.with_xml_count(responses.drop("zip_bytes"), members))
+    outcomes = _key_outcomes(batches, deliveries.named_keys(store.read()), only_delivered)
     key_state.add(outcomes.where(F.col("batch_id").isNotNull()).select("chave_acesso"))
 
-    _report_failures(responses, members, f"{output}/failed_batches")
+    _report_failures(batches, f"{output}/failed_batches")
     return _key_status(listed, done_before, outcomes)
 
 
@@ -77,25 +77,28 @@ def _landing_store(spark: SparkSession, output: str) -> LandingStore:
     return LandingStore(spark, f"{output}/landed")
 
 
-def _report_failures(responses: DataFrame, members: DataFrame, path: str) -> None:
-    failed = responses.join(deliveries.xml_counts(members), "batch_id", "left_anti").select(
+def _report_failures(batches: DataFrame, path: str) -> None:
+    failed = batches.where(F.col("xml_count") == 0).select(
         "batch_id",
         "requested_at",
         "http_status",
         F.coalesce("error_text", F.lit("no readable XML file in the response")).alias("error_text"),
     )
-    table = ParquetTable(responses.sparkSession, path, failed.schema)
+    table = ParquetTable(batches.sparkSession, path, failed.schema)
     table.replace(failed)
     if count := table.read().count():
         log.warning("%d batches failed, and their keys stay pending: see %s", count, path)
 
 
-def _key_outcomes(requested: DataFrame, landed: DataFrame, only_delivered: bool) -> DataFrame:
+def _key_outcomes(batches: DataFrame, landed: DataFrame, only_delivered: bool) -> DataFrame:
     """Per key: whether it was ``requested``, whether its file has ``landed``, and the batch that completed it."""
-    batches = requested.groupBy("chave_acesso").agg(
-        F.max(F.when(F.col("succeeded"), F.col("batch_id"))).alias("batch_id"), F.lit(True).alias("requested")
+    last_success = F.max(F.when(F.col("xml_count") > 0, F.col("batch_id")))
+    outcomes = (
+        batches.withColumn("chave_acesso", F.explode("requested_keys"))
+        .groupBy("chave_acesso")
+        .agg(last_success.alias("batch_id"), F.lit(True).alias("requested"))
+        .join(landed.withColumn("landed", F.lit(True)), "chave_acesso", "full")
     )
-    outcomes = batches.join(landed.withColumn("landed", F.lit(True)), "chave_acesso", "full")
     if only_delivered:
         return outcomes.withColumn("batch_id", F.when(F.col("landed"), F.col("batch_id")))
     return outcomes

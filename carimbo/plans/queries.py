@@ -21,7 +21,7 @@ from carimbo.plans.nightly import NightlyRun
 from carimbo.plans.refine import refine_answers
 from carimbo.plans.register import register_lines_table
 from carimbo.plans.rehearsal import Rehearsal
-from carimbo.sources.scratch import scratch_folder
+from carimbo.sources.scratch import materialize, scratch_folder
 from carimbo.sources.snapshot import DEFAULT_LOAD_DATE, DEFAULT_RUN_TIME, read_table
 from carimbo.sources.xml_files import read_xml_table
 
@@ -81,9 +81,11 @@ def register_lines_table_job(
     spark: SparkSession, data_dir: str, environment: Environment = Environment.PROD
 ) -> DataFrame:
     """Each partition of the stored items, as seen through their external table."""
-    paths = Rehearsal(spark, data_dir).paths
-    lines_table(spark, environment.lines_folder(paths.root)).append(read_table(spark, data_dir, "fiscal_lines"))
-    return by_issue_date(spark.table(register_lines_table(spark, paths.root, environment, paths.database)))
+    with Rehearsal(spark, data_dir) as rehearsal:
+        paths = rehearsal.paths
+        rehearsal.restore_lines(environment)
+        name = register_lines_table(spark, paths.root, environment, paths.database)
+        return materialize(by_issue_date(spark.table(name)))
 
 
 def generate_answers_job(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -120,12 +122,12 @@ def next_run_answers(spark: SparkSession, data_dir: str, run_time: datetime = DE
 
 def daily_run_job(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The row count of each stage of one nightly run."""
-    rehearsal = Rehearsal(spark, data_dir)
-    rehearsal.restore_keys()
-    rehearsal.restore_answer_sources()
-    rehearsal.restore_history()
-    files, fetch, model = read_xml_table(spark, data_dir), rehearsal.fetch(), rehearsal.model()
-    return NightlyRun(spark, rehearsal.paths, Environment.PROD, run_time, files, fetch, model, retry_delay=0).run()
+    with Rehearsal(spark, data_dir) as rehearsal:
+        rehearsal.restore_keys()
+        rehearsal.restore_answer_sources()
+        rehearsal.restore_history()
+        inputs = read_xml_table(spark, data_dir), rehearsal.fetch(), rehearsal.model()
+        return NightlyRun(spark, rehearsal.paths, Environment.PROD, run_time, *inputs, retry_delay=0).run()
 
 
 def _generate(spark: SparkSession, rehearsal: Rehearsal, run_time: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ and replies take the place of the external services.
 
 import uuid
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from carimbo.answers import files
 from carimbo.answers.history_table import HistoryTable
 from carimbo.answers.text_model import RecordedModel
 from carimbo.downloads.key_files import KEY_HEADER, KeyState
+from carimbo.lines.table import lines_table
+from carimbo.plans.environment import Environment
 from carimbo.plans.extract import Fetch, from_recording
 from carimbo.plans.workspace import Workspace
 from carimbo.sources.csv_files import write_csv
@@ -22,7 +25,10 @@ from carimbo.sources.snapshot import read_table, table_path
 
 
 class Rehearsal:
-    """A scratch workspace with a database of its own. Each ``restore`` method fills in what one job needs."""
+    """A scratch workspace, in which each ``restore`` method fills in what one job needs.
+
+    A job that registers a table belongs in a ``with`` block, whose end drops the rehearsal's own database.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
@@ -33,6 +39,12 @@ class Rehearsal:
             database=f"rehearsal_{uuid.uuid4().hex}",
         )
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._spark.sql(f"DROP DATABASE IF EXISTS {self.paths.database} CASCADE")
+
     def fetch(self) -> Fetch:
         return from_recording(self._table("download_batches"))
 
@@ -44,6 +56,9 @@ class Rehearsal:
         write_csv(key_list, self.paths.key_list)
         KeyState(self._spark, self.paths.state).replace(self._table("processed_keys"))
 
+    def restore_lines(self, environment: Environment) -> None:
+        lines_table(self._spark, environment.lines_folder(self.paths.root)).append(self._table("fiscal_lines"))
+
     def restore_knowledge_base(self) -> None:
         files.write_knowledge_base(self._table("knowledge_base"), self.paths.knowledge_base)
 

@@ -5,9 +5,9 @@ A path may be one file or a folder of part files. What is written is always a fo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carimbo.operators.ordering import number_rows
 from carimbo.sources.filesystem import FileSystem
@@ -45,8 +45,8 @@ def read_csv(
     """Read columns by their header names and type them by ``schema``; types are never inferred.
 
     A missing file has no rows and a missing column is null, unless that leaves out a ``required`` column.
-    A value of the wrong type is null. If the schema asks for ``row_no`` and the file has no such column, rows
-    are numbered in file order. With ``keep_extra``, columns outside the schema follow as text.
+    A value of the wrong type fails the query. If the schema asks for ``row_no`` and the file has no such column,
+    rows are numbered in file order. With ``keep_extra``, columns outside the schema follow as text.
     """
     fields = StructType.fromDDL(schema)
     if not _has_content(spark, path):
@@ -58,19 +58,20 @@ def read_csv(
         raise ValueError(f"{path} lacks the column {', '.join(absent)}")
     extra = [name for name in text.columns if keep_extra and name not in fields.names]
     if ROW_NO in fields.names and ROW_NO not in text.columns:
-        text = _numbered_in_file_order(text)
-    sources = {name: f"`{name}`" for name in text.columns}
-    typed = (
-        f"try_cast({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
-        for field in fields
-    )
-    return text.selectExpr(*typed, *(sources[name] for name in extra))
+        text = number_rows(text.withColumn("_position", position_in_files()), ["_position"], ROW_NO)
+    lacking = {name: F.lit(None).cast("string") for name in fields.names if name not in text.columns}
+    return text.withColumns(lacking).select(*map(_typed, fields), *(f"`{name}`" for name in extra))
+
+
+def position_in_files() -> Column:
+    """A value that sorts freshly read rows in the order of their files, and of their lines in each."""
+    line = F.monotonically_increasing_id().alias("line")
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", line)
 
 
 def write_csv(rows: DataFrame, path: str, *, separator: str = ",", quote_all: bool = False) -> None:
     """Make ``rows`` the content of a CSV folder, keeping their order across its part files."""
-    folder = OutputFolder(rows.sparkSession, path)
-    folder.publish(_writer(rows, separator, quote_all), replacing=folder.names())
+    OutputFolder(rows.sparkSession, path).replace_all(_writer(rows, separator, quote_all))
 
 
 def append_csv(rows: DataFrame, path: str, *, quote_all: bool = False, label: str | None = None) -> None:
@@ -89,8 +90,11 @@ def _has_content(spark: SparkSession, path: str) -> bool:
     return any(entry.size for entry in files.entries(path))
 
 
-def _numbered_in_file_order(text: DataFrame) -> DataFrame:
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
-    )
-    return number_rows(text.withColumn("_position", position), ["_position"], ROW_NO).drop("_position")
+def _typed(field: StructField) -> Column:
+    text = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType):
+        return text
+    # Spreadsheets and pandas write the whole numbers of a column with gaps as "12.0".
+    value = F.regexp_replace(text, r"\.0+\z", "").try_cast(field.dataType)
+    refusal = F.raise_error(F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, not "), text))
+    return F.when(value.isNull() & (F.trim(text) != ""), refusal).otherwise(value).alias(field.name)

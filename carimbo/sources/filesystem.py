@@ -1,8 +1,10 @@
 """File operations through Hadoop, so that they work wherever Spark reads and writes."""
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +12,6 @@ class Entry(NamedTuple):
     """A file or folder in a listing."""
 
     name: str
-    is_folder: bool
     size: int
     modified_ms: int
 
@@ -32,15 +33,13 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def names(self, path: str) -> Iterator[str]:
+        """What Spark sees at a path: a file itself, the children of a folder that are not hidden, or nothing."""
+        return (name for name, _ in self._visible(path))
+
     def entries(self, path: str) -> list[Entry]:
-        """What Spark sees at a path: a file itself, the visible children of a folder, or nothing."""
-        if not self.exists(path):
-            return []
-        listing = (
-            Entry(item.getPath().getName(), item.isDirectory(), item.getLen(), item.getModificationTime())
-            for item in self._fs.listStatus(self._path(path))
-        )
-        return sorted(entry for entry in listing if not entry.name.startswith(("_", ".")))
+        """``names`` in order, with sizes and time stamps."""
+        return sorted(Entry(name, item.getLen(), item.getModificationTime()) for name, item in self._visible(path))
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -71,3 +70,9 @@ class FileSystem:
         finally:
             stream.close()
         self.rename(draft, path)
+
+    def _visible(self, path: str) -> Iterator[tuple[str, JavaObject]]:
+        for status in self._fs.listStatus(self._path(path)) if self.exists(path) else ():
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name, status

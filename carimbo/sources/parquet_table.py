@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carimbo.operators.dedupe import latest_per_key
+from carimbo.session import unless_set
 from carimbo.sources.publishing import OutputFolder
 from carimbo.sources.scratch import materialize
 
 ROWS_PER_FILE = 2_000_000
 
+# A file costs time however few bytes it gets, so a small write to many partitions should still use all cores.
+_MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -39,22 +43,21 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has not been written yet."""
-        if not self.folder.names():
+        if self.folder.is_empty():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._scan(self.path)
 
     def read_parts(self, names: Sequence[str]) -> DataFrame:
         """The rows of some files or partition folders, named relative to the table."""
         if not names:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+        return self._scan(*(f"{self.path}/{name}" for name in names))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self.replace_parts([], rows, label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        self.replace_parts(self.folder.names(), rows, label)
+    def replace(self, rows: DataFrame) -> None:
+        self.replace_parts(self.folder.names(), rows)
 
     def replace_parts(self, names: Iterable[str], rows: DataFrame, label: str | None = None) -> None:
         """Put rows in place of some files or partition folders, named relative to the table."""
@@ -63,7 +66,8 @@ class ParquetTable:
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = arranged.write.partitionBy(*self.partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)
-        self.folder.publish(writer.parquet, names, label)
+        with unless_set(self.spark, _MANY_FILES_SETTINGS if self.partition_by else {}):
+            self.folder.publish(writer.parquet, names, label)
 
     def merge(
         self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -93,7 +97,7 @@ class ParquetTable:
 
     def files_holding(self, keys: DataFrame) -> list[str]:
         """The files with a row for one of ``keys``. Planning any scan of the table lists more than these."""
-        if not self.folder.names():
+        if self.folder.is_empty():
             return []
         # In a struct, null parts of a key match each other. Once written down, a few keys are broadcast, and
         # many are joined in a way that adaptive execution can split.
@@ -103,5 +107,11 @@ class ParquetTable:
         files = self.read().select(key, file).join(wanted, "key", "left_semi").select("file").distinct()
         return [unquote(row.file) for row in files.collect()]
 
+    def _scan(self, *paths: str) -> DataFrame:
+        # Left alone, Spark starts a task for every partition folder just to list it.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with unless_set(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
     def _quoted_names(self) -> list[str]:
         return [f"`{name}`" for name in self.schema.names]

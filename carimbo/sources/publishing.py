@@ -32,7 +32,11 @@ class OutputFolder:
     def names(self) -> list[str]:
         """The files and partition folders at the top of the folder."""
         self.finish_pending()
-        return [entry.name for entry in self._files.entries(self.path)]
+        return sorted(self._files.names(self.path))
+
+    def is_empty(self) -> bool:
+        self.finish_pending()
+        return not any(self._files.names(self.path))
 
     def has_change(self, label: str | None) -> bool:
         """Whether a change with this label has been made."""
@@ -54,6 +58,10 @@ class OutputFolder:
         self.finish_pending()
         self._files.remove(staged)
 
+    def replace_all(self, write: Writer) -> None:
+        """Make what ``write`` saves the whole content."""
+        self.publish(write, replacing=self.names())
+
     def finish_pending(self) -> None:
         """Complete the swap that has been recorded, if there is one."""
         if not self._files.exists(self._pending):
@@ -76,9 +84,9 @@ class OutputFolder:
                 self._files.rename(f"{self.path}/{name}", f"{archive}/{name}")
 
     def _move_in(self, staged: str, folder: str) -> None:
-        for entry in self._files.entries(staged):
-            source, target = f"{staged}/{entry.name}", f"{folder}/{entry.name}"
+        for name in self._files.names(staged):
+            source, target = f"{staged}/{name}", f"{folder}/{name}"
             if not self._files.exists(target):
                 self._files.rename(source, target)
-            elif entry.is_folder:
+            elif self._files.is_folder(source):
                 self._move_in(source, target)

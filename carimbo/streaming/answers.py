@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from carimbo.answers import feedback
 from carimbo.answers.feedback import APPROVALS_NEEDED
-from carimbo.answers.history_table import loadable_rows, unloadable_rows
+from carimbo.answers.history_table import loadable_rows, quarantine_unloadable
 from carimbo.answers.replies import call_failed
 from carimbo.answers.resolution import last_answers
 from carimbo.answers.vocabulary import ReplyKind
 from carimbo.operators.dedupe import top_per_group
-from carimbo.sources.csv_files import append_csv
 from carimbo.sources.parquet_table import ParquetTable
 from carimbo.streaming.job import StreamingJob
 
@@ -141,4 +140,4 @@ class CurrentAnswersStream(StreamingJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.answers.upsert(loadable_rows(batch), ["id_error"], ["data_execucao", "row_no"], label)
-        append_csv(unloadable_rows(batch), self.quarantine, label=label)
+        quarantine_unloadable(batch, self.quarantine, label)

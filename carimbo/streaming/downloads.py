@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carimbo.downloads.deliveries import HTTP_OK, LandingStore, completed_keys, response_members
+from carimbo.downloads.deliveries import HTTP_OK, LandingStore, completed_keys, response_members, with_xml_count
 from carimbo.downloads.key_files import KeyState
 from carimbo.downloads.keys import listed_keys, state_keys
 from carimbo.sources.parquet_table import ParquetTable
@@ -25,7 +25,7 @@ class LandingStream(StreamingJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         members = materialize(response_members(batch))
         self.store.land(members, label)
-        self._state.add(completed_keys(batch, members), label)
+        self._state.add(completed_keys(with_xml_count(batch, members)), label)
 
 
 class NewKeysStream(StreamingJob):

@@ -1,12 +1,11 @@
 """What all streaming jobs have in common: a folder, a checkpoint, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from carimbo.session import unless_set
 from carimbo.sources.scratch import materialize, temporary_scratch
 
 # State without a watermark only grows, so it is kept on disk, and each batch uploads only its changes.
@@ -37,7 +36,7 @@ class StreamingJob(ABC):
         """Run a batch every ``interval``, or without one, process what is there and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._handle).trigger(**trigger)
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with unless_set(self.spark, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -50,16 +49,3 @@ class StreamingJob(ABC):
         # The batch is read back in the job's own session: a stateful stream's has adaptive execution off.
         with temporary_scratch(self.spark):
             self.apply(materialize(batch, self.spark), f"{query_id}-{batch_id}")
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the user has left open for the length of a block. A starting stream copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

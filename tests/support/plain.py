@@ -231,7 +231,8 @@ def members(snapshot: str) -> list[dict]:
 
 def _unzip(body: bytes) -> list[dict]:
     if not zipfile.is_zipfile(io.BytesIO(body)):
-        return [dict.fromkeys(["member_name", "size_bytes", "content_md5"]) | {"member_no": 0, "outcome": "bad_archive"}]
+        unknown = dict.fromkeys(["member_name", "size_bytes", "content_md5"])
+        return [{"member_no": 0, "outcome": "bad_archive", **unknown}]
     packed, found = zipfile.ZipFile(io.BytesIO(body)), []
     for number, entry in enumerate(packed.filelist, start=1):
         name = entry.filename

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from operator import itemgetter
+from statistics import median_low
 
 import pytest
 
@@ -141,9 +142,9 @@ def test_lateness(spark, snapshot):
     days.pop("data_invalida", None)
     expected = []
     for day, files in days.items():
-        lags = sorted((file.landed_at.date() - date.fromisoformat(day)).days for file in files)
+        lags = [(file.landed_at.date() - date.fromisoformat(day)).days for file in files]
         later_month = sum(f"{file.landed_at:%Y-%m}" > day[:7] for file in files)
-        expected.append((day, len(lags), sum(lag > 2 for lag in lags), later_month, lags[(len(lags) - 1) // 2], lags[-1]))
+        expected.append((day, len(lags), sum(lag > 2 for lag in lags), later_month, median_low(lags), max(lags)))
     assert_rows(documents.late_documents(spark, snapshot), expected)
 
 
@@ -180,12 +181,15 @@ def test_upsert(spark, snapshot):
 
 
 def test_version_differences(spark, snapshot):
-    def cents(rows, name):
-        return sum(int((Decimal(repr(row[name])) * 100).quantize(1, ROUND_HALF_UP)) for row in rows)
+    def cents(amount):
+        return int((Decimal(repr(amount)) * 100).quantize(1, ROUND_HALF_UP))
 
     def item_sums(rows):
-        items = grouped([row for row in rows if row["chave_acesso"] in common], itemgetter("chave_acesso", "produto_nro_item"))
-        return {item: (cents(found, "produto_valor_total"), cents(found, "produto_icms_vicms")) for item, found in items.items()}
+        return {
+            item: [sum(cents(row[name]) for row in found) for name in ("produto_valor_total", "produto_icms_vicms")]
+            for item, found in grouped(rows, itemgetter("chave_acesso", "produto_nro_item")).items()
+            if item[0] in common
+        }
 
     distinct = sql_rows(snapshot, "SELECT DISTINCT * FROM fiscal_lines")
     common = latest_documents(snapshot).keys() & {row["chave_acesso"] for row in distinct}
@@ -295,12 +299,13 @@ def test_download_throughput(spark, snapshot):
 def test_nightly_run(spark, snapshot):
     written = len(flat_lines(landed_documents(snapshot) + plain.delivered_documents(snapshot)))
     answers = sql_rows(snapshot, answers_sql.GENERATED_ANSWERS)
+    loadable = [row for row in answers if row["id_error"] is not None]
     expected = [
         (1, "extract", len(plain.state_keys(snapshot) | plain.completed_keys(snapshot).keys())),
         (2, "flatten", written),
         (3, "register", written),
         (4, "generate", len(answers)),
-        (5, "ingest", len(table_rows(snapshot, "answer_history")) + sum(row["id_error"] is not None for row in answers)),
+        (5, "ingest", len(table_rows(snapshot, "answer_history")) + len(loadable)),
         (6, "refine", len(sql_rows(snapshot, answers_sql.REFINED_ANSWERS))),
     ]
     assert_rows(jobs.daily_run_job(spark, snapshot), expected)

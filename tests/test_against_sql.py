@@ -25,6 +25,7 @@ SQL = {
     lines.tax_amount_audit: lines_sql.TAX_AMOUNT_AUDIT,
     lines.cfop_direction_audit: lines_sql.CFOP_DIRECTION_AUDIT,
     lines.numbering_gaps: lines_sql.NUMBERING_GAPS,
+    lines.reused_numbers: lines_sql.REUSED_NUMBERS,
     lines.unit_price_outliers: lines_sql.UNIT_PRICE_OUTLIERS,
     lines.audit_sample: lines_sql.AUDIT_SAMPLE,
     lines.column_completeness: lines_sql.COLUMN_COMPLETENESS,

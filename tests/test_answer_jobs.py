@@ -127,7 +127,7 @@ def test_history_grows_by_rows_and_columns(spark, tmp_path):
     history = HistoryTable(spark, f"{tmp_path}/history")
     assert first_file.exists()
     assert_rows(history.read().select("id_error", "team"), [(1, None), (1, "tax"), (1, "tax")])
-    quarantined = spark.read.csv(history.quarantine, header=True).select("data_execucao", "missing_field")
+    quarantined = spark.read.json(history.quarantine).select("data_execucao", "missing_field")
     assert_rows(quarantined, [("soon", "data_execucao")])
     with pytest.raises(TypeError, match="team is stored as string"):
         history.append(history.read().withColumn("team", F.lit(1)))
@@ -136,7 +136,8 @@ def test_history_grows_by_rows_and_columns(spark, tmp_path):
 def test_generation_prompts_hold_their_examples_and_their_error(spark, snapshot):
     solved = sql_rows(snapshot, "FROM knowledge_base ORDER BY row_no LIMIT 30")
     revised = sql_rows(snapshot, f"{sql.NEWEST_REFINED_FILE} ORDER BY row_no LIMIT 10")
-    unresolved = sql_rows(snapshot, f"FROM ({sql.GENERATED_ANSWERS}) WHERE origem IN ('INFERIDO', 'ERRO') ORDER BY row_no")
+    answers = sql_rows(snapshot, f"{sql.GENERATED_ANSWERS} ORDER BY row_no")
+    unresolved = [row for row in answers if row["origem"] in ("INFERIDO", "ERRO")]
     shown = [row[name] for row in solved for name in ("id_error", "description", "id_regra", "causa_raiz", "correcao")]
     shown += [row[name] for row in revised for name in ("id_error", "description", "causa_raiz", "correcao")]
     numbers = [",".join(str(row["row_no"]) for row in rows) for rows in (solved, revised)]

@@ -141,7 +141,8 @@ class TestFlattening:
         batches = [response(1, [], archive(("a.xml", sale(1, "", 5)), ("b.xml", "<cut"))), response(2, [], b"junk")]
         flatten_archives(unpack_archives(frame(spark, "download_batches", batches)), f"{tmp_path}/lines", error_log)
         assert values(spark, tmp_path / "lines") == [5]
-        assert_rows(error_log.read().select("file_path", "reason"), [("b.xml", "malformed"), ("batch-2", "bad_archive")])
+        logged = error_log.read().select("file_path", "reason")
+        assert_rows(logged, [("b.xml", "malformed"), ("batch-2", "bad_archive")])
 
     def test_the_registered_table_follows_its_folder_and_does_not_own_it(self, spark, tmp_path, error_log):
         root = str(tmp_path / "it's here")

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carimbo.documents.flatten import line_rows
+from carimbo.documents.landing import defects
 from carimbo.documents.layout import LINE_SCHEMA
 from carimbo.documents.parsing import parse_documents
 from carimbo.sources.snapshot import table_path
@@ -39,11 +40,21 @@ def test_rule(verdicts, flat_rows, name):
 
 
 def test_a_problem_names_its_place(verdicts):
-    assert verdicts[case_path("empty tax group")]["problem"].startswith("det/imposto/ICMS/ICMS40 ")
+    assert verdicts[case_path("empty tax group")]["problem"].startswith("det/imposto/ICMS/* ")
     assert verdicts[case_path("one bad item rejects all")]["problem"].startswith("det/prod/qCom ")
     assert "line 1" in verdicts[case_path("bare ampersand")]["problem"]
 
 
+def test_files_with_the_same_defect_are_counted_together(spark):
+    names = "amount '19,90'", "amount '1d'", "one bad item rejects all", "text after the root", "two roots", "no items"
+    expected = [
+        ("bad_number", "det/prod/vProd is no decimal number", 2, case_path("amount '19,90'")),
+        ("bad_number", "det/prod/qCom is no decimal number", 1, case_path("one bad item rejects all")),
+        ("malformed", "junk after document element", 2, case_path("text after the root")),
+    ]
+    assert_rows(defects(parse_documents(case_files(spark, *names))), expected)
+
+
 def test_lenient_parsing_accepts_bad_groups_but_no_bad_numbers(spark):
     files = case_files(spark, "empty customer", "two issuers", "bad group before bad number")
     rows = line_rows(parse_documents(files, strict=False)).select("emisor_cnpj", "cliente_nome")

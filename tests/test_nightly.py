@@ -38,8 +38,8 @@ def test_a_stage_is_retried_once_and_a_stopped_run_resumes(spark, root):
     chain = nightly.NightlyRun(spark, paths, Environment.PROD, datetime(2026, 2, 1, 2), *inputs, retry_delay=0)
 
     # Flattening fails once. Ingestion fails for good, but only after it has appended its rows.
-    with stop_at(nightly, "flatten_documents", times=1), stop_at(history_table, "append_csv"):
-        with pytest.raises(Stopped, match="append_csv"):
+    with stop_at(nightly, "flatten_documents", times=1), stop_at(history_table, "quarantine_unloadable"):
+        with pytest.raises(Stopped, match="quarantine_unloadable"):
             chain.run()
     assert not list((root / "answers").glob("base_refinada_*"))
 
@@ -67,6 +67,10 @@ def test_document_commands(spark, root, run):
         run(command)
         assert total("xml1") == 6
     assert spark.table(f"cli_{root.name}.test_arquivos_xml").count() == 3
+    run("refetch")
+    assert spark.read.csv(f"{root}/keys/processed", header=True).count() == 1
+    run("watch")
+    assert total("streamed/lines") == 3
     run("flatten-month")
     run("flatten-archives", "--environment", "PROD")
     assert (total("monthly/folder=202601"), total("xml"), total("xml1")) == (3, 3, 6)
@@ -75,8 +79,14 @@ def test_document_commands(spark, root, run):
 def test_answer_commands(spark, root, run):
     run("generate", "--model", "string:capwords")
     run("ingest")
+    earlier = "id_error,data_execucao,origem\n1,2026-01-05T02:00:00,first\n1,2026-01-05T02:00:00,last\n"
+    write_file(root / "answers" / "CSV_output_2026-01-05.csv", earlier)
+    write_file(root / "answers" / "CSV_output_2026-01-06.csv", "")
+    for _ in range(2):
+        run("backfill")
+    history = spark.read.parquet(f"{root}/answer_history")
+    assert_rows(history.select("origem"), [("MAPEADO",), ("INFERIDO",), ("last",)])
     run("refine", "--replies", f"{root}/replies")
-    assert_rows(spark.read.parquet(f"{root}/answer_history").select("origem"), [("MAPEADO",), ("INFERIDO",)])
     assert (root / "answers" / "base_refinada_20260201.csv").exists()
 
 

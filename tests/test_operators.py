@@ -8,11 +8,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from carimbo.operators import graph
 from carimbo.operators.dedupe import distinct_rows, latest_per_key
 from carimbo.operators.graph import connected_components, follow_parents
 from carimbo.operators.joins import as_of_join, salted_join
 from carimbo.operators.ordering import cut_into_batches, exact_median, number_rows, running_totals, with_previous
 from carimbo.operators.similarity import nearest_sets
+from carimbo.sources.scratch import materialize
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plain import grouped
@@ -50,8 +52,9 @@ def test_distinct_rows_tell_nulls_and_boundaries_apart(spark):
 
 
 def test_latest_row_wins_whole(spark):
-    rows = frame(spark, "k int, at int, text string", [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (None, 1, "x")])
-    assert_rows(latest_per_key(rows, ["k"], ["at"], count_as="n"), [(1, 2, None, 3), (None, 1, "x", 1)])
+    rows = [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (None, 1, "x")]
+    latest = latest_per_key(frame(spark, "k int, at int, text string", rows), ["k"], ["at"], count_as="n")
+    assert_rows(latest, [(1, 2, None, 3), (None, 1, "x", 1)])
 
 
 def test_running_totals(spark, skewed):
@@ -122,7 +125,8 @@ def test_as_of_join(spark, chance):
         (number, key, at, max((since for of, since in versions if of == key and at and since <= at), default=None))
         for number, key, at in events
     ]
-    left, right = frame(spark, "n int, k int, at timestamp_ntz", events), frame(spark, "k int, since timestamp_ntz", versions)
+    left = frame(spark, "n int, k int, at timestamp_ntz", events)
+    right = frame(spark, "k int, since timestamp_ntz", versions)
     assert_rows(as_of_join(left, right, "k", "at", "since"), expected)
 
 
@@ -134,6 +138,15 @@ def test_follow_parents_through_long_chains_hubs_and_loops(spark):
     assert_rows(follow_parents(frame(spark, "node int, parent int", [row[:2] for row in expected])), expected)
 
 
+def test_a_hot_parent_is_split_by_adaptive_execution(spark, configure):
+    small = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    configure({f"spark.sql.adaptive.{name}": size for name, size in small.items()})
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": False})
+    columns = "id AS node", "0L AS parent", "0L AS reached", "1L AS depth", "false AS ended"
+    step = graph._double_walks(materialize(spark.range(1, 20_000, 1, 8).selectExpr(*columns)))
+    assert largest_task(step) < 10_000
+
+
 def test_connected_components_of_shuffled_paths_and_hubs(spark, chance):
     keys = chance.sample(range(1000), 200)
     path, star, ring = keys[:90], keys[90:170], keys[170:]
@@ -146,9 +159,9 @@ def test_connected_components_of_shuffled_paths_and_hubs(spark, chance):
 @pytest.mark.parametrize("rare_limit", [0, 6, 1000])
 def test_nearest_sets_equal_comparing_all_pairs(spark, chance, rare_limit):
     def random_sets(count):
-        weights = [1 / rank for rank in range(1, 41)]
-        draws = (chance.choices(range(40), weights, k=chance.randrange(7)) for _ in range(count))
-        return [(number, chance.choice([1, 1, 2, None]), sorted(map(str, set(draw)))) for number, draw in enumerate(draws)]
+        vocabulary, weights = zip(*((f"word{rank}", 1 / rank) for rank in range(1, 41)))
+        draws = (chance.choices(vocabulary, weights, k=chance.randrange(7)) for _ in range(count))
+        return [(number, chance.choice([1, 1, 2, None]), sorted({*draw})) for number, draw in enumerate(draws)]
 
     targets, candidates, expected = random_sets(120), random_sets(150), []
     for number, block, words in targets:

@@ -44,13 +44,18 @@ def test_csv_keeps_every_text(spark, tmp_path, separator):
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    path = write_file(tmp_path / "a.csv", "﻿extra,b,a\r\nx,007,1\r\ny,,one\r\n")
+    path = write_file(tmp_path / "a.csv", "﻿extra,b,a\r\nx,007,1.0\r\ny,,\r\n")
     read = read_csv(spark, path, "a int, b string, c string", keep_extra=True)
     assert_rows(read, [(1, "007", None, "x"), (None, None, None, "y")])
 
 
+def test_a_value_of_the_wrong_type_refuses_the_file(spark, tmp_path):
+    with pytest.raises(PySparkException, match="a must be int, not 1.5"):
+        read_csv(spark, write_file(tmp_path / "a.csv", "a\n1\n1.5\n"), "a int").collect()
+
+
 def test_missing_or_empty_csv_has_no_rows(spark, tmp_path):
-    for path in (str(tmp_path / "absent.csv"), write_file(tmp_path / "a.csv", ""), write_file(tmp_path / "b.csv", "a\n")):
+    for path in (f"{tmp_path}/absent.csv", write_file(tmp_path / "a.csv", ""), write_file(tmp_path / "b.csv", "a\n")):
         assert_rows(read_csv(spark, path, "row_no bigint, a int"), [])
 
 
