@@ -97,7 +97,9 @@ def _refetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the item folder from all landed and extracted XML files."""
-    flatten.flatten_documents(_xml_files(spark, args), _lines(args), _error_log(spark, args), not args.lenient)
+    files, error_log = _xml_files(spark, args), _error_log(spark, args)
+    if not flatten.flatten_documents(files, _lines(args), error_log, strict=not args.lenient).lines:
+        raise SystemExit(f"every file was rejected: see {error_log.path}")
 
 
 def _flatten_month(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carimbo.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Aggregate = Callable[[Column | str], Column]
 
 _SLICE = ["_group", "_slice"]
 
@@ -31,7 +32,13 @@ def running_totals(
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps. Rows that tie take consecutive numbers."""
-    return running_totals(rows, order, {name: F.lit(1)})
+    # The id's lower 33 bits count the rows of a partition, which saves the window and its shuffle.
+    in_slice = F.monotonically_increasing_id() % 2**33 + 1
+    slices = materialize(_cut(rows, [], order).sortWithinPartitions(*order).withColumn("_in_slice", in_slice))
+    # Without groups there is one summary per shuffle partition, however many rows there are.
+    summaries = F.broadcast(_summaries(slices, F.sum, {"rows": F.lit(1)}))
+    number = F.coalesce("_before.rows", F.lit(0)) + F.col("_in_slice")
+    return slices.join(summaries, _SLICE).select(*_columns(rows), number.alias(name))
 
 
 def cut_into_batches(rows: DataFrame, order: Order, size: int, batch_as: str, slot_as: str) -> DataFrame:
@@ -73,24 +80,29 @@ def exact_median(
 
 
 def _sliced(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Order,
-    combine: Callable[[Column | str], Column],
-    values: Mapping[str, Column],
+    rows: DataFrame, groups: Sequence[str], order: Order, combine: Aggregate, values: Mapping[str, Column]
 ) -> DataFrame:
-    """The rows with their slice, and the values combined over it, the slices before it and the whole group.
+    """The rows with their slice and its summary."""
+    slices = materialize(_cut(rows, groups, order))
+    return slices.join(_summaries(slices, combine, values), _SLICE)
+
+
+def _cut(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Give each row a slice. The boundaries come from a random sample, so the result must be written down.
 
-    Range boundaries come from a random sample, so the slices are written down before anything relies on them.
     The input partition breaks ties, which lets even copies of one row spread over several slices.
     """
     group = F.struct(*groups) if groups else F.lit(0)
-    slices = materialize(
+    return (
         rows.withColumns({"_group": group, "_source": F.spark_partition_id()})
         .repartitionByRange(*groups, *order, "_source")
         .withColumn("_slice", F.spark_partition_id())
     )
-    summaries = slices.groupBy(*_SLICE).agg(*(combine(value).alias(name) for name, value in values.items()))
+
+
+def _summaries(slices: DataFrame, combine: Aggregate, values: Mapping[str, Column]) -> DataFrame:
+    """Per group and slice, the values combined over its ``_own`` rows, those ``_before`` and the ``_whole``."""
+    own = slices.groupBy(*_SLICE).agg(*(combine(value).alias(name) for name, value in values.items()))
     in_order = Window.partitionBy("_group").orderBy("_slice")
     frames = {
         "_before": in_order.rowsBetween(Window.unboundedPreceding, -1),
@@ -100,7 +112,7 @@ def _sliced(
         F.struct(*(combine(name).over(frame).alias(name) for name in values)).alias(label)
         for label, frame in frames.items()
     )
-    return slices.join(summaries.select(*_SLICE, F.struct(*values).alias("_own"), *context), _SLICE)
+    return own.select(*_SLICE, F.struct(*values).alias("_own"), *context)
 
 
 def _columns(rows: DataFrame) -> list[str]:

@@ -61,8 +61,10 @@ class ParquetTable:
 
     def replace_parts(self, names: Iterable[str], rows: DataFrame, label: str | None = None) -> None:
         """Put rows in place of some files or partition folders, named relative to the table."""
-        # Rebalancing gathers small partitions into one file each and splits those too large for one task.
-        arranged = rows.selectExpr(*self._quoted_names()).hint("rebalance", *self.partition_by)
+        arranged = rows.selectExpr(*self._quoted_names())
+        if self.partition_by:
+            # Rebalancing gathers small partitions into one file each and splits those too large for one task.
+            arranged = arranged.hint("rebalance", *self.partition_by)
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = arranged.write.partitionBy(*self.partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)

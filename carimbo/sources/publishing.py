@@ -10,6 +10,7 @@ Replaced files are kept under ``_changes/<label>`` for rollback. One job at a ti
 
 import json
 import posixpath
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -19,6 +20,9 @@ from carimbo.sources.filesystem import FileSystem
 
 Writer = Callable[[str], None]
 
+# A table may be read while a stream in another thread is changing it, and only one of them may make the swap.
+_SWAP_LOCK = threading.Lock()
+
 
 class OutputFolder:
     """A folder whose content changes only in whole steps."""
@@ -53,7 +57,11 @@ class OutputFolder:
         attempt = uuid.uuid4().hex
         swap = {"label": label or attempt, "staged": f"staged-{attempt}", "replacing": list(replacing)}
         staged = f"{self._changes}/{swap['staged']}"
-        write(staged)
+        try:
+            write(staged)
+        except Exception:
+            self._files.remove(staged)
+            raise
         self._files.write_text(self._pending, json.dumps(swap))
         self.finish_pending()
         self._files.remove(staged)
@@ -64,9 +72,11 @@ class OutputFolder:
 
     def finish_pending(self) -> None:
         """Complete the swap that has been recorded, if there is one."""
-        if not self._files.exists(self._pending):
-            return
-        swap = json.loads(self._files.read_text(self._pending))
+        with _SWAP_LOCK:
+            if self._files.exists(self._pending):
+                self._swap(json.loads(self._files.read_text(self._pending)))
+
+    def _swap(self, swap: dict) -> None:
         change = f"{self._changes}/{swap['label']}"
         self._files.make_folder(change)
         # New partition folders take the names of the old ones, so the first half must never be repeated.

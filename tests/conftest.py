@@ -16,6 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
+        # Thousands of tiny jobs run faster with the quick compiler alone and with generated code kept.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -66,7 +69,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_snapshot(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_awkward_snapshot(f"{data_root}/sf0.001", tmp_path_factory.mktemp("awkward"))
+    return write_awkward_snapshot(f"{data_root}/sf0.01", tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="session")
@@ -74,7 +77,7 @@ def empty_snapshot(data_root: str, tmp_path_factory: pytest.TempPathFactory) ->
     return write_empty_snapshot(f"{data_root}/sf0.001", tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "awkward"])
+@pytest.fixture(scope="session", params=os.environ.get("TEST_SNAPSHOTS", "awkward").split(","))
 def snapshot(request: pytest.FixtureRequest, data_root: str, awkward_snapshot: str) -> str:
-    """A snapshot of ordinary data, then one full of nulls, repeats, hot keys and odd texts."""
+    """Ordinary data mixed with nulls, repeats, hot keys and odd texts, or the snapshots named in TEST_SNAPSHOTS."""
     return awkward_snapshot if request.param == "awkward" else f"{data_root}/{request.param}"

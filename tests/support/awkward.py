@@ -118,14 +118,14 @@ def _odd_responses() -> list[dict]:
     damaged = archive((one, "<a>intact</a>")).replace(b"intact", b"broken")
     mixed = archive(("d.xml/", ""), ("e.xml", ""), ("r.txt", "x"), (one, "<old/>"), (f"sub/{one}", sale(1, "", 2.0)))
     return [
-        response(101, [key(1), key(1), key(9), "", None], mixed),
-        response(102, [key(3)], damaged),
-        response(103, [key(2)], archive((two, sale(2, "2026-01-02", 3.0)))),
-        response(104, [key(2)], archive((two, invoice("<emit><xNome>São</xNome></emit>").encode("latin-1")))),
-        response(105, [key(3)], archive(("wide.xml", invoice().encode("utf-16"))), status=500),
-        response(106, [], archive(("wide.xml", invoice().encode("utf-16")))),
-        response(107, [key(3)], mixed[:-30]),
-        response(108, [key(3)], archive()),
-        response(109, [key(3)], None),
-        response(110, [key(3)], None, status=None),
+        response(9001, [key(1), key(1), key(9), "", None], mixed),
+        response(9002, [key(3)], damaged),
+        response(9003, [key(2)], archive((two, sale(2, "2026-01-02", 3.0)))),
+        response(9004, [key(2)], archive((two, invoice("<emit><xNome>São</xNome></emit>").encode("latin-1")))),
+        response(9005, [key(3)], archive(("wide.xml", invoice().encode("utf-16"))), status=500),
+        response(9006, [], archive(("wide.xml", invoice().encode("utf-16")))),
+        response(9007, [key(3)], mixed[:-30]),
+        response(9008, [key(3)], archive()),
+        response(9009, [key(3)], None),
+        response(9010, [key(3)], None, status=None),
     ]

@@ -29,7 +29,8 @@ def sql_rows(snapshot: str, sql: str) -> list[dict]:
 
 def assert_matches_sql(result: DataFrame, snapshot: str, sql: str) -> None:
     expected = sql_rows(snapshot, sql)
-    assert not expected or result.columns == list(expected[0])
+    assert expected, "comparing no rows would prove nothing"
+    assert result.columns == list(expected[0])
     assert_rows(result, expected)
 
 
