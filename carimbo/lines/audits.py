@@ -205,7 +205,7 @@ def _numbered_documents(lines: DataFrame) -> DataFrame:
 
 
 def _unpadded(digits: Column) -> Column:
-    return F.ltrim(digits, F.lit("0"))
+    return F.regexp_replace(digits, r"\A0+", "")
 
 
 def _tax_figures(tax: str) -> Column:

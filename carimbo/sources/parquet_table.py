@@ -20,7 +20,8 @@ _MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in _parsed(schema))
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 class ParquetTable:
@@ -37,7 +38,7 @@ class ParquetTable:
         self.spark = spark
         self.folder = OutputFolder(spark, path)
         self.path = self.folder.path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _parsed(schema)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
 
@@ -117,3 +118,7 @@ class ParquetTable:
 
     def _quoted_names(self) -> list[str]:
         return [f"`{name}`" for name in self.schema.names]
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -36,7 +36,9 @@ class StreamingJob(ABC):
         """Run a batch every ``interval``, or without one, process what is there and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._handle).trigger(**trigger)
-        with unless_set(self.spark, _STATE_SETTINGS):
+        # Each state partition is a store that commits in every batch, so the default of 200 suits few clusters.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with unless_set(self.spark, _STATE_SETTINGS | partitions):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> None:

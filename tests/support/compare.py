@@ -27,13 +27,6 @@ def sql_rows(snapshot: str, sql: str) -> list[dict]:
         return [dict(zip(relation.columns, row)) for row in relation.fetchall()]
 
 
-def assert_matches_sql(result: DataFrame, snapshot: str, sql: str) -> None:
-    expected = sql_rows(snapshot, sql)
-    assert expected, "comparing no rows would prove nothing"
-    assert result.columns == list(expected[0])
-    assert_rows(result, expected)
-
-
 def assert_rows(result: DataFrame, expected: Iterable[Mapping | tuple]) -> None:
     """Expected rows are tuples in column order, or mappings that have at least the result's columns."""
     names = result.columns

@@ -13,7 +13,7 @@ from carimbo.lines import sql as lines_sql
 from carimbo.plans import queries as jobs
 from carimbo.streaming import queries as streams
 from carimbo.streaming import sql as streams_sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_rows, sql_rows
 
 SQL = {
     documents.xml_file_inventory: documents_sql.XML_FILE_INVENTORY,
@@ -66,5 +66,8 @@ SQL = {
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_query_matches_its_sql(spark, snapshot, query):
-    assert_matches_sql(query(spark, snapshot), snapshot, SQL[query])
+def test_query_matches_its_sql(spark, snapshot, awkward_snapshot, query):
+    result, expected = query(spark, snapshot), sql_rows(snapshot, SQL[query])
+    assert expected or snapshot != awkward_snapshot, "the awkward snapshot must give every query something to find"
+    assert all(list(row) == result.columns for row in expected)
+    assert_rows(result, expected)
