@@ -33,8 +33,14 @@ def invoice_key(document_id: Column | str) -> Column:
     return F.when(matches(document_id, f"NFe{KEY_PATTERN}"), F.substring(document_id, 4, 44))
 
 
-def check_digit(name: str) -> Column:
-    """The last digit that the key in a column must have: modulo 11 of the others, weighted 2 to 9 from the right."""
-    terms = (f"(ascii(substr({name}, {43 - place}, 1)) - ascii('0')) * {2 + place % 8}" for place in range(43))
+def check_digit(key: Column | str) -> Column:
+    """The last digit that a key must have: modulo 11 of the others, weighted 2 to 9 from the right."""
+
+    def add_weighted(total: Column, block: Column) -> Column:
+        return sum((F.floor(block / 10**place) % 10 * (2 + place) for place in range(8)), total)
+
+    # The weights repeat every eight digits, and arithmetic on six such blocks is quicker than 43 substrings.
+    padded = F.concat(F.lit("00000"), key)
+    blocks = F.array(*(F.substring(padded, start, 8).try_cast("bigint") for start in range(1, 49, 8)))
     # Remainders 0 and 1 both give 0.
-    return F.pmod(-F.expr(" + ".join(terms)), 11) % 10
+    return F.pmod(-F.aggregate(blocks, F.lit(0).cast("bigint"), add_weighted), 11) % 10

@@ -1,7 +1,7 @@
 """Fetch the documents of keys that are not processed yet, land their files and advance the state."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +12,45 @@ from carimbo.downloads.deliveries import LandingStore
 from carimbo.downloads.key_files import KeyState, read_key_list
 from carimbo.downloads.service import DocumentService, download
 from carimbo.sources.parquet_table import ParquetTable
-from carimbo.sources.scratch import materialize
+from carimbo.sources.scratch import materialize, scratch_folder, temporary_scratch
 from carimbo.sources.snapshot import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-# Turns a table of requests into rows shaped like ``download_batches``.
-Fetch = Callable[[DataFrame], DataFrame]
+# Turns a table of requests into one or more waves of rows shaped like ``download_batches``.
+Fetch = Callable[[DataFrame], Iterable[DataFrame]]
 
+# The most that a stopped run has to download again.
+REQUESTS_PER_WAVE = 20_000
 
-def from_service(service: DocumentService, record_in: str, workers: int | None = None) -> Fetch:
-    """Fetch from a live service, and keep its responses in a table for the download reports."""
+_BATCH_SCHEMA = (
+    "batch_id bigint, requested_at timestamp_ntz, requested_keys array<string>, http_status int, "
+    "error_text string, xml_count bigint"
+)
 
-    def fetch(requests: DataFrame) -> DataFrame:
-        responses = download(requests, service, datetime.now(UTC), workers)
-        ParquetTable(requests.sparkSession, record_in, SCHEMAS["download_batches"]).append(responses)
-        return responses
+
+def from_service(
+    service: DocumentService, record_in: str, workers: int | None = None, wave_size: int = REQUESTS_PER_WAVE
+) -> Fetch:
+    """Fetch from a live service in waves, and keep its responses in a table for the download reports."""
+
+    def fetch(requests: DataFrame) -> Iterator[DataFrame]:
+        spark, started = requests.sparkSession, datetime.now(UTC)
+        record = ParquetTable(spark, record_in, SCHEMAS["download_batches"])
+        # Sorted files let each wave skip the requests of all others.
+        in_order = materialize(requests.orderBy("batch_no"))
+        for done in range(0, in_order.count(), wave_size):
+            wave = in_order.where(F.col("batch_no").between(done + 1, done + wave_size))
+            responses = download(wave, service, started, workers)
+            record.append(responses)
+            yield responses
 
     return fetch
 
 
 def from_recording(responses: DataFrame) -> Fetch:
     """Process responses that were recorded earlier, all of them, whatever is requested now."""
-    return lambda requests: responses
+    return lambda requests: [responses]
 
 
 def extracted_files(spark: SparkSession, output: str) -> DataFrame:
@@ -54,23 +70,31 @@ def extract_documents(
     """Run one extraction and return where each listed key stands after it.
 
     ``output`` receives ``requests``, ``landed`` and ``failed_batches``. Keys enter the state only after their
-    batch's files are stored, so a stop at any point costs at most a repeated download. A batch with any XML
+    batch's files are stored, so a stop at any point costs at most one wave's downloads. A batch with any XML
     file completes all of its keys, unless ``only_delivered`` holds back those whose own file is missing.
     """
     listed, key_state = read_key_list(spark, key_list), KeyState(spark, state)
     done_before = key_state.read()
     requests = keys.as_requests(keys.pending_batches(listed, done_before, batch_size))
-    responses = fetch(keys.store_requests(requests, f"{output}/requests"))
 
-    members = materialize(deliveries.response_members(responses))
     store = _landing_store(spark, output)
-    store.land(members)
-    batches = materialize(deliveries.with_xml_count(responses.drop("zip_bytes"), members))
-    outcomes = _key_outcomes(batches, deliveries.named_keys(store.read()), only_delivered)
-    key_state.add(outcomes.where(F.col("batch_id").isNotNull()).select("chave_acesso"))
+    batches = ParquetTable(spark, scratch_folder(spark), _BATCH_SCHEMA)
+    for responses in fetch(keys.store_requests(requests, f"{output}/requests")):
+        with temporary_scratch(spark):
+            batches.append(_land(responses, store, key_state, only_delivered))
 
-    _report_failures(batches, f"{output}/failed_batches")
-    return _key_status(listed, done_before, outcomes)
+    _report_failures(batches.read(), f"{output}/failed_batches")
+    return _key_status(listed, done_before, _key_outcomes(batches.read(), store, only_delivered))
+
+
+def _land(responses: DataFrame, store: LandingStore, state: KeyState, only_delivered: bool) -> DataFrame:
+    """Store the files of one wave, then mark its keys, and return its batches with their ``xml_count``."""
+    members = materialize(deliveries.response_members(responses))
+    store.land(members)
+    batches = deliveries.with_xml_count(responses, members)
+    completed = _key_outcomes(batches, store, only_delivered).where(F.col("batch_id").isNotNull())
+    state.add(completed.select("chave_acesso"))
+    return batches
 
 
 def _landing_store(spark: SparkSession, output: str) -> LandingStore:
@@ -90,14 +114,14 @@ def _report_failures(batches: DataFrame, path: str) -> None:
         log.warning("%d batches failed, and their keys stay pending: see %s", count, path)
 
 
-def _key_outcomes(batches: DataFrame, landed: DataFrame, only_delivered: bool) -> DataFrame:
+def _key_outcomes(batches: DataFrame, store: LandingStore, only_delivered: bool) -> DataFrame:
     """Per key: whether it was ``requested``, whether its file has ``landed``, and the batch that completed it."""
     last_success = F.max(F.when(F.col("xml_count") > 0, F.col("batch_id")))
     outcomes = (
         batches.withColumn("chave_acesso", F.explode("requested_keys"))
         .groupBy("chave_acesso")
         .agg(last_success.alias("batch_id"), F.lit(True).alias("requested"))
-        .join(landed.withColumn("landed", F.lit(True)), "chave_acesso", "full")
+        .join(deliveries.named_keys(store.read()).withColumn("landed", F.lit(True)), "chave_acesso", "full")
     )
     if only_delivered:
         return outcomes.withColumn("batch_id", F.when(F.col("landed"), F.col("batch_id")))

@@ -20,7 +20,7 @@ ROW_NO = "row_no"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 # Naming a noncharacter as the null text lets an empty field read as null and a quoted empty field as ''.
-_READ_OPTIONS = {**_DIALECT, "nullValue": "￿"}
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
 
 _WRITE_OPTIONS = {
     **_DIALECT,

@@ -18,9 +18,9 @@ _ODD_KEYS = [None, "", " ", '""', '" "', "3,5E+43", "CHAVE ACESSO", 'a"b', "\t1"
 _ODD_REPLIES = [
     None,
     "",
-    "CONFIANCA:  ",
+    "CONFIANCA:\N{NO-BREAK SPACE} ",
     "CORRECAO: b CAUSA_RAIZ: a CAUSA_RAIZ: again CONFIANCA:ALTA, sim",
-    "**CAUSA_RAIZ:** a \ncorrecao: b",
+    "**CAUSA_RAIZ:** a\ncorrecao: b\N{EM SPACE}",
     "CAUSA_RAIZ_REFINADA: \n CORRECAO_REFINADA: b CORRECAO_REFINADA: again",
 ]
 

@@ -48,7 +48,7 @@ CASES = {
     "text after the root": Case(invoice() + "junk", "malformed"),
     "two roots": Case(invoice() * 2, "malformed"),
     "bare ampersand": Case(invoice("<emit><xNome>A & B</xNome></emit>"), "malformed"),
-    "byte-order mark": Case('﻿<?xml version="1.0"?>' + invoice()),
+    "byte-order mark": Case('\ufeff<?xml version="1.0"?>' + invoice()),
     "declared encoding is ignored": Case(
         '<?xml version="1.0" encoding="ISO-8859-1"?>' + invoice("<emit><xNome>São</xNome></emit>"),
         rows=[{"emisor_razao_social": "São"}],

@@ -86,6 +86,14 @@ class TestExtraction:
         recorded = spark.read.parquet(f"{tmp_path}/responses").select("http_status", "error_text", "zip_bytes")
         assert_rows(recorded, [(200, None, body), (None, "TimeoutError: timed out", None), (429, "HTTP 429", None)])
 
+    def test_a_stopped_download_keeps_its_finished_waves(self, spark, tmp_path, extract):
+        body = archive(("any.xml", "<a/>"))
+        fetch = from_service(lambda keys: (200, body), f"{tmp_path}/responses", workers=1, wave_size=2)
+        with pytest.raises(Stopped), stop_at(LandingStore, "land", 2):
+            extract(fetch, batch_size=1)
+        statuses = extract(fetch, batch_size=1)
+        assert [statuses[key] for key in ("04", "03", "02", "01")] == ["already_processed"] * 2 + ["downloaded"] * 2
+
     def test_a_list_without_the_key_column_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="CHAVE ACESSO"):
             read_key_list(spark, write_file(tmp_path / "other.csv", "chave\n1\n"))

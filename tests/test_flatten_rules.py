@@ -1,5 +1,8 @@
 """Each flattening rule, on a document written for it."""
 
+import random
+from xml.dom import expatbuilder
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,9 +11,9 @@ from carimbo.documents.landing import defects
 from carimbo.documents.layout import LINE_SCHEMA
 from carimbo.documents.parsing import parse_documents
 from carimbo.sources.snapshot import table_path
+from tests.support import plain
 from tests.support.builders import frame, landed
 from tests.support.compare import assert_rows, rows_of
-from tests.support.plain import grouped
 from tests.support.xml_cases import CASES, case_path
 
 
@@ -27,7 +30,7 @@ def verdicts(spark):
 @pytest.fixture(scope="module")
 def flat_rows(spark):
     rows = line_rows(parse_documents(case_files(spark, *CASES))).orderBy("line_no")
-    return grouped(rows_of(rows), lambda row: row["file_path"])
+    return plain.grouped(rows_of(rows), lambda row: row["file_path"])
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -39,6 +42,43 @@ def test_rule(verdicts, flat_rows, name):
     assert [{column: row[column] for column in some} for row, some in zip(rows, expected)] == expected
 
 
+def test_randomly_damaged_documents_match_a_plain_reading(spark, data_root):
+    # The damage is made up for the test: elements are dropped, repeated, emptied, moved, renamed or overwritten.
+    chance = random.Random(3)
+    originals = [each for each in plain.landed_documents(f"{data_root}/sf0.01") if 0 < len(each.lines) < 5]
+    files = []
+    for number, original in enumerate(chance.choices(originals, k=1000)):
+        dom = expatbuilder.parseString(original.text, namespaces=False)
+        for _, element in chance.sample(plain.descendants(dom.documentElement), 6):
+            damage(element, chance)
+        files.append(landed(f"{number}/{original.path}", dom.toxml()))
+    expected = [plain.read_document(*file.values()) for file in files]
+    documents = parse_documents(frame(spark, "xml_files", files))
+    assert {each.status for each in expected} == {"ok", "no_info_node", "bad_group", "bad_number"}
+    assert_rows(documents.select("file_path", "status"), [(each.path, each.status) for each in expected])
+    assert_rows(line_rows(documents), plain.flat_lines(expected))
+
+
+def damage(element, chance):
+    parent, kind = element.parentNode, chance.randrange(7)
+    if parent is None:
+        return
+    if kind == 0:
+        parent.removeChild(element)
+    elif kind == 1:
+        parent.appendChild(element.cloneNode(deep=chance.random() < 0.5))
+    elif kind == 2:
+        parent.appendChild(element)
+    elif kind == 3:
+        element.tagName = element.tagName.swapcase()
+    elif kind == 4:
+        element.setAttribute("note", "")
+    else:
+        for child in list(element.childNodes):
+            element.removeChild(child)
+        element.appendChild(element.ownerDocument.createTextNode(chance.choice(["", " ", " 1e1 ", "1,0"])))
+
+
 def test_a_problem_names_its_place(verdicts):
     assert verdicts[case_path("empty tax group")]["problem"].startswith("det/imposto/ICMS/* ")
     assert verdicts[case_path("one bad item rejects all")]["problem"].startswith("det/prod/qCom ")

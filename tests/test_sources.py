@@ -37,14 +37,14 @@ def content(table):
 
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_csv_keeps_every_text(spark, tmp_path, separator):
-    texts = [*ODD_TEXTS, '"', '""', "\\", '\\"', "\r", "\n\n", "\t", "﻿x", "x" * 100_000]
+    texts = [*ODD_TEXTS, '"', '""', "\\", '\\"', "\r", "\n\n", "\t", "\ufeffx", "x" * 100_000]
     schema, rows = "first string, n int, last string", [(text, n, text) for n, text in enumerate(texts)]
     write_csv(frame(spark, schema, rows), str(tmp_path), separator=separator)
     assert_rows(read_csv(spark, str(tmp_path), schema, separator=separator), rows)
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    path = write_file(tmp_path / "a.csv", "﻿extra,b,a\r\nx,007,1.0\r\ny,,\r\n")
+    path = write_file(tmp_path / "a.csv", "\ufeffextra,b,a\r\nx,007,1.0\r\ny,,\r\n")
     read = read_csv(spark, path, "a int, b string, c string", keep_extra=True)
     assert_rows(read, [(1, "007", None, "x"), (None, None, None, "y")])
 
