@@ -1,5 +1,7 @@
 """Landed XML files as rows of ``file_path``, ``landed_at`` and ``xml_text``."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from carimbo.sources.filesystem import FileSystem
 from carimbo.sources.parquet_table import no_rows
 from carimbo.sources.snapshot import SCHEMAS, read_table
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _XML_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][mM][lL]"}
 
@@ -18,7 +22,10 @@ def utf8_text(content: str) -> Column:
 
 
 def read_xml_folder(spark: SparkSession, landing: str, subfolder: str = "") -> DataFrame:
-    """The XML files at any depth of a landing folder, or of one subfolder. Paths start below ``landing``."""
+    """The XML files at any depth of a landing folder, or of one subfolder. Paths start below ``landing``.
+
+    Spark does not open files of zero bytes, so those give no row.
+    """
     path = f"{landing}/{subfolder}"
     if not FileSystem(spark, path).exists(path):
         return no_rows(spark, SCHEMAS["xml_files"])
@@ -45,6 +52,8 @@ def read_xml_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_rows(files: DataFrame, landing: str) -> DataFrame:
     prefix = FileSystem(files.sparkSession, landing).qualified(landing).rstrip("/") + "/"
+    if prefix.startswith("file:") and files.sparkSession.sparkContext.getSystemProperty("sun.jnu.encoding") != "UTF-8":
+        log.warning("Java skips local files with accents in their names: start Spark with LANG=C.UTF-8")
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         utc_time("modificationTime").alias("landed_at"),
