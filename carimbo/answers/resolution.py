@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from carimbo.functions.dates import timestamp_literal
 from carimbo.functions.text import printed
 from carimbo.operators.dedupe import latest_per_key
 from carimbo.operators.joins import salted_join
+from carimbo.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -24,20 +26,14 @@ class AnswerSources:
     feedback: DataFrame
     refined: DataFrame
 
-    def errors(self) -> DataFrame:
-        """The catalog rows to answer: none without a knowledge base, whose examples every prompt needs."""
-        return self.catalog.where(self.knowledge_base.exists())
-
     def unresolved(self) -> DataFrame:
         """The catalog rows that only a model can answer."""
-        answered = self._offers().select("id_error").distinct()
-        return salted_join(self.errors(), answered, ["id_error"], "left_anti")
+        return self._matched.where(F.col("offer").isNull()).drop("offer")
 
     def resolve(self, replies: DataFrame, run_time: datetime) -> DataFrame:
         """Every catalog row with its answer: consolidated, else refined, else hand-written, else generated."""
         generated = _offer(generated_answers(replies), 4, "reply_id", F.col("origem"), F.col("confianca"))
-        best = self._offers().union(generated).groupBy("id_error").agg(F.min("offer").alias("offer"))
-        answered = salted_join(self.errors(), best, ["id_error"], "left")
+        answered = self._matched.where(F.col("offer").isNotNull()).union(_with_best(self.unresolved(), generated))
         unanswered = F.col("offer").isNull()
         cause = F.when(unanswered, GENERATION_FAILED).otherwise(F.col("offer.causa_raiz"))
         correction = F.when(unanswered, GENERATION_FAILED).otherwise(F.col("offer.correcao"))
@@ -56,14 +52,21 @@ class AnswerSources:
             fingerprint(cause, correction).alias("hash_resposta"),
         )
 
-    def _offers(self) -> DataFrame:
+    @cached_property
+    def _matched(self) -> DataFrame:
+        """The catalog with the best stored answers, computed once for both the prompts and the result.
+
+        It has no rows without a knowledge base, whose examples every prompt needs.
+        """
         approved = approved_answers(self.feedback)
         very_high, high = F.lit(Confidence.VERY_HIGH), F.lit(Confidence.HIGH)
-        return (
+        offers = (
             _offer(approved, 1, "feedbacks_positivos", F.lit(Origin.CONSOLIDATED), very_high)
             .union(_offer(self.refined, 2, "row_no", F.lit(Origin.REFINED), high))
             .union(_offer(self.knowledge_base, 3, "row_no", F.lit(Origin.MAPPED), high))
         )
+        errors = self.catalog.limit(0) if self.knowledge_base.isEmpty() else self.catalog
+        return materialize(_with_best(errors, offers))
 
 
 def run_label(run_time: datetime) -> str:
@@ -111,6 +114,10 @@ def origin_shares(answers: DataFrame) -> DataFrame:
     )
 
 
+def _with_best(errors: DataFrame, offers: DataFrame) -> DataFrame:
+    return salted_join(errors, offers.groupBy("id_error").agg(F.min("offer").alias("offer")), ["id_error"], "left")
+
+
 def _offer(answers: DataFrame, priority: int, weight: str, origin: Column, confidence: Column) -> DataFrame:
     """A source's answers as structs of which the smallest wins: by priority, greatest weight, then text."""
     offer = F.struct(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from carimbo.operators.ordering import number_rows
 from carimbo.sources.filesystem import FileSystem
@@ -59,8 +59,8 @@ def read_csv(
     extra = [name for name in text.columns if keep_extra and name not in fields.names]
     if ROW_NO in fields.names and ROW_NO not in text.columns:
         text = number_rows(text.withColumn("_position", position_in_files()), ["_position"], ROW_NO)
-    lacking = {name: F.lit(None).cast("string") for name in fields.names if name not in text.columns}
-    return text.withColumns(lacking).select(*map(_typed, fields), *(f"`{name}`" for name in extra))
+    typed = (_typed(field, f"`{field.name}`" if field.name in text.columns else "string(NULL)") for field in fields)
+    return text.selectExpr(*typed, *(f"`{name}`" for name in extra))
 
 
 def position_in_files() -> Column:
@@ -90,11 +90,12 @@ def _has_content(spark: SparkSession, path: str) -> bool:
     return any(entry.size for entry in files.entries(path))
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, StringType):
-        return text
+def _typed(field: StructField, text: str) -> str:
+    """SQL that turns the expression ``text`` into the field."""
+    kind = field.dataType.simpleString()
+    if kind == "string":
+        return f"{text} AS `{field.name}`"
     # Spreadsheets and pandas write the whole numbers of a column with gaps as "12.0".
-    value = F.regexp_replace(text, r"\.0+\z", "").try_cast(field.dataType)
-    refusal = F.raise_error(F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, not "), text))
-    return F.when(value.isNull() & (F.trim(text) != ""), refusal).otherwise(value).alias(field.name)
+    whole = rf"regexp_replace({text}, r'\.0+\z', '')"
+    refusal = f"IF(trim({text}) <> '', raise_error('{field.name} must be {kind}, not ' || {text}), NULL)"
+    return f"coalesce(try_cast({whole} AS {kind}), {refusal}) AS `{field.name}`"

@@ -1,8 +1,9 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carimbo.session import build_session
 from tests.support.awkward import write_awkward_snapshot, write_empty_snapshot
@@ -62,6 +63,23 @@ def like_a_cluster(configure: Callable[[dict], None]) -> None:
     )
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable[[str], dict]]:
+    """Starts every ``query`` that the module's selected tests take on a snapshot, and gives their futures.
+
+    A query on small data leaves most cores idle, so running a few at a time saves minutes.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(case.callspec.params["query"] for case in cases)
+
+    def run(query: Callable, data_dir: str) -> DataFrame:
+        return query(spark, data_dir).checkpoint()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda data_dir: {query: pool.submit(run, query, data_dir) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -65,9 +65,14 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(run_ahead, snapshot):
+    return run_ahead(snapshot)
+
+
 @pytest.mark.parametrize("query", SQL)
-def test_query_matches_its_sql(spark, snapshot, awkward_snapshot, query):
-    result, expected = query(spark, snapshot), sql_rows(snapshot, SQL[query])
+def test_query_matches_its_sql(results, snapshot, awkward_snapshot, query):
+    result, expected = results[query].result(), sql_rows(snapshot, SQL[query])
     assert expected or snapshot != awkward_snapshot, "the awkward snapshot must give every query something to find"
     assert all(list(row) == result.columns for row in expected)
     assert_rows(result, expected)
