@@ -106,7 +106,8 @@ class AnswerFolder:
 
     def write_refined(self, refined: DataFrame, day: date) -> None:
         """Replace the day's refined file, newest rating first."""
-        rows = refined.orderBy(*queue_order()).select("id_error", *_REFINED_COLUMNS)
+        # The input partition breaks ties, so that many copies of one rating need not share a task.
+        rows = refined.orderBy(*queue_order(), F.spark_partition_id()).select("id_error", *_REFINED_COLUMNS)
         write_csv(rows, f"{self.path}/{refined_file_name(day)}")
 
     def store_prompts(self, rows: DataFrame, kind: ReplyKind, day: date) -> DataFrame:

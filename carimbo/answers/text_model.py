@@ -53,7 +53,9 @@ class LiveModel:
 
 def _ask(complete: Completion, kind: str, request: dict) -> dict:
     try:
-        outcome = {"reply_text": complete(request["prompt"])}
+        reply = complete(request["prompt"])
+        # Encoding it here makes a reply that is no valid text the failure of one call, not of the task.
+        outcome = {"reply_text": None if reply is None else reply.encode()}
     except Exception as error:
         outcome = {"error_text": describe_failure(error)}
     return {**request, **outcome, "kind": kind, "replied_at": datetime.now(UTC).replace(tzinfo=None)}

@@ -180,7 +180,8 @@ def completeness(lines: DataFrame) -> DataFrame:
     defaults = {Kind.TEXT: f"'{MISSING}'", Kind.CHARGE: "'0', '0.0'", Kind.AMOUNT: "0D", Kind.LEVIED: "0D"}
     columns = {column.name: defaults[column.kind] for column in COLUMNS} | {PARTITION_COLUMN: f"'{INVALID_DATE}'"}
     counts = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS filled, count_if({name} IN ({default})) AS defaulted)"
+        f"struct('{name}' AS column_name, count({name}) AS filled, "
+        f"count(CASE WHEN {name} IN ({default}) THEN 1 END) AS defaulted)"
         for name, default in columns.items()
     )
     return (

@@ -4,6 +4,7 @@ import csv
 import os
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,10 +12,12 @@ from carimbo.answers import queries, sql
 from carimbo.answers.files import AnswerFolder
 from carimbo.answers.history_table import HistoryTable
 from carimbo.answers.text_model import LiveModel
+from carimbo.answers.vocabulary import ReplyKind
 from carimbo.plans.generate import generate_answers
 from carimbo.plans.ingest import ingest_answer_history
 from carimbo.plans.refine import refine_answers
-from tests.support.builders import NOON, add_parquet_file, rating, write_file
+from carimbo.sources.snapshot import read_table
+from tests.support.builders import NOON, add_parquet_file, frame, rating, write_file
 from tests.support.compare import assert_rows, rows_of, sql_rows
 
 RUN_TIME = datetime(2026, 2, 1, 2)
@@ -73,6 +76,16 @@ def test_answers_are_written_in_catalog_order_and_a_rerun_replaces_its_day(spark
     assert_rows(spark.read.parquet(f"{tmp_path}/out/prompts/answer_2026-02-01").select("id_error"), [(2,), (3,)])
 
 
+def test_no_reply_can_stop_the_other_calls(spark):
+    replies = {"text": "é", "nothing": None, "no text": 5, "half a character": chr(0xD800)}
+    rows = [(number, number, prompt) for number, prompt in enumerate([*replies, "unknown"])]
+    prompts = frame(spark, "row_no bigint, id_error bigint, prompt string", rows)
+    recorded = LiveModel(replies.__getitem__, workers=1).replies(prompts, ReplyKind.ANSWER)
+    outcomes = recorded.select("reply_text", F.substring_index("error_text", ":", 1))
+    failures = [(None, name) for name in ("AttributeError", "UnicodeEncodeError", "KeyError")]
+    assert_rows(outcomes, [("é", None), (None, None), *failures])
+
+
 def test_nothing_is_generated_without_a_knowledge_base(tmp_path, generate):
     assert generate(base=f"{tmp_path}/absent.csv").isEmpty()
     assert not (tmp_path / "out").exists()
@@ -133,6 +146,15 @@ def test_history_grows_by_rows_and_columns(spark, tmp_path):
         history.append(history.read().withColumn("team", F.lit(1)))
 
 
+def test_history_files_are_clustered_by_error_and_rule(spark, tmp_path, awkward_snapshot):
+    HistoryTable(spark, str(tmp_path)).append(read_table(spark, awkward_snapshot, "answer_history"))
+    files = list(tmp_path.glob("run_date=*/*.parquet"))
+    for path in files:
+        keys = [(row["id_error"], row["id_regra"] or 0) for row in pq.read_table(path).to_pylist()]
+        assert keys == sorted(keys)
+    assert len(files) == len({path.parent for path in files}) > 1
+
+
 def test_generation_prompts_hold_their_examples_and_their_error(spark, snapshot):
     solved = sql_rows(snapshot, "FROM knowledge_base ORDER BY row_no LIMIT 30")
     revised = sql_rows(snapshot, f"{sql.NEWEST_REFINED_FILE} ORDER BY row_no LIMIT 10")

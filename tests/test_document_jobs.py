@@ -1,4 +1,4 @@
-"""Extraction, flattening, registration and upkeep on real files, including reruns and stops."""
+"""Extraction, flattening, registration and upkeep with reruns and stops. All files, damaged or not, are made up."""
 
 import io
 import json

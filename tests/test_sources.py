@@ -1,4 +1,4 @@
-"""Reading and writing files, and what is left of them when a write is stopped."""
+"""Reading and writing files, and what is left of them when a write is stopped. All content is made up."""
 
 import itertools
 import os
