@@ -16,7 +16,9 @@ from carimbo.llm.arrays import offsets_of, per_row, runs, scramble
 SLICE_BYTES = 4 << 20
 # What a row counts for beside its text, so that runs of empty texts are bounded too.
 ROW_BYTES = 512
-MEMO_ENTRIES = 1 << 20
+# A memo is sized by the length of its keys, and by what Python needs for an entry: about a million words fit.
+MEMO_BYTES = 128 << 20
+MEMO_ENTRY_BYTES = 128
 
 
 class Parts(NamedTuple):
@@ -50,16 +52,20 @@ class Parts(NamedTuple):
 class Memo:
     """Remembers what a costly function of many keys gave for each, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = MEMO_ENTRIES) -> None:
-        self._compute, self._capacity, self._known = compute, capacity, {}
+    def __init__(self, compute: Callable[[list], Iterable], capacity: int = MEMO_BYTES) -> None:
+        self._compute, self._capacity, self._known, self._size = compute, capacity, {}, 0
 
     def __call__(self, distinct: pa.Array) -> list:
         known, keys = self._known, np.asarray(distinct).tolist()
-        if len(known) > self._capacity:
+        if self._size > self._capacity:
             known.clear()
-        unseen = [key for key in keys if key not in known]
-        known.update(zip(unseen, self._compute(unseen), strict=True))
-        return [known[key] for key in keys]
+            self._size = 0
+        values = list(map(known.get, keys))
+        unseen = [place for place, value in enumerate(values) if value is None]
+        for place, value in zip(unseen, self._compute([keys[place] for place in unseen]), strict=True):
+            values[place] = known[keys[place]] = value
+            self._size += len(keys[place]) + MEMO_ENTRY_BYTES
+        return values
 
 
 def whole_text(text: Column | str) -> Column:

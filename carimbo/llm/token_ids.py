@@ -7,22 +7,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from carimbo.llm.arrays import bytes_of, rows_of
-from carimbo.llm.texts import Memo, split_words
+from carimbo.llm.arrays import binary_array, bytes_of, rows_of
+from carimbo.llm.texts import Memo, Parts, split_words
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 500
-_SPACING_PROBE = " One two,  three\t4\n5\x0bsix\x0c(seven)\r\nit's . "
+_WORDS_PER_CALL = 200
+# Latin letters that Unicode normalization leaves alone, and perhaps one closing mark.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PROBE = " One two,  THREE.\t4\n5\x0bÉté\x0c(seven)\r\nit's . Straße, camelCase "
 
 
 class TextEncoder:
-    """Encodes whole texts without special tokens, truncation or padding.
+    """Encodes whole texts without added special tokens, truncation or padding.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and each word is encoded only once.
+    Only the file's text travels to the executors, which need no copy of it.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,34 +39,74 @@ class TextEncoder:
         return {"_definition": self._definition}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        if not self._drops_white_space:
-            return [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
-        words = split_words(texts)
-        data, bounds = bytes_of(pa.array(self._memo(words.distinct), pa.large_binary()).take(words.codes))
-        return rows_of(data.view(ID_TYPE), bounds[words.offsets] // ID_TYPE.itemsize)
+        if self._by_word is not None:
+            return self._by_word.encode(texts)
+        return [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
 
     @cached_property
-    def _tokenizer(self) -> tokenizers.Tokenizer:
-        tokenizer = tokenizers.Tokenizer.from_str(self._definition)
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        return self._ids(_SPACING_PROBE) == [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(self._encode_words)
+    def _by_word(self) -> "WordEncoder | None":
+        """The quicker way, if the tokenizer marks word ends and that way gives its ids for a text of odd words."""
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return None
+        encoder = WordEncoder(self._tokenizer)
+        return encoder if encoder.encode(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE) else None
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+
+class WordEncoder:
+    """Encodes each distinct word once, for a byte-level tokenizer that lowers case and marks word ends.
+
+    Most of the library's time goes into normalizing and splitting. Plain words need little of either, and go
+    straight to its merge model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._merger = tokenizer, Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._merger.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
+        self._plain, self._others = Memo(self._merge), Memo(self._encode_fully)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        words = split_words(texts)
+        is_plain = np.asarray(pc.match_substring_regex(words.distinct, _PLAIN_WORD))
+        lowered = pc.utf8_lower(words.distinct.filter(is_plain))
+        parts = split_words(pc.replace_substring(pc.replace_substring(lowered, ".", " ."), ",", " ,"))
+        of_plain = _joined(pa.array(self._plain(parts.distinct), pa.large_binary()), parts)
+        of_others = pa.array(self._others(words.distinct.filter(~is_plain)), pa.large_binary())
+        places = np.where(is_plain, np.cumsum(is_plain), len(of_plain) + np.cumsum(~is_plain)) - 1
+        data, bounds = bytes_of(_joined(pa.concat_arrays([of_plain, of_others]).take(places), words))
+        return rows_of(data.view(ID_TYPE), bounds // ID_TYPE.itemsize)
+
+    def _merge(self, words: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            ids = np.array(self._merger.encode(" ".join(words[first : first + _WORDS_PER_CALL])).ids, ID_TYPE)
+            yield from _cut(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_fully(self, words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            yield from (data[start:end] for start, end in pairwise(bounds.tolist()))
+            yield from _cut(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, range(len(some) + 1)))
+
+
+def _cut(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    data = ids.tobytes()
+    return [data[start:end] for start, end in pairwise((offsets * ID_TYPE.itemsize).tolist())]
+
+
+def _joined(ids: pa.Array, parts: Parts) -> pa.Array:
+    """Given the ids of each distinct part as bytes, those of each whole."""
+    data, bounds = bytes_of(ids.take(parts.codes))
+    return binary_array(data, bounds[parts.offsets])
