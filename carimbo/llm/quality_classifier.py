@@ -151,7 +151,10 @@ def _shapes(words: pa.Array) -> pa.Array:
 
 
 def _run_epoch(examples: DataFrame, state: np.ndarray, bits: int, ftrl: Ftrl) -> np.ndarray:
-    """Let every partition learn from the same state, and average each feature over those that met it."""
+    """Let every partition learn from the same state, and average each feature over those that met it.
+
+    The bound on the examples bounds the partitions, and each returns at most twelve bytes per feature.
+    """
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,14 +165,17 @@ def _run_epoch(examples: DataFrame, state: np.ndarray, bits: int, ftrl: Ftrl) ->
                 labels = batch["label"][rows].to_pylist()
                 for example in zip(rows_of(features, offsets), rows_of(values, offsets), labels):
                     ftrl.learn(own, *example)
-        met = np.flatnonzero((own != shared.value).any(axis=0))
-        yield pa.record_batch({"feature": met, "sums": own[0, met], "squares": own[1, met]})
-
-    learned = examples.mapInArrow(learn, "feature long, sums double, squares double")
-    features, *means = map(np.asarray, learned.groupBy("feature").avg("sums", "squares").toArrow().columns)
-    mixed = state.copy()
-    mixed[:, features] = means
-    return mixed
+        change = (own - shared.value).astype(np.float32)
+        met = np.flatnonzero(change.any(axis=0)).astype(np.int32)
+        yield pa.record_batch({"feature": met, "sums": change[0, met], "squares": change[1, met]})
+
+    learned = examples.mapInArrow(learn, "feature int, sums float, squares float").toArrow()
+    changes, learners = np.zeros_like(state), np.zeros(state.shape[1])
+    for batch in learned.to_batches():
+        features, *change = map(np.asarray, batch.columns)
+        changes += [np.bincount(features, row, len(learners)) for row in change]
+        learners += np.bincount(features, minlength=len(learners))
+    return state + changes / np.maximum(learners, 1)
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
