@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.llm.literals import constant
+from carimbo.session import unless_set
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 MAX_EXAMPLES = 20_000
+# The weights are a literal in every plan, and Spark prints and keeps each plan several times over.
+WEIGHT_DECIMALS = 3
+_SHORT_PLANS = {"spark.sql.maxPlanStringLength": "20000"}
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -43,7 +47,7 @@ class UrlModel:
 
     def probability(self, features: Column) -> Column:
         """The chance that a URL with these features is to be blocked."""
-        weights = constant(list(self.weights), "array<double>")
+        weights = constant([round(weight, WEIGHT_DECIMALS) for weight in self.weights], "array<double>")
         margin = F.aggregate(features, F.lit(0.0), lambda total, own: total + weights[own.bucket] * own.value)
         return 1 / (1 + F.exp(-margin))
 
@@ -144,4 +148,5 @@ def _gradient(examples: DataFrame, model: UrlModel, class_sizes: dict[int, int])
     shares = [1 / (len(class_sizes) * class_sizes.get(label, 1)) for label in (0, 1)]
     error = (model.probability(F.col("features")) - F.col("label")) * F.lit(shares)[F.col("label")]
     terms = examples.select(error.alias("error"), "features").select("error", F.inline("features"))
-    return dict(terms.groupBy("bucket").agg(F.sum(F.col("error") * F.col("value"))).collect())
+    with unless_set(examples.sparkSession, _SHORT_PLANS):
+        return dict(terms.groupBy("bucket").agg(F.sum(F.col("error") * F.col("value"))).collect())
