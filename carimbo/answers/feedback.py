@@ -6,7 +6,7 @@ Every row counts, repeats included. A flag that is null is neither an approval n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join
 from carimbo.operators.ordering import number_rows
 
 APPROVALS_NEEDED = 10
@@ -61,7 +61,7 @@ def approved_answers(feedback: DataFrame, needed: int = APPROVALS_NEEDED) -> Dat
 def open_ratings(feedback: DataFrame, needed: int = APPROVALS_NEEDED) -> DataFrame:
     """The ratings with a suggestion, except those of approved errors."""
     suggesting = feedback.where(has_suggestion())
-    return salted_join(suggesting, approved_errors(feedback, needed), ["id_error"], "left_anti")
+    return lookup_join(suggesting, approved_errors(feedback, needed), ["id_error"], "left_anti")
 
 
 def refinement_queue(feedback: DataFrame, needed: int = APPROVALS_NEEDED) -> DataFrame:

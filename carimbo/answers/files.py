@@ -114,6 +114,10 @@ class AnswerFolder:
         """Keep what the model is asked on a day, and read it back."""
         return prompts.store(rows, f"{self.path}/prompts/{kind}_{day:%Y-%m-%d}")
 
+    def replies_folder(self, kind: ReplyKind, day: date) -> str:
+        """Where a day's replies are kept, so that a retry need not ask again."""
+        return f"{self.path}/replies/{kind}_{day:%Y-%m-%d}"
+
     def read_newest_refined(self) -> DataFrame:
         """The refined file that was written last, whatever date its name holds; no rows if there is none."""
         files = FileSystem(self._spark, self.path)

@@ -1,12 +1,15 @@
 """The answer history on disk: one row per error and run, partitioned by the day of the run."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from carimbo.functions.dates import iso_date, iso_timestamp
 from carimbo.operators.dedupe import latest_per_key
-from carimbo.sources.parquet_table import ParquetTable, no_rows
+from carimbo.sources.filesystem import FileSystem
+from carimbo.sources.parquet_table import ParquetTable
 from carimbo.sources.publishing import OutputFolder
 from carimbo.sources.scratch import materialize
 from carimbo.sources.snapshot import SCHEMAS
@@ -20,34 +23,44 @@ def loadable_rows(raw: DataFrame) -> DataFrame:
     return raw.where(_is_loadable()).withColumns(typed)
 
 
-def quarantine_unloadable(raw: DataFrame, path: str, label: str | None = None) -> None:
-    """Add the other rows to a folder, as they came and with the ``missing_field``. JSON lets their columns vary."""
+def quarantine_unloadable(raw: DataFrame, path: str, label: str | None = None, only_new: bool = False) -> None:
+    """Add the other rows to a folder, as they came and with the ``missing_field``. JSON lets their columns vary.
+
+    With ``only_new``, a row is added only as often as the folder lacks it.
+    """
+    folder = OutputFolder(raw.sparkSession, path)
     missing = F.when(F.col("id_error").isNull(), "id_error").otherwise("data_execucao")
-    rejected = raw.where(~_is_loadable()).withColumn("missing_field", missing)
-    OutputFolder(raw.sparkSession, path).publish(rejected.write.json, label=label)
+    lines = raw.where(~_is_loadable()).select(F.to_json(F.struct("*", missing.alias("missing_field"))))
+    if only_new and not folder.is_empty():
+        lines = lines.exceptAll(raw.sparkSession.read.text(folder.path))
+    folder.publish(lines.write.text, label=label)
 
 
 class HistoryTable:
-    """The history in a folder. Rows that cannot be loaded go to a folder beside it, the ``quarantine``."""
+    """The history in a folder. Rows that cannot be loaded go to a folder beside it, the ``quarantine``.
+
+    Each schema that the table has had is noted under ``_schemas``, so that no file is opened to learn its columns.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = OutputFolder(spark, path)
+        self._files = FileSystem(spark, path)
+        self._schemas = f"{self._folder.path}/_schemas"
         self.quarantine = f"{self._folder.path}_quarantine"
 
     def read(self) -> DataFrame:
         """All rows under the widest schema so far; a column is null in the rows from before it was added."""
-        if self._folder.is_empty():
-            return no_rows(self._spark, SCHEMAS["answer_history"])
-        return self._spark.read.option("mergeSchema", True).parquet(self._folder.path).drop(_DAY)
+        return ParquetTable(self._spark, self._folder.path, self._schema()).read().drop(_DAY)
 
     def count(self) -> int:
-        """The number of rows, without the cost of merging schemas."""
-        return ParquetTable(self._spark, self._folder.path, "id_error bigint").read().count()
+        return self.read().count()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add typed rows, all or none. They may bring new columns, but no new type for a known one."""
-        _check_types(self.read().schema, rows.schema)
+        schema = _widened(self._schema(), rows.schema)
+        if not self._files.exists(note := f"{self._schemas}/{len(schema):06}.json"):
+            self._files.write_text(note, schema.json())
         dated = rows.withColumn(_DAY, F.to_date("data_execucao"))
         table = ParquetTable(self._spark, self._folder.path, dated.schema, [_DAY], ["id_error", "id_regra"])
         table.append(dated, label)
@@ -67,9 +80,16 @@ class HistoryTable:
         missing = latest.join(self.read().select(entry).distinct(), "entry", "left_anti")
         added = materialize(missing.drop("entry", "row_no", "file_name"))
         self.append(added)
-        quarantine_unloadable(files.drop("row_no"), self.quarantine)
+        quarantine_unloadable(files.drop("row_no"), self.quarantine, only_new=True)
         return added
 
+    def _schema(self) -> StructType:
+        if notes := [name for name in self._files.names(self._schemas) if name.endswith(".json")]:
+            return StructType.fromJson(json.loads(self._files.read_text(f"{self._schemas}/{max(notes)}")))
+        if self._folder.is_empty():
+            return StructType.fromDDL(SCHEMAS["answer_history"])
+        return self._spark.read.option("mergeSchema", True).parquet(self._folder.path).drop(_DAY).schema
+
 
 def _run_time() -> Column:
     return iso_timestamp(F.col("data_execucao"))
@@ -79,9 +99,11 @@ def _is_loadable() -> Column:
     return F.col("id_error").isNotNull() & _run_time().isNotNull()
 
 
-def _check_types(stored: StructType, incoming: StructType) -> None:
+def _widened(stored: StructType, incoming: StructType) -> StructType:
     known = {field.name.lower(): field.dataType for field in stored}
     for field in incoming:
         if known.get(field.name.lower(), field.dataType) != field.dataType:
             stored_type = known[field.name.lower()].simpleString()
             raise TypeError(f"{field.name} is stored as {stored_type}, not {field.dataType.simpleString()}")
+    added = (StructField(field.name, field.dataType) for field in incoming if field.name.lower() not in known)
+    return StructType([*stored, *added])

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carimbo.answers import feedback, files, history, prompts, replies, resolution, retrieval
+from carimbo.answers import feedback, files, history, pending_calls, prompts, replies, resolution, retrieval
 from carimbo.answers.history_table import HistoryTable
-from carimbo.sources.scratch import scratch_folder
+from carimbo.answers.vocabulary import ReplyKind
+from carimbo.operators.joins import union_by_name
+from carimbo.sources.scratch import materialize, scratch_folder
 from carimbo.sources.snapshot import DEFAULT_LOAD_DATE, DEFAULT_RUN_TIME, read_table
 
 
@@ -65,6 +67,23 @@ def refinement_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.store(prompts.for_refinement(ratings, knowledge_base), scratch_folder(spark))
 
 
+def pending_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each prompt that a retried run needs: whether a stored reply is reused, or the prompt is sent (again).
+
+    The prompts to send and the reused replies are each written as a table.
+    """
+    sources, stored = files.snapshot_sources(spark, data_dir), read_table(spark, data_dir, "model_replies")
+    questions = {
+        ReplyKind.ANSWER: prompts.for_generation(sources),
+        ReplyKind.REFINE: prompts.for_refinement(feedback.open_ratings(sources.feedback), sources.knowledge_base),
+    }
+    plan = union_by_name(pending_calls.plan_calls(rows, stored, kind) for kind, rows in questions.items())
+    prompts.store(pending_calls.calls_to_make(plan), scratch_folder(spark))
+    decisions = materialize(plan.drop("prompt"))
+    pending_calls.reused_replies(decisions, stored).write.parquet(scratch_folder(spark))
+    return decisions
+
+
 def parse_generation_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's answers split into root cause, correction and confidence."""
     return replies.generated_answers(read_table(spark, data_dir, "model_replies"))

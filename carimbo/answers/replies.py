@@ -11,7 +11,7 @@ from carimbo.answers.vocabulary import Confidence, Origin, ReplyKind
 from carimbo.functions.dates import timestamp_literal
 from carimbo.functions.text import first_word, marked_section
 from carimbo.operators.dedupe import latest_per_key
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join
 
 
 def call_failed() -> Column:
@@ -51,7 +51,7 @@ def refined_answers(ratings: DataFrame, replies: DataFrame, run_time: datetime)
         marked_section(text, words.REFINED_CORRECTION_MARKER).alias("correction"),
     )
     latest = latest_per_key(rewrites, ["id_feedback"], ["reply_id"])
-    return salted_join(ratings, latest, ["id_feedback"], "left").select(
+    return lookup_join(ratings, latest, ["id_feedback"], "left").select(
         "id_feedback",
         "data_feedback",
         "id_error",

@@ -13,7 +13,7 @@ from carimbo.answers.vocabulary import GENERATION_FAILED, Confidence, Origin
 from carimbo.functions.dates import timestamp_literal
 from carimbo.functions.text import printed
 from carimbo.operators.dedupe import latest_per_key
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join
 from carimbo.sources.scratch import materialize
 
 
@@ -52,6 +52,11 @@ class AnswerSources:
             fingerprint(cause, correction).alias("hash_resposta"),
         )
 
+    @cached_property
+    def has_examples(self) -> bool:
+        """Whether there is a knowledge base."""
+        return not self.knowledge_base.isEmpty()
+
     @cached_property
     def _matched(self) -> DataFrame:
         """The catalog with the best stored answers, computed once for both the prompts and the result.
@@ -65,7 +70,7 @@ class AnswerSources:
             .union(_offer(self.refined, 2, "row_no", F.lit(Origin.REFINED), high))
             .union(_offer(self.knowledge_base, 3, "row_no", F.lit(Origin.MAPPED), high))
         )
-        errors = self.catalog.limit(0) if self.knowledge_base.isEmpty() else self.catalog
+        errors = self.catalog if self.has_examples else self.catalog.limit(0)
         return materialize(_with_best(errors, offers))
 
 
@@ -115,7 +120,7 @@ def origin_shares(answers: DataFrame) -> DataFrame:
 
 
 def _with_best(errors: DataFrame, offers: DataFrame) -> DataFrame:
-    return salted_join(errors, offers.groupBy("id_error").agg(F.min("offer").alias("offer")), ["id_error"], "left")
+    return lookup_join(errors, offers.groupBy("id_error").agg(F.min("offer").alias("offer")), ["id_error"], "left")
 
 
 def _offer(answers: DataFrame, priority: int, weight: str, origin: Column, confidence: Column) -> DataFrame:

@@ -128,6 +128,25 @@ def _answers(refined: str) -> str:
 
 GENERATED_ANSWERS = _answers(NEWEST_REFINED_ANSWERS)
 
+PENDING_MODEL_CALLS = f"""
+WITH subjects AS (
+    SELECT 'answer' AS kind, row_no AS subject_id, id_error, id_error AS topic
+    FROM ({GENERATED_ANSWERS}) WHERE origem IN ('INFERIDO', 'ERRO')
+    UNION SELECT 'refine', id_feedback, id_error, id_feedback FROM ({_OPEN_RATINGS})
+),
+replies AS (
+    SELECT 'answer' AS kind, id_error AS topic, reply_id AS id, origem <> 'ERRO' AS usable
+    FROM ({PARSED_GENERATION_REPLIES})
+    UNION ALL
+    SELECT kind, id_feedback, reply_id, reply_text IS NOT NULL AND error_text IS NULL
+    FROM model_replies WHERE kind = 'refine'
+)
+SELECT kind, subject_id, id_error, count(id) AS attempts, max(id) FILTER (usable) AS reply_id,
+       CASE WHEN bool_or(usable) THEN 'reuse' WHEN count(id) > 0 THEN 'retry' ELSE 'send' END AS action
+FROM subjects LEFT JOIN replies USING (kind, topic)
+GROUP BY 1, 2, 3
+"""
+
 ANSWERS_BY_ORIGIN = f"""
 SELECT origem, count(row_no) AS answer_count, count(DISTINCT id_error) AS error_count,
        coalesce(answer_count / nullif(sum(answer_count) OVER (), 0), 0) AS share

@@ -9,8 +9,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carimbo.answers.pending_calls import calls_to_make, plan_calls, reused_replies
 from carimbo.answers.vocabulary import ReplyKind
-from carimbo.operators.calls import call_for_each, describe_failure
+from carimbo.operators.calls import DEFAULT_WORKERS, call_for_each, describe_failure
+from carimbo.sources.parquet_table import ParquetTable
+from carimbo.sources.scratch import scratch_folder
 from carimbo.sources.snapshot import SCHEMAS
 
 # Takes a prompt and returns the reply. It runs inside tasks, so it must be picklable, and it may raise.
@@ -18,9 +21,9 @@ Completion = Callable[[str], str | None]
 
 
 class TextModel(Protocol):
-    """Turns a table of prompts into rows shaped like ``model_replies``."""
+    """Turns a table of prompts into rows shaped like ``model_replies``. What was paid for is kept in ``keep_in``."""
 
-    def replies(self, prompts: DataFrame, kind: ReplyKind) -> DataFrame: ...
+    def replies(self, prompts: DataFrame, kind: ReplyKind, keep_in: str | None = None) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class RecordedModel:
 
     recorded: DataFrame
 
-    def replies(self, prompts: DataFrame, kind: ReplyKind) -> DataFrame:
+    def replies(self, prompts: DataFrame, kind: ReplyKind, keep_in: str | None = None) -> DataFrame:
         """All recorded replies of the kind. Those that no prompt asked for are never used."""
         return self.recorded.where(F.col("kind") == kind)
 
@@ -39,23 +42,31 @@ class LiveModel:
     """Asks ``complete`` about each prompt, ``workers`` at a time. A failed call is recorded, not raised."""
 
     complete: Completion
-    workers: int | None = None
-
-    def replies(self, prompts: DataFrame, kind: ReplyKind) -> DataFrame:
-        """One reply per catalog row or rating, whose number becomes the ``reply_id``."""
-        if kind == ReplyKind.ANSWER:
-            requests = prompts.selectExpr("row_no AS reply_id", "id_error", "prompt")
-        else:
-            requests = prompts.selectExpr("id_feedback AS reply_id", "id_feedback", "id_error", "prompt").distinct()
-        ask = partial(_ask, self.complete, kind.value)
-        return call_for_each(requests, ask, SCHEMAS["model_replies"], self.workers)
-
-
-def _ask(complete: Completion, kind: str, request: dict) -> dict:
+    workers: int = DEFAULT_WORKERS
+
+    def replies(self, prompts: DataFrame, kind: ReplyKind, keep_in: str | None = None) -> DataFrame:
+        """A reply for each catalog row or rating: a usable one from the table ``keep_in``, or else a new one.
+
+        New replies are added to that table. Their id is their subject's number, beyond all ids that it holds.
+        """
+        spark = prompts.sparkSession
+        table = ParquetTable(spark, keep_in or scratch_folder(spark), SCHEMAS["model_replies"])
+        stored = table.read()
+        plan = plan_calls(prompts, stored, kind)
+        first_id = F.coalesce(stored.select(F.max("reply_id") + 1).scalar(), F.lit(0))
+        requests = calls_to_make(plan).withColumn("reply_id", first_id + F.col("subject_id"))
+        if kind == ReplyKind.REFINE:
+            requests = requests.withColumnRenamed("subject_id", "id_feedback")
+        new = call_for_each(requests, partial(_ask, self.complete), SCHEMAS["model_replies"], self.workers)
+        table.append(new)
+        return new.unionByName(reused_replies(plan, stored))
+
+
+def _ask(complete: Completion, request: dict) -> dict:
     try:
         reply = complete(request["prompt"])
         # Encoding it here makes a reply that is no valid text the failure of one call, not of the task.
         outcome = {"reply_text": None if reply is None else reply.encode()}
     except Exception as error:
         outcome = {"error_text": describe_failure(error)}
-    return {**request, **outcome, "kind": kind, "replied_at": datetime.now(UTC).replace(tzinfo=None)}
+    return {**request, **outcome, "replied_at": datetime.now(UTC).replace(tzinfo=None)}

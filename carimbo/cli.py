@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
@@ -16,6 +17,7 @@ from carimbo.answers.history_table import HistoryTable
 from carimbo.answers.text_model import LiveModel, RecordedModel, TextModel
 from carimbo.documents import queries as document_queries
 from carimbo.documents.error_log import ErrorLog
+from carimbo.documents.events import cancellations
 from carimbo.documents.parsing import parse_documents
 from carimbo.downloads import queries as download_queries
 from carimbo.downloads.key_files import KeyState
@@ -24,15 +26,17 @@ from carimbo.downloads.refetch import release_unsatisfied_keys
 from carimbo.downloads.service import HttpDocumentService
 from carimbo.functions.dates import processing_folder_name
 from carimbo.learning import queries as learning_queries
-from carimbo.lines import maintenance
+from carimbo.lines import maintenance, voiding
 from carimbo.lines import queries as line_queries
 from carimbo.lines.table import lines_table
+from carimbo.operators.calls import DEFAULT_WORKERS
 from carimbo.plans import extract, flatten
 from carimbo.plans import queries as job_queries
 from carimbo.plans.environment import Environment
 from carimbo.plans.generate import generate_answers
 from carimbo.plans.ingest import ingest_answer_history
 from carimbo.plans.nightly import NightlyRun
+from carimbo.plans.publish import publish_environment
 from carimbo.plans.refine import refine_answers
 from carimbo.plans.register import register_lines_table
 from carimbo.plans.workspace import Workspace
@@ -88,49 +92,65 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take keys that never gave a usable document out of the state, and list them in <downloads>/released."""
-    paths = _workspace(args)
-    evidence = parse_documents(_xml_files(spark, args)), lines_table(spark, _lines(args)).read()
+    """Take keys that never gave production a usable document out of the state; see <downloads>/released."""
+    paths, production = _workspace(args), Environment.PROD
+    documents = parse_documents(_xml_files(spark, paths, production), texts=[])
+    lines = lines_table(spark, production.lines_folder(args.root)).read()
     released = f"{paths.downloads}/released/{args.run_time:%Y%m%d_%H%M%S}.csv"
-    release_unsatisfied_keys(KeyState(spark, paths.state), *evidence, released)
+    release_unsatisfied_keys(KeyState(spark, paths.state), documents, lines, released)
 
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the item folder from all landed and extracted XML files."""
-    files, error_log = _xml_files(spark, args), _error_log(spark, args)
-    if not flatten.flatten_documents(files, _lines(args), error_log, strict=not args.lenient).lines:
-        raise SystemExit(f"every file was rejected: see {error_log.path}")
+    """Rebuild the item folder from all of the environment's XML files."""
+    files, error_log = _xml_files(spark, _workspace(args), args.environment), _error_log(spark, args)
+    _require_success(flatten.rebuild_lines(files, _lines(args), error_log, strict=not args.lenient).outcome)
 
 
 def _flatten_month(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten the monthly landing folder of the run date into <root>/monthly."""
     day = args.run_time.date()
     files = read_xml_folder(spark, _workspace(args).landing, processing_folder_name(day))
-    flatten.flatten_month(files, f"{args.root}/monthly", day, _error_log(spark, args))
+    _require_success(flatten.flatten_month(files, f"{args.root}/monthly", day, _error_log(spark, args)).outcome)
 
 
 def _flatten_archives(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the item folder from the ZIP files in the landing folder."""
-    members = unpack_archives(read_archive_folder(spark, _workspace(args).landing))
-    flatten.flatten_archives(members, _lines(args), _error_log(spark, args))
+    """Rebuild the item folder from the environment's ZIP files in the landing folder."""
+    archives = read_archive_folder(spark, _workspace(args).landing, args.environment.subfolder)
+    members = unpack_archives(archives.where(args.environment.owns_file()))
+    _require_success(flatten.flatten_archives(members, _lines(args), _error_log(spark, args)).outcome)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the item folder from the environment's current input folder, and register it if that succeeds."""
+    paths, day = _workspace(args), args.run_time.date()
+    files = read_xml_folder(spark, paths.landing, args.environment.input_folder(day))
+    _require_success(publish_environment(files, paths, day, args.environment).first().outcome)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Flatten each file of the landing folder once, into <root>/streamed."""
-    files = watch_xml_folder(spark, _workspace(args).landing)
-    FlattenStream(spark, f"{args.root}/streamed").start(files, interval=args.interval).awaitTermination()
+    """Flatten each of the environment's landed files once, into <root>/streamed/<item folder>."""
+    job = FlattenStream(spark, args.environment.lines_folder(f"{args.root}/streamed"))
+    places = _workspace(args).landing, f"{job.output}/arrivals", args.environment.subfolder
+    while True:
+        with temporary_scratch(spark):
+            job.catch_up(watch_xml_folder(spark, *places).where(args.environment.owns_file()))
+        if args.interval is None:
+            return
+        time.sleep(args.interval)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the documents that the item folder does not hold yet."""
     table = lines_table(spark, _lines(args), with_origin=True)
-    maintenance.append_documents(table, _xml_files(spark, args), _error_log(spark, args))
+    files = _xml_files(spark, _workspace(args), args.environment)
+    maintenance.append_documents(table, files, _error_log(spark, args))
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge documents into the item folder, each replacing its earlier version."""
     table = lines_table(spark, _lines(args), with_origin=True)
-    maintenance.upsert_documents(table, _xml_files(spark, args), _error_log(spark, args))
+    files = _xml_files(spark, _workspace(args), args.environment)
+    maintenance.upsert_documents(table, files, _error_log(spark, args))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +158,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact(lines_table(spark, _lines(args), with_origin=True))
 
 
+def _remove_cancelled(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the rows of cancelled documents from the item folder to <item folder>_voided."""
+    paths = _workspace(args)
+    files = _xml_files(spark, paths, args.environment).unionByName(read_xml_folder(spark, paths.events))
+    table, voided = (lines_table(spark, _lines(args) + suffix, with_origin=True) for suffix in ("", "_voided"))
+    voiding.remove_cancelled(table, voided, cancellations(files))
+
+
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the item folder as an external table."""
     register_lines_table(spark, args.root, args.environment, _workspace(args).database)
@@ -171,8 +199,10 @@ def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run extract, flatten, register, generate, ingest and refine. Repeat --run-time to resume."""
     paths = _workspace(args)
-    inputs = read_xml_folder(spark, paths.landing), _fetch(spark, args), _model(spark, args)
-    NightlyRun(spark, paths, args.environment, args.run_time, *inputs).run().show()
+    files = read_xml_folder(spark, paths.landing, args.environment.subfolder)
+    chain = NightlyRun(spark, paths, args.environment, args.run_time, files, _fetch(spark, args), _model(spark, args))
+    chain.run().show()
+    _require_success(chain.flatten_outcome())
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,9 +226,15 @@ def _error_log(spark: SparkSession, args: argparse.Namespace) -> ErrorLog:
     return ErrorLog(spark, _workspace(args).errors, args.environment, args.run_time.date())
 
 
-def _xml_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    paths = _workspace(args)
-    return read_xml_folder(spark, paths.landing).unionByName(extract.extracted_files(spark, paths.downloads))
+def _xml_files(spark: SparkSession, paths: Workspace, environment: Environment) -> DataFrame:
+    landed = read_xml_folder(spark, paths.landing, environment.subfolder)
+    return landed.unionByName(extract.extracted_files(spark, paths.downloads)).where(environment.owns_file())
+
+
+def _require_success(outcome: str) -> None:
+    if outcome != flatten.Outcome.SUCCEEDED:
+        logging.getLogger(__name__).error("flattening ended with %s: see the error log", outcome)
+        raise SystemExit(1)
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> extract.Fetch:
@@ -227,14 +263,14 @@ def _service_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help="where requests for documents are posted")
     source.add_argument("--responses", help="a Parquet table of recorded responses")
-    parser.add_argument("--download-workers", type=int, help="requests at a time; by default one per core")
+    parser.add_argument("--download-workers", type=int, default=DEFAULT_WORKERS, help="requests at a time")
 
 
 def _model_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--model", metavar="MODULE:FUNCTION", help="takes a prompt and returns the reply")
     source.add_argument("--replies", help="a Parquet table of recorded replies")
-    parser.add_argument("--model-workers", type=int, help="calls at a time; by default one per core")
+    parser.add_argument("--model-workers", type=int, default=DEFAULT_WORKERS, help="calls at a time")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -256,11 +292,13 @@ def _parser() -> argparse.ArgumentParser:
     flattening.add_argument("--lenient", action="store_true", help="accept empty and repeated groups")
     add("flatten-month", _flatten_month, _workspace_options)
     add("flatten-archives", _flatten_archives, _workspace_options)
+    add("publish", _publish, _workspace_options)
     watching = add("watch", _watch, _workspace_options)
-    watching.add_argument("--interval", help="such as '5 minutes'; by default it stops when it has caught up")
+    watching.add_argument("--interval", type=float, help="seconds between looks; by default it looks once")
     add("append", _append, _workspace_options)
     add("upsert", _upsert, _workspace_options)
     add("compact", _compact, _workspace_options)
+    add("remove-cancelled", _remove_cancelled, _workspace_options)
     add("register", _register, _workspace_options)
     add("generate", _generate, _workspace_options, _model_options)
     add("ingest", _ingest, _workspace_options)

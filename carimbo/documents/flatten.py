@@ -4,17 +4,19 @@ hundred than ``Column`` objects, and Spark drops those that a query does not sel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carimbo.documents.layout import COLUMNS, LINE_SCHEMA, PARTITION_COLUMN, FlatColumn, Kind
-from carimbo.documents.parsing import accepted, raw_text
+from carimbo.documents.layout import COLUMNS, PARTITION_COLUMN, FlatColumn, Kind
+from carimbo.documents.parsing import OK, accepted, parsed_columns, raw_text, rejections
 from carimbo.functions.dates import issue_date
 from carimbo.functions.text import MISSING
 
+# The partition in which rejected files travel with the item rows, and the text columns that carry their verdict.
+REJECTED = "rejected"
+_CARRIERS = {"numero_factura": "status", "produto_nome": "problem"}
+
 
 def header_rows(documents: DataFrame, *extra: str) -> DataFrame:
     """One row per accepted document: ``file_path``, the document-level columns and ``extra`` expressions."""
-    values = (_value(column) for column in COLUMNS if not column.is_per_item)
-    headers = accepted(documents).selectExpr("file_path", *values, *extra)
-    return headers.withColumn(PARTITION_COLUMN, issue_date(F.col("ide_data_emissao")))
+    return _headers(accepted(documents), *extra)
 
 
 def line_rows(documents: DataFrame, *extra: str) -> DataFrame:
@@ -23,14 +25,22 @@ def line_rows(documents: DataFrame, *extra: str) -> DataFrame:
     ``line_no`` counts from 1. A document without items gives one row of defaults, with ``line_no`` 0.
     ``extra`` expressions may use the raw ``item``.
     """
-    values = {column.name: _value(column) for column in COLUMNS if column.is_per_item}
-    headers = header_rows(documents, "node.det AS items")
-    return headers.selectExpr("*", "posexplode_outer(items) AS (place, item)").selectExpr(
-        "file_path",
-        "coalesce(place + 1, 0) AS line_no",
-        *(values.get(name, name) for name in LINE_SCHEMA.names),
-        *extra,
-    )
+    return _lines(header_rows(documents, "node.det AS items"), parsed_columns(documents), *extra)
+
+
+def lines_and_rejections(documents: DataFrame) -> DataFrame:
+    """``line_rows``, and one row in the partition ``REJECTED`` for each other file, so that one write saves both."""
+    headers = _headers(documents, f"IF(status = '{OK}', node.det, NULL) AS items", "status", "problem")
+    carried = _CARRIERS | {PARTITION_COLUMN: f"'{REJECTED}'"}
+    replaced = {name: F.expr(f"IF(status = '{OK}', {name}, {value})") for name, value in carried.items()}
+    lines = _lines(headers, parsed_columns(documents), "status", "problem")
+    return lines.withColumns(replaced).drop("status", "problem")
+
+
+def carried_rejections(rows: DataFrame) -> DataFrame:
+    """The rejections among ``lines_and_rejections``, in the shape of the error log."""
+    verdicts = (F.col(name).alias(value) for name, value in _CARRIERS.items())
+    return rejections(rows.where(F.col(PARTITION_COLUMN) == REJECTED).select("file_path", *verdicts))
 
 
 def sum_over_items(name: str) -> str:
@@ -39,6 +49,22 @@ def sum_over_items(name: str) -> str:
     return f"coalesce(aggregate(node.det, 0D, (total, item) -> total + {_amount(column)}), 0D)"
 
 
+def _headers(documents: DataFrame, *extra: str) -> DataFrame:
+    values = (_value(column) for column in parsed_columns(documents) if not column.is_per_item)
+    headers = documents.selectExpr("file_path", *values, *extra)
+    return headers.withColumn(PARTITION_COLUMN, issue_date(F.col("ide_data_emissao")))
+
+
+def _lines(headers: DataFrame, columns: list[FlatColumn], *extra: str) -> DataFrame:
+    return headers.selectExpr("*", "posexplode_outer(items) AS (place, item)").selectExpr(
+        "file_path",
+        "coalesce(place + 1, 0) AS line_no",
+        *(_value(column) if column.is_per_item else column.name for column in columns),
+        PARTITION_COLUMN,
+        *extra,
+    )
+
+
 def _amount(column: FlatColumn) -> str:
     return f"coalesce(try_cast({raw_text(column)} AS DOUBLE), 0D)"
 

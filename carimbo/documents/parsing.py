@@ -1,12 +1,13 @@
 """Parsing landed files and deciding, for each as a whole, whether it can be flattened."""
 
 from collections import defaultdict
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from carimbo.documents import layout
 from carimbo.documents.layout import COLUMNS, FlatColumn, Kind
@@ -21,6 +22,7 @@ _DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 # The field that receives the child chosen by a ``*`` step.
 _CHOSEN = "_chosen"
+_UNREAD = ""
 
 # Top-level groups that only some models read. The others neither use them nor fail because of them.
 _READ_WHEN = {
@@ -31,7 +33,7 @@ _READ_WHEN = {
 }
 
 
-def parse_documents(files: DataFrame, strict: bool = True) -> DataFrame:
+def parse_documents(files: DataFrame, strict: bool = True, texts: Collection[str] | None = None) -> DataFrame:
     """One row per XML file among ``files``, which have ``file_path`` and ``xml_text``. Needs no shuffle.
 
     Other columns pass through. Added are the ``model`` from the file's name, the ``node_path`` to its
@@ -41,14 +43,15 @@ def parse_documents(files: DataFrame, strict: bool = True) -> DataFrame:
     * ``problem``: what is wrong, in words
     * ``line_count``: the flat rows that the file yields
 
-    Unless ``strict``, an empty group reads as missing and the first of a repeated group is taken.
+    Unless ``strict``, an empty group reads as missing and the first of a repeated group is taken. If ``texts``
+    names columns, other text columns are not read. Amounts and groups always are, so the verdict stays the same.
     """
-    texts = (
+    raw = (
         files.where(is_xml_name("file_path"))
         .withColumns({"model": document_model("file_path"), "xml": F.col("xml_text").cast("binary")})
         .drop("xml_text")
     )
-    kept, node = texts.drop("xml").schema, _group([], _paths())
+    kept, node = raw.drop("xml").schema, _group([], _paths(texts))
     schema = StructType([*kept, StructField("parsed", from_arrow_type(parsed_type(node)))])
     defects = {
         "malformed": "syntax_error",
@@ -58,7 +61,7 @@ def parse_documents(files: DataFrame, strict: bool = True) -> DataFrame:
     }
     cases = " ".join(f"WHEN {problem} IS NOT NULL THEN '{status}'" for status, problem in defects.items())
     return (
-        texts.mapInArrow(partial(read_documents, node), schema)
+        raw.mapInArrow(partial(read_documents, node), schema)
         .selectExpr(*kept.names, "parsed.*")
         .selectExpr("*", f"CASE {cases} ELSE '{OK}' END AS status")
         .selectExpr(
@@ -107,6 +110,20 @@ def latest_versions(documents: DataFrame) -> DataFrame:
     )
 
 
+def parsed_columns(documents: DataFrame) -> list[FlatColumn]:
+    """The columns whose elements were read when the documents were parsed."""
+    node = documents.schema["node"].dataType
+
+    def was_read(column: FlatColumn) -> bool:
+        group = node
+        for step in column.steps:
+            inner = group[_field(step)].dataType
+            group = inner.elementType if isinstance(inner, ArrayType) else inner
+        return all(_field(element) in group.names for element in column.elements)
+
+    return [column for column in COLUMNS if was_read(column)]
+
+
 def raw_text(column: FlatColumn) -> str:
     """SQL for the text that feeds a column, over ``model``, ``node`` and, for item columns, ``item``.
 
@@ -129,9 +146,15 @@ def _for_service_taker(column: FlatColumn) -> FlatColumn:
     return column._replace(path=column.path.replace("dest/", "toma/").replace("enderDest/", "enderToma/"))
 
 
-def _paths() -> list[list[str]]:
+def _paths(texts: Collection[str] | None) -> list[list[str]]:
+    """The steps to every element. For an unwanted text they end in ``_UNREAD``, so its groups are still checked."""
+
+    def elements(column: FlatColumn) -> list[str]:
+        wanted = texts is None or column.is_number or column.name in (*texts, "ide_data_emissao")
+        return column.elements if wanted else [_UNREAD]
+
     takers = [_for_service_taker(column) for column in COLUMNS if column.path.startswith("dest/")]
-    return [[*column.steps, element] for column in (*COLUMNS, *takers) for element in column.elements]
+    return [[*column.steps, element] for column in (*COLUMNS, *takers) for element in elements(column)]
 
 
 def _field(step: str) -> str:
@@ -141,7 +164,7 @@ def _field(step: str) -> str:
 def _group(steps: list[str], paths: list[list[str]]) -> Group:
     """The reading instructions for the group that ``steps`` lead to, given the paths that go on from there."""
     step = steps[-1] if steps else ""
-    ends = dict.fromkeys(path[0] for path in paths if len(path) == 1)
+    ends = dict.fromkeys(path[0] for path in paths if len(path) == 1 and path[0] != _UNREAD)
     onward = defaultdict(list)
     for first, *rest in paths:
         if rest:
@@ -152,6 +175,7 @@ def _group(steps: list[str], paths: list[list[str]]) -> Group:
         tag=step.removesuffix("*"),
         attributes=tuple(name[1:] for name in ends if name.startswith("@")),
         leaves=frozenset(name for name in ends if not name.startswith("@")),
+        amounts=frozenset(column.elements[0] for column in COLUMNS if column.is_number and column.steps == steps),
         groups=tuple(_group([*steps, name], rest) for name, rest in onward.items()),
         by_prefix=step.endswith("*"),
         repeats=step in (layout.ITEMS, layout.REFERRED_DOCUMENTS),

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carimbo.documents import extracts, landing
 from carimbo.documents.error_log import ErrorLog
-from carimbo.documents.layout import TRANSPORT_MODELS
 from carimbo.documents.parsing import parse_documents, rejections
-from carimbo.functions.files import document_model
 from carimbo.sources.scratch import scratch_folder
 from carimbo.sources.snapshot import DEFAULT_RUN_TIME, read_table
 from carimbo.sources.xml_files import read_xml_table
@@ -16,7 +14,7 @@ from carimbo.sources.xml_files import read_xml_table
 
 def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each XML file can be flattened, and if not, why."""
-    return extracts.verdicts(_documents(spark, data_dir))
+    return extracts.verdicts(read_xml_table(spark, data_dir))
 
 
 def document_error_log(
@@ -35,43 +33,42 @@ def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, issue date, issuer and customer of each document."""
-    return extracts.headers(_documents(spark, data_dir))
+    return extracts.headers(read_xml_table(spark, data_dir))
 
 
 def document_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared totals, once per document."""
-    return extracts.totals(_documents(spark, data_dir))
+    return extracts.totals(read_xml_table(spark, data_dir))
 
 
 def transport_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carrier, sender and recipient of transport documents. Files of other models are not even parsed."""
-    files = read_xml_table(spark, data_dir).where(document_model("file_path").isin(*TRANSPORT_MODELS))
-    return extracts.transport_parties(parse_documents(files))
+    """Carrier, sender and recipient of transport documents."""
+    return extracts.transport_parties(read_xml_table(spark, data_dir))
 
 
 def document_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first earlier document that each return or complement refers to."""
-    return extracts.first_references(_documents(spark, data_dir))
+    return extracts.first_references(read_xml_table(spark, data_dir))
 
 
 def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes, quantity and prices of each item."""
-    return extracts.products(_documents(spark, data_dir))
+    return extracts.products(read_xml_table(spark, data_dir))
 
 
 def item_icms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state tax of each item, whichever tax group carries it."""
-    return extracts.icms(_documents(spark, data_dir))
+    return extracts.icms(read_xml_table(spark, data_dir))
 
 
 def item_pis_cofins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The federal contributions of each item."""
-    return extracts.pis_and_cofins(_documents(spark, data_dir))
+    return extracts.pis_and_cofins(read_xml_table(spark, data_dir))
 
 
 def item_ipi_difal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The excise tax and the interstate rate differential of each item."""
-    return extracts.ipi_and_difal(_documents(spark, data_dir))
+    return extracts.ipi_and_difal(read_xml_table(spark, data_dir))
 
 
 def xml_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +102,5 @@ def late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_documents(read_xml_table(spark, data_dir))
+    """The files with their verdicts and issue dates, but no other texts."""
+    return parse_documents(read_xml_table(spark, data_dir), texts=[])

@@ -17,6 +17,11 @@ import pyarrow as pa
 # Python objects take many times the room of the text, so a batch is converted in small pieces.
 _DOCUMENTS_PER_PIECE = 256
 
+EVENTS_TYPE = pa.list_(pa.struct({"event_type": pa.string(), "access_key": pa.string(), "reason": pa.string()}))
+
+# The elements in which an event names an invoice, a bill of lading or a manifest.
+_EVENT_KEYS = ("chNFe", "chCTe", "chMDFe")
+
 
 @dataclass(frozen=True, slots=True)
 class Group:
@@ -27,6 +32,7 @@ class Group:
     tag: str
     attributes: tuple[str, ...]
     leaves: frozenset[str]
+    amounts: frozenset[str]
     groups: tuple["Group", ...]
     by_prefix: bool
     repeats: bool
@@ -38,7 +44,8 @@ class Group:
         fields += [(f"_{name}", pa.string()) for name in self.attributes]
         fields += [(name, pa.string()) for name in sorted(self.leaves)]
         fields += [(group.field, group.arrow_type()) for group in self.groups]
-        return pa.list_(pa.struct(fields)) if self.repeats else pa.struct(fields)
+        # A group may be there only to be checked, but a struct needs a field.
+        return pa.list_(pa.struct(fields)) if self.repeats else pa.struct(fields or [("_children", pa.int32())])
 
 
 def parsed_type(node: Group) -> pa.StructType:
@@ -82,6 +89,33 @@ def count_element_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             yield pa.record_batch([list(elements), *counts], names=["path", "elements", "documents", "empty"])
 
 
+def read_events(texts: pa.Array) -> pa.Array:
+    """For each file's UTF-8 bytes, its ``evento/infEvento`` elements at any depth, in document order."""
+    names = {}
+    return pa.array([_read_events(xml.as_py(), names) for xml in texts], EVENTS_TYPE)
+
+
+def _read_events(xml: bytes | None, names: dict[str, str]) -> list[dict]:
+    try:
+        root = _parse(xml, names)
+    except expat.ExpatError:
+        return []
+    in_event = {child for parent in root.iter("evento") for child in parent}
+    return [
+        {
+            "event_type": _text(event.find("tpEvento")),
+            "access_key": _text(next((child for child in event if child.tag in _EVENT_KEYS), None)),
+            "reason": _text(next(event.iter("xJust"), None)),
+        }
+        for event in root.iter("infEvento")
+        if event in in_event
+    ]
+
+
+def _text(element: Element | None) -> str | None:
+    return None if element is None else "".join(element.itertext()).strip() or None
+
+
 def _parse(xml: bytes | None, names: dict[str, str]) -> Element:
     """Parse without namespace handling, so that names stay as written. External entities are never loaded."""
     builder = TreeBuilder()
@@ -132,6 +166,9 @@ def _read_group(element: Element, group: Group, bad_groups: list[str]) -> dict:
         for child in element[::-1]
         if child.tag in leaves
     }
+    if group.amounts and len(values) < len(element) > len({child.tag for child in element}):
+        # An amount that is given twice has no one value, just like an empty one.
+        values |= {name: "" for name in group.amounts if len(element.findall(name)) > 1}
     if group.by_prefix or group.repeats:
         values["_tag"], values["_children"] = element.tag, len(element)
     for name in group.attributes:

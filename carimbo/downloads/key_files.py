@@ -1,13 +1,21 @@
 """The two CSV files of access keys: the list of wanted keys and the state of processed ones."""
 
+import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carimbo.downloads.keys import state_keys
+from carimbo.functions.keys import state_key
 from carimbo.sources.csv_files import append_csv, read_csv, write_csv
+from carimbo.sources.parquet_table import no_rows
+from carimbo.sources.publishing import OutputFolder
+from carimbo.sources.scratch import materialize
 
 KEY_HEADER = "CHAVE ACESSO"
 
+# How the files that Spark writes are named.
+_OWN_FILES = "part-*-c[0-9]*.csv"
+
 
 def read_key_list(spark: SparkSession, path: str) -> DataFrame:
     """The wanted keys as ``row_no`` and ``raw_key``. They are read as text, so no digit is lost."""
@@ -24,6 +32,8 @@ class KeyState:
     """The keys marked done, in a folder of CSV files.
 
     New keys go into new files. So the cost of a run follows what it adds, and a stop cannot harm older keys.
+    These files are short and hold each key exactly. A file of another program that is put into the folder has one
+    key per line, which loses any quotes around it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -32,14 +42,29 @@ class KeyState:
 
     def read(self) -> DataFrame:
         """The rows as ``raw_key``, as they are now: keys added later do not show. No folder means no keys."""
-        return read_csv(self._spark, self.path, f"`{KEY_HEADER}` string", multi_line=False).toDF("raw_key")
+        schema, names = f"`{KEY_HEADER}` string", OutputFolder(self._spark, self.path).names()
+        own = fnmatch.filter(names, _OWN_FILES)
+        rows = read_csv(self._spark, self.path, schema, parts=own) if own else no_rows(self._spark, schema)
+        for name in sorted({*names} - {*own}):
+            lines = read_csv(self._spark, f"{self.path}/{name}", schema, multi_line=False)
+            rows = rows.union(lines.select(state_key(KEY_HEADER)))
+        return rows.toDF("raw_key")
+
+    def keys(self) -> DataFrame:
+        """Each key once, as ``chave_acesso``."""
+        return _distinct_keys(self.read())
 
     def add(self, keys: DataFrame, label: str | None = None) -> None:
-        """Mark a single column of keys as done. Keys that are marked already are not written again."""
-        given = keys.toDF("chave_acesso").where(F.col("chave_acesso") != "").distinct()
-        new = given.join(state_keys(self.read()), "chave_acesso", "left_anti")
+        """Mark a single column of keys as done, unchanged. Keys that are marked already are not written again."""
+        given = materialize(_distinct_keys(keys))
+        known = self.read().toDF("chave_acesso").join(given, "chave_acesso", "left_semi")
+        new = given.join(known.distinct(), "chave_acesso", "left_anti")
         append_csv(new.toDF(KEY_HEADER), self.path, quote_all=True, label=label)
 
     def replace(self, keys: DataFrame) -> None:
         """Make a single column of keys the whole state."""
         write_key_list(keys, self.path)
+
+
+def _distinct_keys(keys: DataFrame) -> DataFrame:
+    return keys.toDF("chave_acesso").where(F.col("chave_acesso") != "").distinct()

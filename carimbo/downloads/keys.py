@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carimbo.documents.parsing import OK
 from carimbo.functions.files import base_name, is_xml_name
 from carimbo.functions.keys import embedded_key, listed_key, state_key
-from carimbo.operators.joins import salted_join, union_by_name
+from carimbo.operators.joins import lookup_join, union_by_name
 from carimbo.operators.ordering import cut_into_batches
 from carimbo.sources.publishing import OutputFolder
 
@@ -25,7 +25,7 @@ def state_keys(state: DataFrame) -> DataFrame:
 
 def pending_batches(key_list: DataFrame, state: DataFrame, batch_size: int = KEYS_PER_REQUEST) -> DataFrame:
     """The listed keys that are not processed yet, given a ``batch_no`` and ``slot`` in list order."""
-    pending = salted_join(listed_keys(key_list), state_keys(state), ["chave_acesso"], "left_anti")
+    pending = lookup_join(listed_keys(key_list), state_keys(state), ["chave_acesso"], "left_anti")
     return cut_into_batches(pending, ["row_no"], batch_size, "batch_no", "slot")
 
 

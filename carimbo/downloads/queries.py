@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carimbo.documents.parsing import parse_documents
 from carimbo.downloads import deliveries, keys, reports
 from carimbo.downloads.key_files import KeyState
+from carimbo.downloads.landing import Landing
 from carimbo.downloads.refetch import release_unsatisfied_keys
 from carimbo.sources.scratch import materialize, scratch_folder
 from carimbo.sources.snapshot import read_table
@@ -22,8 +23,8 @@ def pending_key_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every downloaded archive: kept, skipped or damaged."""
-    members = deliveries.response_members(read_table(spark, data_dir, "download_batches"))
-    return members.withColumn("content_md5", F.md5("content")).drop("requested_at", "content")
+    members = deliveries.response_members(read_table(spark, data_dir, "download_batches"), with_bytes=False)
+    return members.drop("requested_at", "content")
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,22 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.listing().join(counts, "file_name")
 
 
+def timed_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch log after all responses are landed anew, with the time that storing their files took in this run."""
+    landing = Landing(spark, scratch_folder(spark))
+    landing.land(read_table(spark, data_dir, "download_batches"))
+    landing.report_rates()
+    figures = landing.log.read().select("batch_id", "entry_count", "stored_files", "stored_bytes", "upload_seconds")
+    return figures.withColumn("upload_rate", F.col("stored_files") / F.col("upload_seconds"))
+
+
 def processed_keys_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed-key state after the keys of all successful downloads are added to it."""
     responses = read_table(spark, data_dir, "download_batches")
     state = _copy_of_state(spark, data_dir)
-    old = keys.state_keys(state.read()).withColumn("was_there", F.lit(True))
+    old = state.keys().withColumn("was_there", F.lit(True))
     state.add(deliveries.completed_keys(deliveries.with_xml_count(responses)))
-    merged = keys.state_keys(state.read()).join(old, "chave_acesso", "left")
+    merged = state.keys().join(old, "chave_acesso", "left")
     return merged.select("chave_acesso", F.col("was_there").isNull().alias("is_new"))
 
 
@@ -65,7 +75,7 @@ def refetch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a repair of the state releases for another download."""
     return release_unsatisfied_keys(
         _copy_of_state(spark, data_dir),
-        parse_documents(read_xml_table(spark, data_dir)),
+        parse_documents(read_xml_table(spark, data_dir), texts=[]),
         read_table(spark, data_dir, "fiscal_lines"),
         released_list=scratch_folder(spark),
     )
@@ -73,5 +83,5 @@ def refetch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy_of_state(spark: SparkSession, data_dir: str) -> KeyState:
     state = KeyState(spark, scratch_folder(spark))
-    state.replace(read_table(spark, data_dir, "processed_keys"))
+    state.replace(keys.state_keys(read_table(spark, data_dir, "processed_keys")))
     return state

@@ -4,26 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.downloads.deliveries import HTTP_OK, with_xml_count
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join
 from carimbo.operators.ordering import running_totals
 from carimbo.sources.scratch import materialize
 
 PROJECTED_DOCUMENTS = 2_000_000
 
 
+def batch_figures(batches: DataFrame) -> DataFrame:
+    """Responses with their ``run_date``, ``key_count`` and ``zip_mb`` in place of their keys and archive."""
+    figures = {
+        "run_date": F.to_date("requested_at"),
+        "key_count": F.size("requested_keys"),
+        "zip_mb": F.coalesce(F.octet_length("zip_bytes") / 2**20, F.lit(0.0)),
+    }
+    return batches.withColumns(figures).drop("requested_at", "requested_keys", "zip_bytes", "error_text")
+
+
 def batch_yields(responses: DataFrame) -> DataFrame:
     """One narrow row per batch with its sizes, times and number of usable XML files."""
-    figures = with_xml_count(responses).select(
-        "batch_id",
-        F.to_date("requested_at").alias("run_date"),
-        F.size("requested_keys").alias("key_count"),
-        (F.octet_length("zip_bytes") / 2**20).alias("zip_mb"),
-        "xml_count",
-        "http_status",
-        "download_seconds",
-        "upload_seconds",
-    )
-    return figures.fillna(0, ["zip_mb", "download_seconds", "upload_seconds"])
+    return batch_figures(with_xml_count(responses)).fillna(0, ["download_seconds", "upload_seconds"])
 
 
 def progress(responses: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def progress(responses: DataFrame) -> DataFrame:
     batches = materialize(batch_yields(responses))
     runs = batches.groupBy("run_date").agg(F.count("*").alias("planned"))
     so_far = running_totals(
-        salted_join(batches, runs, ["run_date"]),
+        lookup_join(batches, runs, ["run_date"]),
         order=["batch_id"],
         totals={
             "done": F.lit(1),
@@ -55,8 +55,12 @@ def progress(responses: DataFrame) -> DataFrame:
 
 def throughput(responses: DataFrame) -> DataFrame:
     """Per run: failures, documents per second, and the hours that two million documents would take."""
-    runs = batch_yields(responses).groupBy("run_date")
-    sums = runs.agg(
+    return run_rates(batch_yields(responses))
+
+
+def run_rates(batches: DataFrame) -> DataFrame:
+    """``throughput`` from batches that are counted already, such as a landing's log."""
+    sums = batches.groupBy("run_date").agg(
         F.count("*").alias("batches"),
         F.count_if(F.col("xml_count") == 0).alias("failed_batches"),
         F.sum("xml_count").alias("xml_count"),
@@ -76,4 +80,4 @@ def throughput(responses: DataFrame) -> DataFrame:
 
 
 def _sum_where(name: str, condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col(name)).otherwise(0.0)).alias(name)
+    return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0.0)).alias(name)

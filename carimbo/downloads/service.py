@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.downloads.deliveries import HTTP_OK
-from carimbo.operators.calls import call_for_each, describe_failure
+from carimbo.operators.calls import DEFAULT_WORKERS, call_for_each, describe_failure
 from carimbo.sources.snapshot import SCHEMAS
 
 # Takes the keys of one request and returns the HTTP status and the body.
@@ -43,7 +43,7 @@ class HttpDocumentService:
 
 
 def download(
-    requests: DataFrame, service: DocumentService, run_time: datetime, workers: int | None = None
+    requests: DataFrame, service: DocumentService, run_time: datetime, workers: int = DEFAULT_WORKERS
 ) -> DataFrame:
     """Send every request and record its archive or its failure, in the shape of ``download_batches``.
 

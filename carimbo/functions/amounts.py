@@ -1,17 +1,38 @@
-"""Exact arithmetic on amounts that are stored as doubles."""
+"""Exact arithmetic on amounts that are stored as doubles.
+
+A figure that cannot be represented is null, and makes every figure null that it is part of. Audits report such
+rows, and never pass over them.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def cents(name: str) -> Column:
-    """An amount in whole cents, halves rounded away from zero; null if it is not finite or does not fit."""
-    return F.expr(f"CAST(try_cast(`{name}` AS DECIMAL(18, 2)) * 100 AS BIGINT)")
+    """An amount in whole cents, halves rounded away from zero; null if it is not finite or exceeds a bigint."""
+    return F.expr(f"try_cast(try_cast(`{name}` AS DECIMAL(20, 2)) * 100 AS BIGINT)")
 
 
 def four_decimals(name: str) -> Column:
-    """A rate or quantity as a decimal with four places, halves rounded away from zero."""
-    return F.col(name).try_cast("decimal(18, 4)")
+    """A rate or quantity with four decimals, halves rounded away from zero; null if it is not below 1e24."""
+    return F.col(name).try_cast("decimal(28, 4)")
+
+
+def cents_sum(name: str) -> Column:
+    """The exact sum of whole cents; null if any of them is null, or if the sum exceeds a bigint.
+
+    The high bits are added as doubles, which hold them exactly, cannot overflow and carry a null along as NaN.
+    """
+    high = f"try_cast(sum(coalesce(double(shiftright(`{name}`, 16)), double('NaN'))) AS BIGINT)"
+    return F.expr(f"try_add(try_multiply({high}, 65536), sum(`{name}` & 65535))")
+
+
+def cents_max(name: str) -> Column:
+    """The greatest of whole cents; null if any of them is null."""
+    # No double has exactly this many cents.
+    beyond = F.lit(2**63 - 1)
+    greatest = F.max(F.coalesce(name, beyond))
+    return F.when(greatest < beyond, greatest)
 
 
 def is_price(name: str) -> Column:

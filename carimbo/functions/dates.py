@@ -29,11 +29,6 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def utc_time(name: str) -> Column:
-    """An instant, such as a file's time stamp, as the wall-clock time in UTC."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros(`{name}`), TIMESTAMP_NTZ '1970-01-01')")
-
-
 def issue_date(issued_at: Column) -> Column:
     """The partition value of a document: the local date as its issuer wrote it."""
     day = F.substring_index(issued_at, "T", 1)

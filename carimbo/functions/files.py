@@ -9,6 +9,11 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def without_extension(name: Column | str) -> Column:
+    """A file name up to its last dot."""
+    return F.regexp_replace(name, r"\.[^.]*\z", "")
+
+
 def is_xml_name(path: Column | str) -> Column:
     """Whether a path ends in ``.xml``, in any case."""
     return F.regexp_like(path, F.lit(r"(?i)\.xml\z"))

@@ -28,6 +28,11 @@ def embedded_key(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(KEY_PATTERN))
 
 
+def document_key(document_id: Column | str = "chave_acesso") -> Column:
+    """The key in any document's id, which is letters and the key; null for any other id."""
+    return F.when(matches(document_id, f"[A-Za-z]*{KEY_PATTERN}"), F.right(document_id, F.lit(44)))
+
+
 def invoice_key(document_id: Column | str) -> Column:
     """The key in an invoice's id, which is ``NFe`` and the key; null for any other id."""
     return F.when(matches(document_id, f"NFe{KEY_PATTERN}"), F.substring(document_id, 4, 44))

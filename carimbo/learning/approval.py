@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carimbo.answers.feedback import is_approval
 from carimbo.functions.dates import timestamp_literal
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join
 from carimbo.sources.scratch import materialize
 
 # For each trait, the number of ratings at which its own rate weighs as much as the rate above it.
@@ -30,7 +30,7 @@ def predict_approval(feedback: DataFrame, cutoff: datetime) -> DataFrame:
     traits = ratings.unpivot(["id_feedback", "approved", "data_feedback"], list(_PRIOR_RATINGS), "trait", "value")
     records = traits.where(is_training).groupBy("trait", "value").agg(*counts)
     evidence = (
-        salted_join(traits.where(~is_training), records, ["trait", "value"], "left")
+        lookup_join(traits.where(~is_training), records, ["trait", "value"], "left")
         .groupBy("id_feedback", "approved")
         .pivot("trait", list(_PRIOR_RATINGS))
         .agg(F.sum("ratings").alias("ratings"), F.sum("approvals").alias("approvals"))

@@ -20,16 +20,15 @@ def daily_volumes(lines: DataFrame) -> DataFrame:
     )
 
 
-def forecast_volumes(lines: DataFrame, last_known: date, days: int = 14, memory_weeks: int = 26) -> DataFrame:
-    """``actual`` and ``forecast`` for the ``days`` after ``last_known``, learned from the weeks up to it.
+def forecast_volumes(lines: DataFrame, last_known: date, days: int = 14) -> DataFrame:
+    """``actual`` and ``forecast`` for the ``days`` after ``last_known``, learned from all days up to it.
 
     A forecast is the country's median volume on that weekday times the state's share of the country. Pooling
     gives small states a weekly rhythm that their own counts could not show, and the median ignores sale days.
     """
     volumes = materialize(daily_volumes(lines))
     is_past = F.col("issue_date") <= last_known
-    first_day = F.greatest(F.min("issue_date"), F.lit(last_known - timedelta(weeks=memory_weeks)))
-    calendar = F.explode(F.sequence(first_day, F.lit(last_known + timedelta(days))))
+    calendar = F.explode(F.sequence(F.min("issue_date"), F.lit(last_known + timedelta(days))))
     series = materialize(
         volumes.where(is_past)
         .groupBy("emisor_uf")

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.documents.layout import COLUMNS, PARTITION_COLUMN, Kind
-from carimbo.functions.amounts import cents, four_decimals, is_price
+from carimbo.functions.amounts import cents, cents_max, cents_sum, four_decimals, is_price
 from carimbo.functions.dates import INVALID_DATE, issue_month
-from carimbo.functions.keys import KEY_PATTERN, check_digit
+from carimbo.functions.keys import check_digit, document_key
 from carimbo.functions.text import MISSING, is_known, matches, or_missing
 from carimbo.lines.conditions import is_classed_good, is_inbound, is_invoice, is_outbound, names_both_states
 from carimbo.operators.dedupe import distinct_rows, top_per_group
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join
 from carimbo.operators.ordering import exact_median, with_previous
 from carimbo.sources.scratch import materialize
 
@@ -35,6 +35,7 @@ TOTALS = {
 
 TAXES = ("icms", "pis", "cofins", "ipi")
 TOLERANCE_CENTS = 1
+_HALF_A_CENT = 0.005
 
 # The state code of a customer in another country.
 ABROAD = "EX"
@@ -45,14 +46,13 @@ _SERIES = ("emisor_cnpj", "ide_mod", "ide_serie")
 
 def access_key_failures(lines: DataFrame) -> DataFrame:
     """Per document id and failed check, the rows that fail it, repeats included."""
-    key = F.regexp_extract("chave_acesso", rf"\A[A-Za-z]*({KEY_PATTERN})\z", 1)
-    ill_formed = F.col("key") == ""
+    ill_formed = F.col("key").isNull()
     fails = {"check_digit": ~F.col("key").endswith(check_digit("key").cast("string"))}
     for check, column, start, length in KEY_FIELDS:
         fails[check] = ~_unpadded(F.substring("key", start, length)).eqNullSafe(_unpadded(F.col(column)))
     failures = F.array(*(F.when(failed, check) for check, failed in fails.items()))
     return (
-        lines.withColumn("key", key)
+        lines.withColumn("key", document_key())
         .withColumn("failed_check", F.explode(F.when(ill_formed, F.lit(["format"])).otherwise(failures)))
         .where(F.col("failed_check").isNotNull())
         .groupBy("chave_acesso", "failed_check")
@@ -61,13 +61,16 @@ def access_key_failures(lines: DataFrame) -> DataFrame:
 
 
 def total_gaps(lines: DataFrame) -> DataFrame:
-    """Per invoice and measure, the declared total and the sum of its items, where they differ."""
+    """Per invoice and measure, the declared total and the sum of its items, where they differ.
+
+    Figures too large for whole cents cannot be shown to agree, so their invoice is reported, with those figures null.
+    """
     amounts = (cents(name).alias(name) for pair in TOTALS.values() for name in pair)
     measures = (
         F.struct(
             F.lit(measure).alias("measure"),
-            F.max(total).alias("declared_cents"),
-            F.sum(item).alias("items_cents"),
+            cents_max(total).alias("declared_cents"),
+            cents_sum(item).alias("items_cents"),
         )
         for measure, (total, item) in TOTALS.items()
     )
@@ -75,24 +78,23 @@ def total_gaps(lines: DataFrame) -> DataFrame:
         distinct_rows(lines.where(is_invoice() & is_known("chave_acesso")), "chave_acesso", *amounts)
         .groupBy("chave_acesso")
         .agg(F.inline(F.array(*measures)))
-        .withColumn("gap_cents", F.col("declared_cents") - F.col("items_cents"))
-        .where(F.abs("gap_cents") > TOLERANCE_CENTS)
+        .withColumn("gap_cents", F.try_subtract("declared_cents", "items_cents"))
+        .where(_is_off(F.col("gap_cents")))
     )
 
 
 def wrong_tax_amounts(lines: DataFrame) -> DataFrame:
-    """One row per item and tax whose value is not its base times its rate."""
+    """One row per item and tax whose value is not its base times its rate, or whose figures are too large to tell."""
     figures = F.array(*(_tax_figures(tax) for tax in TAXES))
 
     def is_wrong(tax: Column) -> Column:
-        off_by = F.abs(tax["declared_cents"] - tax["expected_cents"])
-        return (tax["base_cents"] > 0) & (off_by > TOLERANCE_CENTS)
+        return tax["levied"] & _is_off(F.try_subtract(tax["declared_cents"], tax["expected_cents"]))
 
     item = ["chave_acesso", "produto_nro_item", "emisor_cnpj"]
     # Repeats are dropped after the check, so that only the few offending rows are shuffled.
     offending = lines.where(F.exists(figures, is_wrong))
     findings = distinct_rows(offending, *item, F.filter(figures, is_wrong).alias("wrong"))
-    return findings.select(*item, F.inline("wrong"))
+    return findings.select(*item, F.inline("wrong")).drop("levied")
 
 
 def wrong_operation_codes(lines: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def price_outliers(lines: DataFrame, factor: float = 8, min_lines: int = 10) ->
     medians = exact_median(items, group, price, "median_price", "group_lines")
     median = F.col("median_price")
     side = F.when(F.col(price) > median * factor, "high").when(F.col(price) < median / factor, "low")
-    judged = salted_join(items, medians.where(F.col("group_lines") >= min_lines), group)
+    judged = lookup_join(items, medians.where(F.col("group_lines") >= min_lines), group)
     return judged.withColumn("side", side).where(F.col("side").isNotNull())
 
 
@@ -209,11 +211,16 @@ def _unpadded(digits: Column) -> Column:
     return F.regexp_replace(digits, r"\A0+", "")
 
 
+def _is_off(gap: Column) -> Column:
+    return ~gap.between(-TOLERANCE_CENTS, TOLERANCE_CENTS).eqNullSafe(True)
+
+
 def _tax_figures(tax: str) -> Column:
     base, rate = cents(f"produto_{tax}_vbc"), four_decimals(f"produto_{tax}_p{tax}")
     return F.struct(
         F.lit(tax).alias("tax"),
         base.alias("base_cents"),
         cents(f"produto_{tax}_v{tax}").alias("declared_cents"),
-        F.round(base.cast("decimal(18, 0)") * rate / 100).try_cast("bigint").alias("expected_cents"),
+        F.round(F.try_divide(F.try_multiply(base, rate), F.lit(100))).try_cast("bigint").alias("expected_cents"),
+        (F.col(f"produto_{tax}_vbc") >= _HALF_A_CENT).alias("levied"),
     )

@@ -1,6 +1,5 @@
 """Keeping a stored item table current. Each operation is one all-or-nothing change and returns an account."""
 
-from collections import Counter
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -8,14 +7,16 @@ from pyspark.sql import functions as F
 
 from carimbo.documents.error_log import ErrorLog
 from carimbo.documents.flatten import header_rows, line_rows
+from carimbo.documents.layout import LINE_SCHEMA
 from carimbo.documents.parsing import latest_versions, parse_documents, rejections, require_key
 from carimbo.operators.dedupe import fingerprinted
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join
 from carimbo.sources.parquet_table import ROWS_PER_FILE, ParquetTable
 from carimbo.sources.scratch import materialize
 
-# A partition is worth compacting when its files hold fewer rows than this on average.
-_SMALL_FILE_ROWS = ROWS_PER_FILE // 100
+# Rows are dealt to files by hash, so the aim lies well below the size at which a writer starts another file.
+_COMPACTED_FILE_ROWS = ROWS_PER_FILE // 2
+_SPARE_FILES = 1.5
 
 
 def append_documents(table: ParquetTable, files: DataFrame, error_log: ErrorLog) -> DataFrame:
@@ -49,7 +50,7 @@ def upsert_documents(table: ParquetTable, files: DataFrame, error_log: ErrorLog)
     resent = incoming.where("was_stored").select("chave_acesso")
 
     def replace_resent(stored: DataFrame) -> DataFrame:
-        others = salted_join(stored, resent, ["chave_acesso"], "left_anti")
+        others = lookup_join(stored, resent, ["chave_acesso"], "left_anti")
         return others.union(line_rows(incoming).selectExpr(*stored.columns))
 
     table.merge(resent, replace_resent)
@@ -63,34 +64,40 @@ def upsert_documents(table: ParquetTable, files: DataFrame, error_log: ErrorLog)
 
 
 def compact(table: ParquetTable) -> DataFrame:
-    """Rewrite the partitions that hold repeated rows or many small files, and leave the others alone.
+    """Rewrite the partitions that hold repeated rows, or half as many files again as their rows need.
 
-    Returns per issue date the ``lines_before``, ``lines_after`` and the ``product_value``.
+    Rows are repeats if their flat columns are equal, whichever files they came from. Returns per issue date the
+    ``lines_before``, ``lines_after`` and the ``product_value``.
     """
-    lines = table.read()
-    rows = fingerprinted(lines, "data_emissao")
-    before = materialize(
+    before = materialize(_survey(table.read()))
+    untidy = before.where(F.col("has_repeats") | (F.col("files") > _SPARE_FILES * F.col("files_needed")))
+    # There is one row per issue date, so these are few enough to collect and to broadcast.
+    if folders := [unquote(row.folder) for row in untidy.collect()]:
+        rows = table.read_parts(folders).dropDuplicates(LINE_SCHEMA.names)
+        sized = rows.join(F.broadcast(untidy.select("data_emissao", "files_needed")), "data_emissao")
+        file_no = F.expr(f"pmod(xxhash64({', '.join(LINE_SCHEMA.names)}), files_needed)")
+        by_file = sized.repartition("data_emissao", file_no)
+        table.folder.publish(lambda staged: table.write_files(by_file, staged, rebalance=False), folders)
+    after = _counts(table.read(), "data_emissao").withColumnRenamed("line_count", "lines_after")
+    return before.select("data_emissao", "lines_before").join(after, "data_emissao")
+
+
+def _survey(lines: DataFrame) -> DataFrame:
+    """Per issue date: its rows, whether some repeat, its ``folder``, its ``files`` and the ``files_needed``."""
+    rows = fingerprinted(lines.selectExpr(*LINE_SCHEMA.names), "data_emissao")
+    sizes = (
         rows.groupBy(*rows.columns)
         .count()
         .groupBy("data_emissao")
-        .agg(F.sum("count").alias("lines_before"), (F.max("count") > 1).alias("has_repeats"))
+        .agg(
+            F.sum("count").alias("lines_before"),
+            (F.max("count") > 1).alias("has_repeats"),
+            F.ceil(F.count("*") / _COMPACTED_FILE_ROWS).alias("files_needed"),
+        )
     )
-    if folders := _untidy_folders(lines, before):
-        table.replace_parts(folders, table.read_parts(folders).distinct())
-    after = _counts(table.read(), "data_emissao").withColumnRenamed("line_count", "lines_after")
-    return before.drop("has_repeats").join(after, "data_emissao")
-
-
-def _untidy_folders(lines: DataFrame, partitions: DataFrame) -> list[str]:
-    """``partitions`` has one row per issue date, so it is small enough to collect."""
-    by_date = {row.data_emissao: row for row in partitions.collect()}
-    file_counts = Counter(unquote(uri.split("/")[-2]) for uri in lines.inputFiles())
-    untidy = []
-    for folder, files in file_counts.items():
-        partition = by_date.get(unquote(folder.partition("=")[2]))
-        if partition and (partition.has_repeats or (files - 1) * _SMALL_FILE_ROWS > partition.lines_before):
-            untidy.append(folder)
-    return untidy
+    files = lines.select("data_emissao", F.input_file_name().alias("file")).distinct()
+    folder = F.max(F.split_part("file", F.lit("/"), F.lit(-2))).alias("folder")
+    return sizes.join(files.groupBy("data_emissao").agg(F.count("*").alias("files"), folder), "data_emissao")
 
 
 def _incoming(table: ParquetTable, files: DataFrame, error_log: ErrorLog) -> DataFrame:

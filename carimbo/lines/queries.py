@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carimbo.documents.error_log import ErrorLog
+from carimbo.documents.events import cancellations
 from carimbo.documents.parsing import parse_documents
-from carimbo.lines import audits, links, maintenance, summaries
+from carimbo.lines import audits, links, maintenance, summaries, voiding
 from carimbo.lines.table import lines_table
 from carimbo.sources.parquet_table import ParquetTable
 from carimbo.sources.scratch import scratch_folder
@@ -101,12 +102,14 @@ def reference_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and landed documents grouped by any chain of references."""
-    return links.families(_lines(spark, data_dir), parse_documents(read_xml_table(spark, data_dir)))
+    documents = parse_documents(read_xml_table(spark, data_dir), texts=["chave_acesso", "ide_nfref"])
+    return links.families(_lines(spark, data_dir), documents)
 
 
 def xml_versus_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items in which a landed document differs from its stored version."""
-    return links.version_differences(_lines(spark, data_dir), parse_documents(read_xml_table(spark, data_dir)))
+    documents = parse_documents(read_xml_table(spark, data_dir), texts=["chave_acesso", "produto_nro_item"])
+    return links.version_differences(_lines(spark, data_dir), documents)
 
 
 def append_new_documents(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -126,6 +129,22 @@ def compact_fiscal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact(_copy_of_table(spark, data_dir))
 
 
+def cancelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled access key with its first cancellation and the stored document that this voids."""
+    return voiding.match_cancellations(_cancellations(spark, data_dir), _lines(spark, data_dir))
+
+
+def remove_cancelled_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's kept and voided rows after cancelled documents are moved to a table of their own."""
+    voided = lines_table(spark, scratch_folder(spark))
+    return voiding.remove_cancelled(_copy_of_table(spark, data_dir), voided, _cancellations(spark, data_dir))
+
+
+def _cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_table(spark, data_dir, "event_files").drop("row_no")
+    return cancellations(read_table(spark, data_dir, "xml_files").unionByName(events))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fiscal_lines")
 

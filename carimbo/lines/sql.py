@@ -6,7 +6,7 @@ _MONTH = "CASE WHEN data_emissao = 'data_invalida' THEN data_emissao ELSE left(d
 
 def _decimal(column: str, places: int) -> str:
     """Going through text rounds the decimal number that was written, not its binary neighbour."""
-    return f"{column}::VARCHAR::DECIMAL(18, {places})"
+    return f"{column}::VARCHAR::DECIMAL(24, {places})"
 
 
 def _cents(column: str) -> str:

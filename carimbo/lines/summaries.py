@@ -1,9 +1,11 @@
 """Sales and tax figures by month, state, issuer and product."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carimbo.functions.amounts import cents, is_price
+from carimbo.functions.amounts import cents, cents_sum, is_price
 from carimbo.functions.dates import issue_month
 from carimbo.functions.text import is_known, or_missing
 from carimbo.lines.conditions import has_ncm, is_invoice, is_outbound, names_both_states
@@ -100,18 +102,19 @@ def state_flows(lines: DataFrame) -> DataFrame:
 
 
 def most_taxed_products(lines: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` products of each issuer whose sales bear the most tax."""
+    """The ``count`` products of each issuer whose sales bear the most tax. A tax too large for cents ranks first."""
     sales = distinct_rows(
         lines.where(is_outbound() & is_known("emisor_cnpj") & is_known("produto_sku")),
         "emisor_cnpj",
         "produto_sku",
-        sum(cents(name) for name in _TAX_VALUES.values()).alias("tax"),
+        reduce(F.try_add, map(cents, _TAX_VALUES.values())).alias("tax"),
         cents("produto_valor_total").alias("value"),
     )
     products = sales.groupBy("emisor_cnpj", "produto_sku").agg(
-        *_sums({"tax_cents": "tax", "value_cents": "value"}), F.count("*").alias("line_count")
+        *(cents_sum(name).alias(f"{name}_cents") for name in ("tax", "value")), F.count("*").alias("line_count")
     )
-    ranked = top_per_group(products, ["emisor_cnpj"], [F.desc("tax_cents"), "produto_sku"], count, "rank_no")
+    order = [F.desc_nulls_first("tax_cents"), "produto_sku"]
+    ranked = top_per_group(products, ["emisor_cnpj"], order, count, "rank_no")
     return ranked.select("emisor_cnpj", "rank_no", "produto_sku", "tax_cents", "value_cents", "line_count")
 
 

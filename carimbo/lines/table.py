@@ -9,6 +9,8 @@ from carimbo.sources.parquet_table import ParquetTable
 
 _ORIGIN = [StructField("file_path", StringType()), StructField("line_no", IntegerType())]
 
+_REFERENCE_DESCRIPTION = "For a return or complement, the access key of the original document that it refers to"
+
 
 def lines_table(spark: SparkSession, path: str, with_origin: bool = False) -> ParquetTable:
     """A folder of item rows, partitioned by issue date.
@@ -33,4 +35,7 @@ def register_external_table(spark: SparkSession, name: str, path: str) -> None:
         f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION :path",
         args={"name": name, "path": folder.path},
     )
+    spark.sql(
+        f"ALTER TABLE IDENTIFIER(:name) ALTER COLUMN ide_nfref COMMENT '{_REFERENCE_DESCRIPTION}'", args={"name": name}
+    )
     spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})

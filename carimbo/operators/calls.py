@@ -10,17 +10,20 @@ from pyspark.sql.types import StructType
 
 from carimbo.sources.scratch import materialize
 
+# Services limit their callers, so the number of calls at a time must not grow with the cluster.
+DEFAULT_WORKERS = 4
+
 
 def call_for_each(
-    requests: DataFrame, call: Callable[[dict], dict], schema: str, workers: int | None = None
+    requests: DataFrame, call: Callable[[dict], dict], schema: str, workers: int = DEFAULT_WORKERS
 ) -> DataFrame:
-    """Make one call per row, at most ``workers`` at a time, or one per core by default.
+    """Make one call per row, at most ``workers`` at a time.
 
     The results are stored before they are returned, so using them twice or losing an executor later does not
     repeat a call. A task that dies is run again, so the service must tolerate repeated requests.
     """
     fields = StructType.fromDDL(schema)
-    tasks = requests.repartition(workers or requests.sparkSession.sparkContext.defaultParallelism)
+    tasks = requests.repartition(workers)
     return materialize(tasks.mapInArrow(partial(_call_rows, call, to_arrow_schema(fields)), fields))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join
 from carimbo.sources.scratch import materialize
 
 
@@ -89,7 +89,7 @@ def _smallest(smaller: dict, key: object) -> object:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each key to its smallest neighbour. Edges point to the smaller key."""
     lowest = edges.groupBy(F.col("node").alias("centre")).agg(F.min("other").alias("lowest"))
-    joined = salted_join(edges.withColumnRenamed("other", "centre"), lowest, ["centre"], "left")
+    joined = lookup_join(edges.withColumnRenamed("other", "centre"), lowest, ["centre"], "left")
     return joined.select("node", F.coalesce("lowest", "centre").alias("other")).distinct()
 
 
@@ -97,7 +97,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each key and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return salted_join(edges, lowest, ["node"]).select(moved, "lowest").toDF("node", "other").distinct()
+    return lookup_join(edges, lowest, ["node"]).select(moved, "lowest").toDF("node", "other").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -8,10 +8,23 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
 
-# Bounds the broadcast list of hot keys. Any key that misses the list holds under 0.01% of the rows.
+# Bounds the broadcast list of hot keys. Any key that misses the list makes under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
 
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of skewed facts with a lookup that has few rows per key.
+
+    Adaptive execution finds hot keys from the shuffle's own statistics, but splits them only if both sides come
+    straight from a shuffle. A lookup that was just aggregated by its key does not. Joining on the keys' hash as well
+    changes no result and gives both sides that shuffle, so nothing has to be counted or read twice.
+    """
+    spread = F.xxhash64(*keys)
+    return _join(facts.withColumn("_salt", spread), lookup.withColumn("_salt", spread), keys, how, condition)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -20,34 +33,33 @@ def salted_join(
     condition: Column | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """``facts.join(lookup, keys, how)`` for an inner, left, semi or anti join whose left side is skewed.
+    """The same joins where a key may have many rows on both sides, so that small inputs make much work.
 
-    Adaptive execution cannot split a hot key when the other side has just been aggregated by that key, as
-    lookups usually are. So a key with more than ``rows_per_task`` facts gets as many salts as it needs, and
-    only its lookup rows are repeated. ``facts`` is read twice, once for its keys alone.
+    Spark sizes tasks by their input and would leave such a key to one. Here it gets a salt for every
+    ``rows_per_task`` pairs, and only its lookup rows are repeated. Both sides are read twice, once for their keys.
     """
-    key = F.struct(*keys)
+    key, spark = F.xxhash64(*keys), facts.sparkSession
+    sides = facts.select(key, F.lit(1)).union(lookup.select(key, F.lit(0))).toDF("_hot_key", "is_fact")
+    pairs = F.sum("is_fact").cast("double") * F.greatest(F.sum(1 - F.col("is_fact")), F.lit(1))
     hot_keys = F.broadcast(
-        facts.groupBy(F.xxhash64(key).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
+        sides.groupBy("_hot_key")
+        .agg(F.least(F.ceil(pairs / rows_per_task), F.sum("is_fact")).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_hot_key")
         .limit(MAX_HOT_KEYS)
     )
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        flagged = rows.join(hot_keys, F.xxhash64(key) == F.col("_hot_key"), "left")
-        return flagged.withColumn("_salt", salt).drop("_hot_key", "_salts")
+        flagged = rows.join(hot_keys, key == F.col("_hot_key"), "left").withColumn("_salt", salt)
+        return flagged.drop("_hot_key", "_salts", "_turn").repartition(tasks, *keys, "_salt")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    # The input partition is a salt that a retried task repeats and that parts identical rows too.
-    left = salted(facts, F.spark_partition_id() % salts)
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    renamed = {name: f"_lookup_{name}" for name in (*keys, "_salt")}
-    tests = [F.col(name) == F.col(other) for name, other in renamed.items()]
-    if condition is not None:
-        tests.append(condition)
-    return left.join(right.withColumnsRenamed(renamed), tests, how).drop("_salt", *renamed.values())
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * tasks))
+    # Facts take the salts in turn, which parts identical rows too. Sorting first lets a retried task deal alike.
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    in_order = facts.sortWithinPartitions(F.xxhash64(*facts.columns))
+    left = salted(in_order.withColumn("_turn", turn), F.col("_turn") % salts)
+    return _join(left, salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))), keys, how, condition)
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
@@ -68,8 +80,8 @@ def as_of_join(
     changes = versions.select(key, F.col(version_time).alias("_from"), F.struct(*carried).alias("_version"))
     midnights = (
         dated_events.select(key, F.col("_day").cast(versions.schema[version_time].dataType).alias("_from"))
-        .dropna()
         .distinct()
+        .dropna()
     )
     timeline = Window.partitionBy(key).orderBy("_from")
     periods = changes.unionByName(midnights, allowMissingColumns=True).select(
@@ -81,6 +93,16 @@ def as_of_join(
     )
     moment = F.col(event_time)
     in_period = (F.col("_from") <= moment) & (F.col("_until").isNull() | (moment < F.col("_until")))
-    return salted_join(dated_events, periods, [key, "_day"], "left", in_period).select(
+    return lookup_join(dated_events, periods, [key, "_day"], "left", in_period).select(
         *events.columns, "_version.*"
     )
+
+
+def _join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    renamed = {name: f"_lookup_{name}" for name in (*keys, "_salt")}
+    if unlike := [name for name in keys if dict(facts.dtypes)[name] != dict(lookup.dtypes)[name]]:
+        raise TypeError(f"equal keys hash alike only if their types are equal, and those of {unlike} are not")
+    tests = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    if condition is not None:
+        tests.append(condition)
+    return facts.join(lookup.withColumnsRenamed(renamed), tests, how).drop("_salt", *renamed.values())

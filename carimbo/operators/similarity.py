@@ -6,21 +6,22 @@ counted from the rarest word they have in common. That allows two savings which
 * Sets with the same tail are compared once. Of the candidates with one tail only the ``count`` smallest can
   win, so words that nearly every text has, and texts filled into a template, cost next to nothing.
 * Rare words are tried first. A common word is then tried only where its tail is long enough to reach the
-  similarity already found (the prefix filter of Xiao et al., "Top-k Set Similarity Joins", 2009).
+  similarity already found, and so is each pair (the prefix and position filters of Xiao et al., "Top-k Set
+  Similarity Joins", 2009).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.operators.dedupe import top_per_group
-from carimbo.operators.joins import salted_join
+from carimbo.operators.joins import lookup_join, salted_join
 from carimbo.sources.scratch import materialize
 
 # A word of at most this many candidates is tried in the first pass. It affects speed, never the result.
 RARE_WORD_CANDIDATES = 200
 
-# Every probe meets a whole list of candidates, so a word counts as hot long before its rows fill a task.
-_PROBES_PER_TASK = 2_000
+# Scoring a pair costs far more than passing a row on, so a word is split long before its pairs fill a task.
+_PAIRS_PER_SALT = 100_000
 
 
 def nearest_sets(
@@ -36,12 +37,14 @@ def nearest_sets(
     postings = top_per_group(tails.where("NOT is_target"), ["block", "tail"], ["size", "id"], count, "_rank")
     is_rare = F.col("holders") <= rare_limit
 
-    found = materialize(_best(_matches(probes.where(is_rare), postings.where(is_rare), count), count))
+    rare_probes = probes.where(is_rare).withColumn("floor", F.lit(0.0))
+    found = materialize(_best(_matches(rare_probes, postings.where(is_rare), count), count))
     floors = found.where(F.col("rank_no") == count).select("id", F.col("similarity").alias("floor"))
     promising = (
         probes.where(~is_rare)
         .join(floors, "id", "left")
-        .where(F.size("tail") / F.col("size") >= F.coalesce("floor", F.lit(0.0)))
+        .fillna(0.0, ["floor"])
+        .where(F.size("tail") / F.col("size") >= F.col("floor"))
     )
     return _best(found.drop("rank_no").union(_matches(promising, postings.where(~is_rare), count)), count)
 
@@ -62,7 +65,7 @@ def _tails(targets: DataFrame, candidates: DataFrame) -> DataFrame:
         .where("holders > 0 AND wanted")
     )
     ordered = (
-        salted_join(uses, shared_words, ["block", "word"])
+        lookup_join(uses, shared_words, ["block", "word"])
         .groupBy("is_target", "id", "block", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "word"))).alias("by_rarity"))
     )
@@ -80,14 +83,19 @@ def _matches(probes: DataFrame, postings: DataFrame, count: int) -> DataFrame:
     """The best candidates per probe. A score is exact at the pair's rarest shared word and lower elsewhere."""
     shape = ["block", "tail", "size"]
     others = postings.selectExpr("block", "word", "id AS candidate", "tail AS its_tail", "size AS its_size")
-    pairs = salted_join(
-        probes.select(*shape, "word").distinct(), others, ["block", "word"], rows_per_task=_PROBES_PER_TASK
+    shapes = probes.groupBy(*shape, "word").agg(F.min("floor").alias("floor"))
+    within_reach = _similarity(F.least(F.size("tail"), F.size("its_tail"))) >= F.col("floor")
+    pairs = salted_join(shapes, others, ["block", "word"], condition=within_reach, rows_per_task=_PAIRS_PER_SALT)
+    similarity = _similarity(F.col("shared")).alias("similarity")
+    scored = pairs.withColumn("shared", F.size(F.array_intersect("tail", "its_tail")))
+    best = top_per_group(
+        scored.select(*shape, "candidate", similarity), shape, [F.desc("similarity"), "candidate"], count, "_rank"
     )
-    scored = pairs.withColumn("shared", F.size(F.array_intersect("tail", "its_tail"))).selectExpr(
-        *shape, "candidate", "shared / (size + its_size - shared) AS similarity"
-    )
-    best = top_per_group(scored, shape, [F.desc("similarity"), "candidate"], count, "_rank")
-    return salted_join(probes.select("id", *shape), best, shape).select("id", "candidate", "similarity")
+    return lookup_join(probes.select("id", *shape), best, shape).select("id", "candidate", "similarity")
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("its_size") - shared)
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:

@@ -3,59 +3,65 @@
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carimbo.downloads import deliveries, keys
-from carimbo.downloads.deliveries import LandingStore
 from carimbo.downloads.key_files import KeyState, read_key_list
+from carimbo.downloads.landing import Landing, completable_keys
 from carimbo.downloads.service import DocumentService, download
+from carimbo.operators.calls import DEFAULT_WORKERS
 from carimbo.sources.parquet_table import ParquetTable
 from carimbo.sources.scratch import materialize, scratch_folder, temporary_scratch
 from carimbo.sources.snapshot import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-# Turns a table of requests into one or more waves of rows shaped like ``download_batches``.
-Fetch = Callable[[DataFrame], Iterable[DataFrame]]
-
 # The most that a stopped run has to download again.
 REQUESTS_PER_WAVE = 20_000
 
 _BATCH_SCHEMA = (
     "batch_id bigint, requested_at timestamp_ntz, requested_keys array<string>, http_status int, "
-    "error_text string, xml_count bigint"
+    "error_text string, xml_count bigint, oversized_keys array<string>"
 )
 
 
+class Fetch(NamedTuple):
+    """Turns a table of requests into ``waves`` of rows shaped like ``download_batches``.
+
+    Once a wave has landed, it is added with its upload times to the table ``record_in``, if there is one.
+    """
+
+    waves: Callable[[DataFrame], Iterable[DataFrame]]
+    record_in: str | None = None
+
+
 def from_service(
-    service: DocumentService, record_in: str, workers: int | None = None, wave_size: int = REQUESTS_PER_WAVE
+    service: DocumentService, record_in: str, workers: int = DEFAULT_WORKERS, wave_size: int = REQUESTS_PER_WAVE
 ) -> Fetch:
     """Fetch from a live service in waves, and keep its responses in a table for the download reports."""
 
-    def fetch(requests: DataFrame) -> Iterator[DataFrame]:
-        spark, started = requests.sparkSession, datetime.now(UTC)
-        record = ParquetTable(spark, record_in, SCHEMAS["download_batches"])
+    def waves(requests: DataFrame) -> Iterator[DataFrame]:
+        started = datetime.now(UTC)
         # Sorted files let each wave skip the requests of all others.
         in_order = materialize(requests.orderBy("batch_no"))
         for done in range(0, in_order.count(), wave_size):
             wave = in_order.where(F.col("batch_no").between(done + 1, done + wave_size))
-            responses = download(wave, service, started, workers)
-            record.append(responses)
-            yield responses
+            yield download(wave, service, started, workers)
 
-    return fetch
+    return Fetch(waves, record_in)
 
 
 def from_recording(responses: DataFrame) -> Fetch:
     """Process responses that were recorded earlier, all of them, whatever is requested now."""
-    return lambda requests: [responses]
+    return Fetch(lambda requests: [responses])
 
 
 def extracted_files(spark: SparkSession, output: str) -> DataFrame:
     """The files that extractions into ``output`` have landed, in the shape that the parser takes."""
-    return deliveries.as_xml_files(_landing_store(spark, output).read())
+    return deliveries.as_xml_files(Landing(spark, output).store.read())
 
 
 def extract_documents(
@@ -69,44 +75,38 @@ def extract_documents(
 ) -> DataFrame:
     """Run one extraction and return where each listed key stands after it.
 
-    ``output`` receives ``requests``, ``landed`` and ``failed_batches``. Keys enter the state only after their
-    batch's files are stored, so a stop at any point costs at most one wave's downloads. A batch with any XML
-    file completes all of its keys, unless ``only_delivered`` holds back those whose own file is missing.
+    ``output`` receives ``requests``, ``landed``, ``batch_log``, ``run_rates`` and ``failed_batches``. Keys enter
+    the state only after their batch's files are stored, so a stop at any point costs at most one wave's downloads.
+    A batch with any XML file completes all of its keys, unless ``only_delivered`` holds back those whose own file
+    is missing.
     """
     listed, key_state = read_key_list(spark, key_list), KeyState(spark, state)
     done_before = key_state.read()
     requests = keys.as_requests(keys.pending_batches(listed, done_before, batch_size))
 
-    store = _landing_store(spark, output)
+    landing = Landing(spark, output)
     batches = ParquetTable(spark, scratch_folder(spark), _BATCH_SCHEMA)
-    for responses in fetch(keys.store_requests(requests, f"{output}/requests")):
+    for responses in fetch.waves(keys.store_requests(requests, f"{output}/requests")):
         with temporary_scratch(spark):
-            batches.append(_land(responses, store, key_state, only_delivered))
-
+            wave = landing.land(responses)
+            if fetch.record_in:
+                ParquetTable(spark, fetch.record_in, SCHEMAS["download_batches"]).append(wave)
+            completed = completable_keys(wave).dropna().select("chave_acesso")
+            key_state.add(completed.intersect(landing.store.keys()) if only_delivered else completed)
+            batches.append(wave)
+
+    landing.report_rates()
     _report_failures(batches.read(), f"{output}/failed_batches")
-    return _key_status(listed, done_before, _key_outcomes(batches.read(), store, only_delivered))
-
-
-def _land(responses: DataFrame, store: LandingStore, state: KeyState, only_delivered: bool) -> DataFrame:
-    """Store the files of one wave, then mark its keys, and return its batches with their ``xml_count``."""
-    members = materialize(deliveries.response_members(responses))
-    store.land(members)
-    batches = deliveries.with_xml_count(responses, members)
-    completed = _key_outcomes(batches, store, only_delivered).where(F.col("batch_id").isNotNull())
-    state.add(completed.select("chave_acesso"))
-    return batches
-
-
-def _landing_store(spark: SparkSession, output: str) -> LandingStore:
-    return LandingStore(spark, f"{output}/landed")
+    return _key_status(listed, done_before, _key_outcomes(batches.read(), landing.store.keys(), only_delivered))
 
 
 def _report_failures(batches: DataFrame, path: str) -> None:
-    failed = batches.where(F.col("xml_count") == 0).select(
+    oversized = F.concat(F.lit("too large to store: "), F.nullif(F.array_join("oversized_keys", ", "), F.lit("")))
+    failed = batches.where((F.col("xml_count") == 0) | oversized.isNotNull()).select(
         "batch_id",
         "requested_at",
         "http_status",
-        F.coalesce("error_text", F.lit("no readable XML file in the response")).alias("error_text"),
+        F.coalesce("error_text", oversized, F.lit("no readable XML file in the response")).alias("error_text"),
     )
     table = ParquetTable(batches.sparkSession, path, failed.schema)
     table.replace(failed)
@@ -114,14 +114,13 @@ def _report_failures(batches: DataFrame, path: str) -> None:
         log.warning("%d batches failed, and their keys stay pending: see %s", count, path)
 
 
-def _key_outcomes(batches: DataFrame, store: LandingStore, only_delivered: bool) -> DataFrame:
+def _key_outcomes(batches: DataFrame, landed: DataFrame, only_delivered: bool) -> DataFrame:
     """Per key: whether it was ``requested``, whether its file has ``landed``, and the batch that completed it."""
-    last_success = F.max(F.when(F.col("xml_count") > 0, F.col("batch_id")))
     outcomes = (
-        batches.withColumn("chave_acesso", F.explode("requested_keys"))
+        completable_keys(batches)
         .groupBy("chave_acesso")
-        .agg(last_success.alias("batch_id"), F.lit(True).alias("requested"))
-        .join(deliveries.named_keys(store.read()).withColumn("landed", F.lit(True)), "chave_acesso", "full")
+        .agg(F.max("batch_id").alias("batch_id"), F.lit(True).alias("requested"))
+        .join(landed.withColumn("landed", F.lit(True)), "chave_acesso", "full")
     )
     if only_delivered:
         return outcomes.withColumn("batch_id", F.when(F.col("landed"), F.col("batch_id")))

@@ -39,15 +39,17 @@ def generate_answers(
         feedback=read_feedback(spark, feedback),
         refined=folder.read_newest_refined(),
     )
-    if sources.catalog.isEmpty() or sources.knowledge_base.isEmpty():
+    if sources.catalog.isEmpty() or not sources.has_examples:
         log.error("no answers are written: %s or %s is missing or empty", catalog, knowledge_base)
         return no_rows(spark, f"row_no bigint, {SCHEMAS['answer_history']}")
 
     # A reply finds its way back by the error's id, so a row without one is not worth a call.
     questions = prompts.for_generation(sources).where(F.col("id_error").isNotNull())
     asked = folder.store_prompts(questions, ReplyKind.ANSWER, run_time.date())
-    answers = materialize(sources.resolve(model.replies(asked, ReplyKind.ANSWER), run_time))
+    replies = model.replies(asked, ReplyKind.ANSWER, folder.replies_folder(ReplyKind.ANSWER, run_time.date()))
+    answers = materialize(sources.resolve(replies, run_time))
     folder.write_answers(answers, run_time.date())
-    counts = answers.agg(*(F.count_if(F.col("origem") == origin).alias(origin) for origin in Origin))
-    log.info("answers by origin: %s", counts.first().asDict())
+    if log.isEnabledFor(logging.INFO):
+        counts = answers.agg(*(F.count_if(F.col("origem") == origin).alias(origin) for origin in Origin))
+        log.info("answers by origin: %s", counts.first().asDict())
     return answers

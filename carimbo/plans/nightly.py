@@ -15,10 +15,9 @@ from carimbo.answers.resolution import run_label
 from carimbo.answers.text_model import TextModel
 from carimbo.documents.error_log import ErrorLog
 from carimbo.downloads.key_files import KeyState
-from carimbo.downloads.keys import state_keys
 from carimbo.plans.environment import Environment
 from carimbo.plans.extract import Fetch, extract_documents, extracted_files
-from carimbo.plans.flatten import flatten_documents
+from carimbo.plans.flatten import Outcome, rebuild_lines
 from carimbo.plans.generate import generate_answers
 from carimbo.plans.ingest import ingest_answer_history
 from carimbo.plans.refine import refine_answers
@@ -51,8 +50,7 @@ class NightlyRun:
         A stage that fails twice ends the run with its error. Each finished stage leaves a receipt, so starting
         the same run again continues where it stopped.
         """
-        receipts = f"{self.workspace.root}/runs/{self.environment}/{run_label(self.run_time)}"
-        storage = FileSystem(self.spark, receipts)
+        receipts, storage = self._receipts, FileSystem(self.spark, self._receipts)
         stages = (self.extract, self.flatten, self.register, self.generate, self.ingest, self.refine)
         for number, stage in enumerate(stages, start=1):
             receipt = f"{receipts}/{stage.__name__}.csv"
@@ -61,17 +59,26 @@ class NightlyRun:
         schema = "stage_no int, stage string, row_count bigint"
         return self.spark.read.csv(receipts, schema, pathGlobFilter="*.csv").orderBy("stage_no")
 
+    def flatten_outcome(self) -> Outcome:
+        """How the flattening of a finished run ended. Yielding no rows is a failure, but stops no later stage."""
+        notes = FileSystem(self.spark, self._receipts).entries(f"{self._receipts}/outcomes")
+        return Outcome(notes[-1].name.partition("-")[2])
+
     def extract(self) -> int:
         """Returns the keys in the new state."""
         paths = self.workspace
         extract_documents(self.spark, paths.key_list, paths.state, paths.downloads, self.fetch)
-        return state_keys(KeyState(self.spark, paths.state).read()).count()
+        return KeyState(self.spark, paths.state).keys().count()
 
     def flatten(self) -> int:
         """Returns the rows written, which are all that the item folder holds afterwards."""
         files = self.files.unionByName(extracted_files(self.spark, self.workspace.downloads))
         error_log = ErrorLog(self.spark, self.workspace.errors, self.environment, self.run_time.date())
-        return flatten_documents(files, self.environment.lines_folder(self.workspace.root), error_log).lines
+        output = self.environment.lines_folder(self.workspace.root)
+        summary = rebuild_lines(files.where(self.environment.owns_file()), output, error_log, may_empty=True)
+        note = f"{self._receipts}/outcomes/{time.time_ns()}-{summary.outcome}"
+        FileSystem(self.spark, note).make_folder(note)
+        return summary.lines
 
     def register(self) -> int:
         """Returns the rows read through the table's name."""
@@ -95,6 +102,10 @@ class NightlyRun:
         sources = paths.feedback, paths.knowledge_base
         return refine_answers(self.spark, *sources, paths.answers, self.run_time, self.model).count()
 
+    @property
+    def _receipts(self) -> str:
+        return f"{self.workspace.root}/runs/{self.environment}/{run_label(self.run_time)}"
+
     def _with_one_retry(self, stage: Callable[[], int]) -> int:
         with temporary_scratch(self.spark):
             try:

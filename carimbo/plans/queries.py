@@ -14,7 +14,7 @@ from carimbo.lines.summaries import by_issue_date
 from carimbo.lines.table import lines_table
 from carimbo.plans.environment import Environment
 from carimbo.plans.extract import extract_documents
-from carimbo.plans.flatten import flatten_archives, flatten_documents, flatten_month
+from carimbo.plans.flatten import flatten_archives, flatten_documents, flatten_month, month_folder
 from carimbo.plans.generate import generate_answers
 from carimbo.plans.ingest import ingest_answer_history
 from carimbo.plans.nightly import NightlyRun
@@ -43,10 +43,10 @@ def flatten_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_folder_run(spark: SparkSession, data_dir: str, run_date: date = date(2026, 1, 1)) -> DataFrame:
     """Each partition written from the monthly folder that ``run_date`` selects."""
-    files = read_xml_table(spark, data_dir)
-    written = flatten_month(files, scratch_folder(spark), run_date, _scratch_log(spark, run_date))
+    output = scratch_folder(spark)
+    flatten_month(read_xml_table(spark, data_dir), output, run_date, _scratch_log(spark, run_date))
     return (
-        lines_table(spark, written, with_origin=True)
+        lines_table(spark, month_folder(output, run_date), with_origin=True)
         .read()
         .groupBy(F.lit(processing_folder_name(run_date)).alias("folder"), "data_emissao")
         .agg(

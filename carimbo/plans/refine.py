@@ -29,9 +29,11 @@ def refine_answers(
     ratings = materialize(open_ratings(read_feedback(spark, feedback)))
     rows, errors = ratings.agg(F.count("*"), F.countDistinct("id_error")).first()
     questions = prompts.for_refinement(ratings, read_knowledge_base(spark, knowledge_base))
+    keep_in = folder.replies_folder(ReplyKind.REFINE, run_time.date()) if rows else None
     if rows:
         questions = folder.store_prompts(questions, ReplyKind.REFINE, run_time.date())
-    refined = materialize(refined_answers(ratings, model.replies(questions, ReplyKind.REFINE), run_time))
+    replies = model.replies(questions, ReplyKind.REFINE, keep_in)
+    refined = materialize(refined_answers(ratings, replies, run_time))
     if rows:
         folder.write_refined(refined, run_time.date())
     log.info("refined %d ratings of %d errors", rows, errors)

@@ -15,6 +15,7 @@ from carimbo.answers import files
 from carimbo.answers.history_table import HistoryTable
 from carimbo.answers.text_model import RecordedModel
 from carimbo.downloads.key_files import KEY_HEADER, KeyState
+from carimbo.downloads.keys import state_keys
 from carimbo.lines.table import lines_table
 from carimbo.plans.environment import Environment
 from carimbo.plans.extract import Fetch, from_recording
@@ -54,7 +55,7 @@ class Rehearsal:
     def restore_keys(self) -> None:
         key_list = self._table("key_list").withColumnRenamed("raw_key", KEY_HEADER)
         write_csv(key_list, self.paths.key_list)
-        KeyState(self._spark, self.paths.state).replace(self._table("processed_keys"))
+        KeyState(self._spark, self.paths.state).replace(state_keys(self._table("processed_keys")))
 
     def restore_lines(self, environment: Environment) -> None:
         lines_table(self._spark, environment.lines_folder(self.paths.root)).append(self._table("fiscal_lines"))

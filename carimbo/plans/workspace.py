@@ -14,6 +14,7 @@ class Workspace:
     state: str
     downloads: str
     landing: str
+    events: str
     errors: str
     catalog: str
     knowledge_base: str
@@ -30,6 +31,7 @@ class Workspace:
             "state": "keys/processed",
             "downloads": "downloads",
             "landing": "landing",
+            "events": "events",
             "errors": "errors",
             "catalog": "knowledge/error_catalog.csv",
             "knowledge_base": "knowledge/knowledge_base.csv",

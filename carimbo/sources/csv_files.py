@@ -41,19 +41,22 @@ def read_csv(
     required: Sequence[str] = (),
     keep_extra: bool = False,
     multi_line: bool = True,
+    parts: Sequence[str] = (),
 ) -> DataFrame:
     """Read columns by their header names and type them by ``schema``; types are never inferred.
 
     A missing file has no rows and a missing column is null, unless that leaves out a ``required`` column.
     A value of the wrong type fails the query. If the schema asks for ``row_no`` and the file has no such column,
-    rows are numbered in file order. With ``keep_extra``, columns outside the schema follow as text.
+    rows are numbered in file order. With ``keep_extra``, columns outside the schema follow as text. Of a folder,
+    only the files named in ``parts`` are read, if any are named.
     """
     fields = StructType.fromDDL(schema)
     if not _has_content(spark, path):
         if required:
             raise FileNotFoundError(f"{path} is missing or empty")
         return no_rows(spark, fields)
-    text = spark.read.options(**_READ_OPTIONS, sep=separator, multiLine=multi_line).csv(path)
+    paths = [f"{path}/{name}" for name in parts] or path
+    text = spark.read.options(**_READ_OPTIONS, sep=separator, multiLine=multi_line).csv(paths)
     if absent := [name for name in required if name not in text.columns]:
         raise ValueError(f"{path} lacks the column {', '.join(absent)}")
     extra = [name for name in text.columns if keep_extra and name not in fields.names]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carimbo.operators.dedupe import latest_per_key
 from carimbo.session import unless_set
 from carimbo.sources.publishing import OutputFolder
 from carimbo.sources.scratch import materialize
@@ -62,15 +61,19 @@ class ParquetTable:
 
     def replace_parts(self, names: Iterable[str], rows: DataFrame, label: str | None = None) -> None:
         """Put rows in place of some files or partition folders, named relative to the table."""
+        self.folder.publish(lambda staged: self.write_files(rows, staged), names, label)
+
+    def write_files(self, rows: DataFrame, path: str, rebalance: bool = True) -> None:
+        """Write rows in the table's layout to a new folder, such as the one in which a change is staged."""
         arranged = rows.selectExpr(*self._quoted_names())
-        if self.partition_by:
+        if self.partition_by and rebalance:
             # Rebalancing gathers small partitions into one file each and splits those too large for one task.
             arranged = arranged.hint("rebalance", *self.partition_by)
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = arranged.write.partitionBy(*self.partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)
         with unless_set(self.spark, _MANY_FILES_SETTINGS if self.partition_by else {}):
-            self.folder.publish(writer.parquet, names, label)
+            writer.parquet(path)
 
     def merge(
         self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -83,21 +86,6 @@ class ParquetTable:
             files = self.files_holding(keys)
             self.replace_parts(files, combine(self.read_parts(files)), label)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], label: str | None = None
-    ) -> None:
-        """Keep one row per key: the greatest by ``newest_by`` among the stored and the given rows."""
-        rows = rows.selectExpr(*self._quoted_names())
-        self.merge(
-            rows.select(*keys), lambda stored: latest_per_key(stored.union(rows), keys, newest_by), label
-        )
-
-    def add_up(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-        """Keep one row per key, whose other columns are the sums over the stored and the given rows."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
-        change = materialize(rows.groupBy(*keys).agg(*sums))
-        self.merge(change.select(*keys), lambda old: old.unionByName(change).groupBy(*keys).agg(*sums), label)
-
     def files_holding(self, keys: DataFrame) -> list[str]:
         """The files with a row for one of ``keys``. Planning any scan of the table lists more than these."""
         if self.folder.is_empty():

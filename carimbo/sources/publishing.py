@@ -2,8 +2,10 @@
 
 ``mode("overwrite")`` deletes before it writes, and ``mode("append")`` can stop halfway through its commit.
 Here Spark first writes the new files into a hidden folder. One small file then records the swap to be made,
-and whoever opens the folder next finishes a swap that was interrupted. So a change happens entirely or not
-at all, and the folder stays readable by any engine.
+and this library finishes an interrupted swap before it uses the folder again. So it sees a change whole or not at all.
+
+Other readers see the swap partition by partition. New files arrive before the old ones leave, so they never miss
+a partition, but may find both versions of the few that are being swapped just then, or were at a stop.
 
 Replaced files are kept under ``_changes/<label>`` for rollback. One job at a time may use a folder.
 """
@@ -12,7 +14,10 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +25,10 @@ from carimbo.sources.filesystem import FileSystem
 
 Writer = Callable[[str], None]
 
+PARALLEL_RENAMES = 16
+
 # A table may be read while a stream in another thread is changing it, and only one of them may make the swap.
-_SWAP_LOCK = threading.Lock()
+_SWAP_LOCKS = [threading.Lock() for _ in range(64)]
 
 
 class OutputFolder:
@@ -48,44 +55,68 @@ class OutputFolder:
         return label is not None and self._files.exists(f"{self._changes}/{label}/DONE")
 
     def publish(self, write: Writer, replacing: Iterable[str] = (), label: str | None = None) -> None:
-        """Add what ``write`` saves at the path it is given, in place of the relative paths ``replacing``.
+        """Add what ``write`` saves at the path it is given, in place of the existing relative paths ``replacing``.
 
         A change with a label is made once: repeating it does nothing.
         """
-        if self.has_change(label):
-            return
-        attempt = uuid.uuid4().hex
-        swap = {"label": label or attempt, "staged": f"staged-{attempt}", "replacing": list(replacing)}
-        staged = f"{self._changes}/{swap['staged']}"
-        try:
-            write(staged)
-        except Exception:
-            self._files.remove(staged)
-            raise
-        self._files.write_text(self._pending, json.dumps(swap))
-        self.finish_pending()
-        self._files.remove(staged)
+        if not self.has_change(label):
+            with self.staging() as staged:
+                write(staged)
+                self.swap_in(staged, replacing, label)
 
     def replace_all(self, write: Writer) -> None:
         """Make what ``write`` saves the whole content."""
         self.publish(write, replacing=self.names())
 
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A new hidden path to write to. It is removed afterwards, unless an interrupted swap still needs it."""
+        self.finish_pending()
+        staged = f"{self._changes}/staged-{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            if not self._files.exists(self._pending):
+                self._files.remove(staged)
+
+    def swap_in(self, staged: str, replacing: Iterable[str] = (), label: str | None = None) -> None:
+        """Publish what has been written to a ``staging`` path."""
+        swap = {"label": label or uuid.uuid4().hex, "staged": posixpath.basename(staged), "replacing": list(replacing)}
+        self._files.write_text(self._pending, json.dumps(swap))
+        self.finish_pending()
+
     def finish_pending(self) -> None:
         """Complete the swap that has been recorded, if there is one."""
-        with _SWAP_LOCK:
+        with _SWAP_LOCKS[hash(self.path) % len(_SWAP_LOCKS)]:
             if self._files.exists(self._pending):
                 self._swap(json.loads(self._files.read_text(self._pending)))
 
     def _swap(self, swap: dict) -> None:
-        change = f"{self._changes}/{swap['label']}"
+        change, staged = f"{self._changes}/{swap['label']}", f"{self._changes}/{swap['staged']}"
         self._files.make_folder(change)
-        # New partition folders take the names of the old ones, so the first half must never be repeated.
-        if swap["replacing"] and not self._files.exists(f"{change}/SET_ASIDE"):
-            self._set_aside(swap["replacing"], f"{change}/replaced-{uuid.uuid4().hex}")
-            self._files.write_text(f"{change}/SET_ASIDE", "")
-        self._move_in(f"{self._changes}/{swap['staged']}", self.path)
+        arriving, leaving = set(self._files.names(staged)), defaultdict(list)
+        for name in swap["replacing"]:
+            leaving[name.partition("/")[0]].append(name)
+
+        def swap_part(part: str) -> None:
+            old = leaving.get(part, [])
+            if part in arriving:
+                old = self._old_files(part, change) if part in old else old
+                self._move_in(f"{staged}/{part}", f"{self.path}/{part}")
+            self._set_aside(old, f"{change}/replaced")
+
+        with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+            for parts in (arriving, leaving.keys() - arriving):
+                list(pool.map(swap_part, parts))
         self._files.rename(self._pending, f"{change}/DONE")
 
+    def _old_files(self, partition: str, change: str) -> list[str]:
+        """What a partition held before the change. It is noted first, as a resumed swap finds new files there too."""
+        note = f"{change}/before/{partition}"
+        if not self._files.exists(note):
+            self._files.write_text(note, json.dumps(list(self._files.names(f"{self.path}/{partition}"))))
+        return [f"{partition}/{name}" for name in json.loads(self._files.read_text(note))]
+
     def _set_aside(self, names: list[str], archive: str) -> None:
         for parent in {posixpath.dirname(name) for name in names}:
             self._files.make_folder(f"{archive}/{parent}")
@@ -93,10 +124,9 @@ class OutputFolder:
             if self._files.exists(f"{self.path}/{name}"):
                 self._files.rename(f"{self.path}/{name}", f"{archive}/{name}")
 
-    def _move_in(self, staged: str, folder: str) -> None:
-        for name in self._files.names(staged):
-            source, target = f"{staged}/{name}", f"{folder}/{name}"
-            if not self._files.exists(target):
-                self._files.rename(source, target)
-            elif self._files.is_folder(source):
-                self._move_in(source, target)
+    def _move_in(self, source: str, target: str) -> None:
+        if not self._files.exists(target):
+            self._files.rename(source, target)
+        elif self._files.is_folder(source):
+            for name in self._files.names(source):
+                self._move_in(f"{source}/{name}", f"{target}/{name}")

@@ -14,6 +14,7 @@ DEFAULT_LOAD_DATE = date(2026, 1, 31)
 # ``row_no`` is a row's place in the file it came from. It may have gaps.
 SCHEMAS = {
     "xml_files": "file_path string, landed_at timestamp_ntz, xml_text string",
+    "event_files": "row_no bigint, file_path string, landed_at timestamp_ntz, xml_text string",
     "download_batches": (
         "batch_id bigint, requested_at timestamp_ntz, requested_keys array<string>, http_status int, "
         "error_text string, zip_bytes binary, download_seconds double, upload_seconds double"

@@ -1,19 +1,12 @@
 """Landed XML files as rows of ``file_path``, ``landed_at`` and ``xml_text``."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carimbo.functions.dates import utc_time
-from carimbo.sources.filesystem import FileSystem
-from carimbo.sources.parquet_table import no_rows
-from carimbo.sources.snapshot import SCHEMAS, read_table
-
-log = logging.getLogger(__name__)
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_XML_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][mM][lL]"}
+from carimbo.functions.files import is_xml_name
+from carimbo.sources.file_tree import LISTING_SCHEMA, list_files, with_content
+from carimbo.sources.parquet_table import ParquetTable
+from carimbo.sources.snapshot import read_table
 
 
 def utf8_text(content: str) -> Column:
@@ -22,21 +15,22 @@ def utf8_text(content: str) -> Column:
 
 
 def read_xml_folder(spark: SparkSession, landing: str, subfolder: str = "") -> DataFrame:
-    """The XML files at any depth of a landing folder, or of one subfolder. Paths start below ``landing``.
+    """All XML files at any depth of a landing folder, or of one subfolder. Paths start below ``landing``."""
+    return _read(_list(spark, landing, subfolder), landing)
 
-    Spark does not open files of zero bytes, so those give no row.
-    """
-    path = f"{landing}/{subfolder}"
-    if not FileSystem(spark, path).exists(path):
-        return no_rows(spark, SCHEMAS["xml_files"])
-    return _as_rows(spark.read.format("binaryFile").options(**_XML_OPTIONS).load(path), landing)
 
+def watch_xml_folder(
+    spark: SparkSession, landing: str, arrivals: str, subfolder: str = "", files_per_batch: int = 40_000
+) -> DataFrame:
+    """Note the XML files that are new in the table ``arrivals``, and return all that it notes as a stream.
 
-def watch_xml_folder(spark: SparkSession, landing: str, files_per_batch: int = 40_000) -> DataFrame:
-    """The XML files of a landing folder as a stream. A file is taken however old its time stamp is."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(**_XML_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_rows(files.load(landing), landing)
+    A file is new if its path is, however old its time stamp. Call this again to notice later files.
+    """
+    noted = ParquetTable(spark, arrivals, LISTING_SCHEMA)
+    new = _list(spark, landing, subfolder).join(noted.read(), "file_path", "left_anti")
+    if noted.folder.is_empty() or not new.isEmpty():
+        noted.folder.publish(new.hint("rebalance").write.option("maxRecordsPerFile", files_per_batch).parquet)
+    return _read(spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(arrivals), landing)
 
 
 def read_xml_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +44,10 @@ def read_xml_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.repartition(cores, "file_path") if 2 * files.rdd.getNumPartitions() <= cores else files
 
 
-def _as_rows(files: DataFrame, landing: str) -> DataFrame:
-    prefix = FileSystem(files.sparkSession, landing).qualified(landing).rstrip("/") + "/"
-    if prefix.startswith("file:") and files.sparkSession.sparkContext.getSystemProperty("sun.jnu.encoding") != "UTF-8":
-        log.warning("Java skips local files with accents in their names: start Spark with LANG=C.UTF-8")
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        utc_time("modificationTime").alias("landed_at"),
-        utf8_text("content").alias("xml_text"),
-    )
+def _list(spark: SparkSession, landing: str, subfolder: str) -> DataFrame:
+    return list_files(spark, landing, subfolder).where(is_xml_name("file_path"))
+
+
+def _read(listed: DataFrame, landing: str) -> DataFrame:
+    text = utf8_text("content").alias("xml_text")
+    return with_content(listed, landing).select("file_path", F.col("modified_at").alias("landed_at"), text)

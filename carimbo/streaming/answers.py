@@ -10,6 +10,7 @@ from carimbo.answers.replies import call_failed
 from carimbo.answers.resolution import last_answers
 from carimbo.answers.vocabulary import ReplyKind
 from carimbo.operators.dedupe import top_per_group
+from carimbo.sources.layered_table import LayeredTable, latest, summed
 from carimbo.sources.parquet_table import ParquetTable
 from carimbo.streaming.job import StreamingJob
 
@@ -25,7 +26,7 @@ class ConsolidationStream(StreamingJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = "id_error bigint, total_feedbacks bigint, positives bigint, earliest array<timestamp_ntz>"
-        self._table = ParquetTable(spark, f"{output}/status", schema)
+        self._table = LayeredTable(spark, f"{output}/status", schema, self._combine)
 
     def status(self) -> DataFrame:
         """Per error, its ratings and approvals, and whether and since when these are enough."""
@@ -48,16 +49,16 @@ class ConsolidationStream(StreamingJob):
         approvals = batch.where(F.col("approved") & F.col("data_feedback").isNotNull())
         earliest = top_per_group(approvals, ["id_error"], ["data_feedback"], APPROVALS_NEEDED, "place")
         times = earliest.select("id_error", F.array("data_feedback").alias("earliest"))
-        news = counts.unionByName(times, allowMissingColumns=True)
+        self._table.add(counts.unionByName(times, allowMissingColumns=True), label)
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
         all_times = F.sort_array(F.flatten(F.collect_list("earliest")))
-        combined = (
+        return rows.groupBy("id_error").agg(
             F.sum("total_feedbacks").alias("total_feedbacks"),
             F.sum("positives").alias("positives"),
             F.slice(all_times, 1, APPROVALS_NEEDED).alias("earliest"),
         )
-        self._table.merge(
-            batch.select("id_error"), lambda stored: stored.union(news).groupBy("id_error").agg(*combined), label
-        )
 
 
 class DailyApprovalStream(StreamingJob):
@@ -66,7 +67,7 @@ class DailyApprovalStream(StreamingJob):
     def __init__(self, spark: SparkSession, output: str, catalog: DataFrame) -> None:
         super().__init__(spark, output)
         schema = "feedback_date date, id_regra bigint, ratings bigint, approved bigint, rejected bigint"
-        self._table = ParquetTable(spark, f"{output}/daily", schema)
+        self._table = LayeredTable(spark, f"{output}/daily", schema, summed(["feedback_date", "id_regra"]))
         self._rules = last_answers(catalog.select("id_error", "row_no", "id_regra"))
 
     def rates(self) -> DataFrame:
@@ -87,7 +88,7 @@ class DailyApprovalStream(StreamingJob):
         counts = batch.groupBy("feedback_date", "id_error").agg(
             F.count("*").alias("ratings"), *(F.count_if(name).alias(name) for name in ("approved", "rejected"))
         )
-        self._table.add_up(counts.join(self._rules, "id_error", "left"), ["feedback_date", "id_regra"], label)
+        self._table.add(counts.join(self._rules, "id_error", "left"), label)
 
 
 class ReplyPairingStream(StreamingJob):
@@ -132,12 +133,13 @@ class CurrentAnswersStream(StreamingJob):
             "id_error bigint, file_name string, data_execucao timestamp_ntz, causa_raiz string, correcao string, "
             "origem string, confianca string, hash_resposta string, row_no bigint"
         )
-        self.answers = ParquetTable(spark, f"{output}/answers", schema)
+        newest = latest(["id_error"], ["data_execucao", "row_no"])
+        self.answers = LayeredTable(spark, f"{output}/answers", schema, newest)
         self.quarantine = f"{output}/quarantine"
 
     def prepare(self, answer_files: DataFrame) -> DataFrame:
         return answer_files
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.answers.upsert(loadable_rows(batch), ["id_error"], ["data_execucao", "row_no"], label)
+        self.answers.add(loadable_rows(batch), label)
         quarantine_unloadable(batch, self.quarantine, label)

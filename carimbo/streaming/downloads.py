@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carimbo.downloads.deliveries import HTTP_OK, LandingStore, completed_keys, response_members, with_xml_count
 from carimbo.downloads.key_files import KeyState
-from carimbo.downloads.keys import listed_keys, state_keys
+from carimbo.downloads.keys import listed_keys
+from carimbo.downloads.landing import Landing, completable_keys
+from carimbo.functions.keys import state_key
 from carimbo.sources.parquet_table import ParquetTable
-from carimbo.sources.scratch import materialize
 from carimbo.streaming.job import StreamingJob
 
 
@@ -16,16 +16,16 @@ class LandingStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str, state: KeyState) -> None:
         super().__init__(spark, output)
-        self.store = LandingStore(spark, f"{output}/landed")
+        self._landing = Landing(spark, output)
+        self.store = self._landing.store
         self._state = state
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return responses.where(F.col("http_status") == HTTP_OK)
+        return responses
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        members = materialize(response_members(batch))
-        self.store.land(members, label)
-        self._state.add(completed_keys(with_xml_count(batch, members)), label)
+        landed = self._landing.land(batch, label)
+        self._state.add(completable_keys(landed).dropna().select("chave_acesso"), label)
 
 
 class NewKeysStream(StreamingJob):
@@ -38,7 +38,7 @@ class NewKeysStream(StreamingJob):
     def __init__(self, spark: SparkSession, output: str, state: DataFrame) -> None:
         super().__init__(spark, output)
         self.queue = ParquetTable(spark, f"{output}/queue", "chave_acesso string, row_no bigint")
-        self._processed = state_keys(state)
+        self._processed = state.select(state_key("raw_key").alias("chave_acesso"))
 
     def prepare(self, key_list: DataFrame) -> DataFrame:
         return listed_keys(key_list)
@@ -46,4 +46,6 @@ class NewKeysStream(StreamingJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         seen = self._processed.union(self.queue.read().select("chave_acesso"))
         listed = batch.groupBy("chave_acesso").agg(F.min("row_no").alias("row_no"))
-        self.queue.append(listed.join(seen, "chave_acesso", "left_anti"), label)
+        # Picking the batch's keys out of the state first lets Spark broadcast a small batch and shuffle no state.
+        known = seen.join(listed, "chave_acesso", "left_semi").distinct()
+        self.queue.append(listed.join(known, "chave_acesso", "left_anti"), label)

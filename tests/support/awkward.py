@@ -35,6 +35,7 @@ _IDS = {"id_error": [None, 2, 2, 3], "id_regra": [None, 1]}
 # Per table and column, the values that take the place of about every fifth one.
 _SWAPS = {
     "xml_files": {"landed_at": [_MIDNIGHT, datetime(2026, 1, 1)]},
+    "event_files": {"landed_at": [_MIDNIGHT], "xml_text": [None, "", "<evento><infEvento>"]},
     "download_batches": {"upload_seconds": [None]},
     "key_list": {"raw_key": _ODD_KEYS + [key(1), key(2), key(3)] * 5},
     "processed_keys": {"raw_key": _ODD_KEYS},

@@ -40,6 +40,12 @@ def sale(number: int, day: str, *values: float, issuer: str = "191") -> str:
     return invoice(f"<emit><CNPJ>{issuer}</CNPJ></emit>{items}{total}", f"<dhEmi>{day}T10:00:00</dhEmi>", number)
 
 
+def event(access_key: str, kind: str = "110111", details: str = "<xJust>by mistake</xJust>", tag: str = "chNFe") -> str:
+    """An event about a document, by default its cancellation."""
+    body = f"<{tag}>{access_key}</{tag}><tpEvento>{kind}</tpEvento><detEvento>{details}</detEvento>"
+    return f"<evento><infEvento>{body}</infEvento></evento>"
+
+
 def archive(*members: tuple[str, str | bytes]) -> bytes:
     """An uncompressed ZIP archive, in which names may repeat."""
     body = io.BytesIO()

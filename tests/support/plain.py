@@ -96,7 +96,7 @@ class _Flattener:
     def amounts(self, group: Element | None, prefix: str, names: str, **renamed: str) -> dict:
         values = {}
         for column, name in ({name.lower(): name for name in names.split()} | renamed).items():
-            written = self.text(group, name, "0") or ""
+            written = (len(children(group, name)) < 2 and self.text(group, name, "0")) or ""
             try:
                 values[prefix + column] = float(written if set(written) <= set("0123456789+-.eE") else "")
             except ValueError:

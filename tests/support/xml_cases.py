@@ -168,6 +168,9 @@ CASES = {
     "empty differential": Case(_taxed("<ICMSUFDest/>"), "bad_group"),
     "empty tax group": Case(_taxed("<ICMS><ICMS40/></ICMS>"), "bad_group"),
     "empty excise group": Case(_taxed("<IPI><cEnq>9</cEnq><IPINT/></IPI>"), "bad_group"),
+    "repeated amount": Case(invoice(item("<vProd>1</vProd>" * 2)), "bad_number"),
+    "repeated text": Case(invoice(item("<vFrete>1</vFrete><vFrete>2</vFrete>")), rows=[{"produto_frete": "1"}]),
+    "repeated rate without a base": Case(_taxed(f"<ICMS><G>{'<pICMS>1</pICMS>' * 2}</G></ICMS>")),
     "repeated tax group": Case(_taxed(f"<ICMS>{'<ICMS40><CST>40</CST></ICMS40>' * 2}</ICMS>"), "bad_group"),
 }
 

@@ -1,6 +1,7 @@
 """The queries that read XML or ZIP give the same rows as a plain reading of each file."""
 
 import re
+import time
 from collections import Counter
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
@@ -296,6 +297,19 @@ def test_download_throughput(spark, snapshot):
     assert_rows(downloads.download_throughput(spark, snapshot), expected)
 
 
+def test_timed_landing(spark, snapshot):
+    entries = grouped((each for each in plain.members(snapshot) if each["member_no"]), itemgetter("batch_id"))
+    expected = []
+    for batch_id in map(itemgetter("batch_id"), table_rows(snapshot, "download_batches")):
+        sizes = [entry["size_bytes"] for entry in entries.get(batch_id, []) if entry["outcome"] == "xml"]
+        expected.append((batch_id, len(entries.get(batch_id, [])), len(sizes), sum(sizes), bool(sizes) or None))
+    started = time.perf_counter()
+    log = downloads.timed_landing_job(spark, snapshot)
+    timed = "upload_seconds > 0 AND upload_rate = stored_files / upload_seconds"
+    assert_rows(log.selectExpr(*log.columns[:4], timed), expected)
+    assert log.selectExpr("sum(upload_seconds)").first()[0] < time.perf_counter() - started
+
+
 def test_nightly_run(spark, snapshot):
     written = len(flat_lines(landed_documents(snapshot) + plain.delivered_documents(snapshot)))
     answers = sql_rows(snapshot, answers_sql.GENERATED_ANSWERS)

@@ -44,6 +44,7 @@ SQL = {
     answers.newest_refined_answers: answers_sql.NEWEST_REFINED_ANSWERS,
     answers.mapped_answers: answers_sql.MAPPED_ANSWERS,
     answers.parse_generation_replies: answers_sql.PARSED_GENERATION_REPLIES,
+    answers.pending_model_calls: answers_sql.PENDING_MODEL_CALLS,
     answers.answers_by_origin: answers_sql.ANSWERS_BY_ORIGIN,
     answers.similar_known_errors: answers_sql.SIMILAR_KNOWN_ERRORS,
     answers.current_answers: answers_sql.CURRENT_ANSWERS,

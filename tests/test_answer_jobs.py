@@ -86,6 +86,25 @@ def test_no_reply_can_stop_the_other_calls(spark):
     assert_rows(outcomes, [("é", None), (None, None), *failures])
 
 
+@pytest.mark.parametrize("kind", ReplyKind)
+def test_a_retry_asks_only_what_has_no_usable_reply(spark, tmp_path, kind):
+    schema = "row_no bigint, id_feedback bigint, id_error bigint, prompt string"
+    prompts = frame(spark, schema, [(1, 1, 1, "answered"), (2, 2, 2, "failed")])
+    LiveModel({"answered": "first"}.__getitem__).replies(prompts, kind, str(tmp_path))
+    for reply in ("second", "third"):
+        replies = LiveModel(lambda prompt, reply=reply: reply).replies(prompts, kind, str(tmp_path))
+        assert_rows(replies.select("id_error", "reply_text"), [(1, "first"), (2, "second")])
+    assert spark.read.parquet(str(tmp_path)).select("reply_id").distinct().count() == 3
+
+
+def test_a_second_backfill_quarantines_nothing_again(spark, tmp_path):
+    history = HistoryTable(spark, f"{tmp_path}/history")
+    rows = [{"row_no": number, "file_name": "f", "id_error": 1, "data_execucao": "soon"} for number in (1, 2)]
+    for _ in range(2):
+        history.backfill(frame(spark, "answer_files", rows))
+        assert spark.read.json(history.quarantine).count() == 2
+
+
 def test_nothing_is_generated_without_a_knowledge_base(tmp_path, generate):
     assert generate(base=f"{tmp_path}/absent.csv").isEmpty()
     assert not (tmp_path / "out").exists()

@@ -8,9 +8,11 @@ from datetime import date
 
 import pytest
 
+from carimbo.documents import landing
 from carimbo.documents.error_log import ErrorLog
 from carimbo.documents.layout import LINE_SCHEMA
 from carimbo.documents.parsing import parse_documents
+from carimbo.downloads import deliveries, reports
 from carimbo.downloads.deliveries import LandingStore
 from carimbo.downloads.key_files import KeyState, read_key_list
 from carimbo.downloads.refetch import release_unsatisfied_keys
@@ -24,7 +26,7 @@ from carimbo.plans.register import register_lines_table
 from carimbo.sources.archives import unpack_archives
 from carimbo.sources.filesystem import FileSystem
 from tests.support.builders import archive, frame, key, landed, line, response, sale, write_file
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.failures import Stopped, stop_at
 
 
@@ -85,6 +87,24 @@ class TestExtraction:
         assert extract(fetch, batch_size=2) == {"04": "downloaded", "03": "downloaded", "02": "failed", "01": "failed"}
         recorded = spark.read.parquet(f"{tmp_path}/responses").select("http_status", "error_text", "zip_bytes")
         assert_rows(recorded, [(200, None, body), (None, "TimeoutError: timed out", None), (429, "HTTP 429", None)])
+        from_responses = reports.throughput(spark.read.parquet(f"{tmp_path}/responses"))
+        assert from_responses.where("download_rate > 0 AND upload_rate > 0").count() == 1
+        assert_rows(spark.read.parquet(f"{tmp_path}/out/run_rates"), rows_of(from_responses))
+
+    def test_an_oversized_file_is_reported_and_its_key_stays_pending(self, spark, tmp_path, extract, monkeypatch):
+        monkeypatch.setattr(deliveries, "LARGEST_VALUE", 5)
+        recorded = frame(spark, "download_batches", [response(1, ["04", "03"], archive(("04.xml", "<large/>")))])
+        statuses = extract(from_recording(recorded))
+        assert (statuses["04"], statuses["03"]) == ("failed", "downloaded")
+        assert spark.read.parquet(f"{tmp_path}/out/failed_batches").first().error_text == "too large to store: 04"
+        assert deliveries.damage(unpack_archives(recorded)).first().reason == "too_large"
+
+    def test_the_state_keeps_every_key_exactly_and_once(self, spark, tmp_path):
+        write_file(tmp_path / "state" / "taken_over.csv", 'CHAVE ACESSO\n"""old"""\n')
+        state, odd = KeyState(spark, f"{tmp_path}/state"), [("a\nb",), ('"q"',), ("q",), (" \r",), ("old",)]
+        for _ in range(2):
+            state.add(frame(spark, "k string", odd))
+        assert_rows(state.read(), odd)
 
     def test_a_stopped_download_keeps_its_finished_waves(self, spark, tmp_path, extract):
         body = archive(("any.xml", "<a/>"))
@@ -126,8 +146,10 @@ class TestExtraction:
 class TestFlattening:
     def test_a_run_replaces_the_rows_and_adds_to_the_log(self, spark, tmp_path, error_log):
         output = f"{tmp_path}/lines"
-        assert flatten_documents(files(spark, a=sale(1, "2026-01-01", 1, 2), b="<cut"), output, error_log) == (2, 1, 2)
-        assert flatten_documents(files(spark, c=sale(3, "2026-01-02", 3), d="<e/>"), output, error_log) == (2, 1, 1)
+        first = flatten_documents(files(spark, a=sale(1, "2026-01-01", 1, 2), b="<cut"), output, error_log)
+        for _ in range(2):
+            second = flatten_documents(files(spark, c=sale(3, "2026-01-02", 3), d="<e/>"), output, error_log)
+        assert (first, second) == ((2, 1, 2, 0), (2, 1, 1, 0))
         assert values(spark, output) == [3]
         assert error_log.path.endswith("/xml_errors_DEV_20260201.csv")
         assert_rows(error_log.read().select("chave_acesso", "reason"), [("b", "malformed"), ("d", "no_info_node")])
@@ -138,6 +160,19 @@ class TestFlattening:
             flatten_documents(files(spark), f"{tmp_path}/lines", error_log)
         assert values(spark, tmp_path / "lines") == [1]
 
+    def test_a_run_without_rows_fails_and_spares_the_output(self, spark, tmp_path, error_log):
+        flatten_documents(files(spark, a=sale(1, "2026-01-01", 1)), f"{tmp_path}/lines", error_log)
+        spoiled = sale(2, "2026-01-01", 2, 3).replace("<vProd>3", "<vProd>3,")
+        assert flatten_documents(files(spark, b=spoiled), f"{tmp_path}/lines", error_log) == (1, 1, 0, 1)
+        assert values(spark, tmp_path / "lines") == [1]
+
+    @pytest.mark.parametrize(("good", "outcome"), [("ac", "succeeded"), ("ab", "no_rows")])
+    def test_one_chunk_without_rows_fails_the_run(self, spark, tmp_path, error_log, monkeypatch, good, outcome):
+        monkeypatch.setattr(landing, "FILES_PER_CHUNK", 2)
+        texts = {name: sale(1, "2026-01-01", 1) if name in good else "" for name in "abcd"}
+        assert flatten_documents(files(spark, **texts), f"{tmp_path}/lines", error_log).outcome == outcome
+        assert values(spark, tmp_path / "lines") == [1, 1]
+
     def test_a_monthly_run_replaces_only_its_own_folder(self, spark, tmp_path, error_log):
         months = files(spark, **{"202512/a": sale(1, "2026-01-01", 1), "202601/x/b": sale(2, "2026-01-01", 2)})
         for run_date in (date(2026, 1, 1), date(2026, 1, 2), date(2026, 2, 1)):
@@ -158,7 +193,8 @@ class TestFlattening:
             flatten_documents(files(spark, a=sale(1, day, 1)), Environment.DEV.lines_folder(root), error_log)
             name = register_lines_table(spark, root, Environment.DEV, "follows")
         assert name == "follows.test_arquivos_xml"
-        assert spark.table(name).schema == LINE_SCHEMA
+        assert spark.table(name).dtypes == [(field.name, field.dataType.simpleString()) for field in LINE_SCHEMA]
+        assert "original document" in spark.table(name).schema["ide_nfref"].metadata["comment"]
         assert_rows(spark.sql(f"SHOW PARTITIONS {name}"), [("data_emissao=data_invalida",)])
         assert spark.table(name).count() == 1
         spark.sql(f"DROP TABLE {name}")
@@ -186,11 +222,11 @@ class TestUpkeep:
         [(maintenance.append_documents, [1, 2, 3, 20, 30]), (maintenance.upsert_documents, [3, 10, 20, 30])],
     )
     def test_a_retry_after_a_stop_gives_the_same_table(self, spark, table, incoming, error_log, operation, expected):
-        with pytest.raises(Stopped), stop_at(FileSystem, "rename", 6):
+        with pytest.raises(Stopped), stop_at(FileSystem, "rename", 5):
             operation(table, incoming, error_log)
         operation(table, incoming, error_log)
         assert values(spark, table.path) == expected
-        assert_rows(error_log.read().select("file_path", "reason").distinct(), [("c.xml", "no_key")])
+        assert_rows(error_log.read().select("file_path", "reason"), [("c.xml", "no_key")])
 
     def test_compaction_touches_only_untidy_partitions(self, spark, tmp_path, table):
         (tidy,) = (tmp_path / "lines" / "data_emissao=2025-11-01").glob("*.parquet")
@@ -201,3 +237,16 @@ class TestUpkeep:
         assert tidy.exists() and len(compacted) == 2
         maintenance.compact(table)
         assert sorted(table.read().inputFiles()) == sorted(compacted)
+
+    def test_compaction_gathers_files_of_any_size_that_fit_into_one(self, spark, tmp_path):
+        rows = spark.range(0, 8 * 21_000, 1, 8).selectExpr("string(id) AS produto_sku", "'2025-11-01' AS data_emissao")
+        rows.write.partitionBy("data_emissao").parquet(f"{tmp_path}/lines")
+        table = lines_table(spark, f"{tmp_path}/lines")
+        assert_rows(maintenance.compact(table), [("2025-11-01", 168_000, 168_000, None)])
+        assert len(table.read().inputFiles()) == 1
+
+    def test_compaction_drops_the_rows_of_a_copied_file(self, spark, tmp_path, error_log):
+        copies = files(spark, a=sale(1, "2026-01-01", 1, 2), b=sale(1, "2026-01-01", 1, 2))
+        flatten_documents(copies, f"{tmp_path}/lines", error_log)
+        maintenance.compact(lines_table(spark, f"{tmp_path}/lines", with_origin=True))
+        assert values(spark, tmp_path / "lines") == [1, 2]

@@ -12,10 +12,12 @@ from carimbo.plans.environment import Environment
 from carimbo.plans.extract import from_recording
 from carimbo.plans.workspace import Workspace
 from carimbo.sources.xml_files import read_xml_folder
-from tests.support.builders import add_parquet_file, archive, key, rating, response, sale, write_file
+from tests.support.builders import add_parquet_file, archive, event, key, rating, response, sale, write_file
 from tests.support.compare import assert_rows
 from tests.support.failures import Stopped, stop_at
 
+PROD = ("--environment", "PROD")
+
 
 @pytest.fixture
 def root(tmp_path):
@@ -38,7 +40,7 @@ def test_a_stage_is_retried_once_and_a_stopped_run_resumes(spark, root):
     chain = nightly.NightlyRun(spark, paths, Environment.PROD, datetime(2026, 2, 1, 2), *inputs, retry_delay=0)
 
     # Flattening fails once. Ingestion fails for good, but only after it has appended its rows.
-    with stop_at(nightly, "flatten_documents", times=1), stop_at(history_table, "quarantine_unloadable"):
+    with stop_at(nightly, "rebuild_lines", times=1), stop_at(history_table, "quarantine_unloadable"):
         with pytest.raises(Stopped, match="quarantine_unloadable"):
             chain.run()
     assert not list((root / "answers").glob("base_refinada_*"))
@@ -56,24 +58,45 @@ def run(spark, root, monkeypatch):
     return lambda command, *options: cli.main([command, *common, *options])
 
 
-def test_document_commands(spark, root, run):
-    def total(folder):
-        return spark.read.parquet(f"{root}/{folder}").selectExpr("sum(produto_valor_total)").first()[0]
+def total(spark, folder):
+    return spark.read.parquet(str(folder)).selectExpr("sum(produto_valor_total)").first()[0]
 
-    run("flatten")
-    assert total("xml1") == 3
+
+def test_document_commands(spark, root, run):
+    write_file(root / "landing" / "input_test" / "a.xml", sale(9, "2026-01-31", 50.0))
+    run("flatten", *PROD)
+    assert total(spark, root / "xml") == 3
     run("extract", "--responses", f"{root}/responses")
     for command in ("append", "upsert", "compact", "register"):
-        run(command)
-        assert total("xml1") == 6
-    assert spark.table(f"cli_{root.name}.test_arquivos_xml").count() == 3
+        run(command, *PROD)
+        assert total(spark, root / "xml") == 6
+    assert spark.table(f"cli_{root.name}.arquivos_xml").count() == 3
     run("refetch")
     assert spark.read.csv(f"{root}/keys/processed", header=True).count() == 1
-    run("watch")
-    assert total("streamed/lines") == 3
+    write_file(root / "events" / "_a.xml", event(key(2)))
+    run("remove-cancelled", *PROD)
+    assert [spark.read.parquet(f"{root}/{folder}").count() for folder in ("xml", "xml_voided")] == [2, 1]
+    run("watch", *PROD)
+    assert total(spark, root / "streamed/xml/lines") == 3
+    run("flatten")
     run("flatten-month")
-    run("flatten-archives", "--environment", "PROD")
-    assert (total("monthly/folder=202601"), total("xml"), total("xml1")) == (3, 3, 6)
+    run("flatten-archives", *PROD)
+    assert [total(spark, root / folder) for folder in ("monthly/folder=202601", "xml", "xml1")] == [3, 3, 50]
+
+
+def test_each_environment_publishes_its_own_input_and_only_after_success(spark, root, run):
+    database, test_input = f"cli_{root.name}", root / "landing" / "input_test"
+    run("publish", *PROD)
+    for _ in range(2):
+        with pytest.raises(SystemExit, match="1"):
+            run("publish")
+        write_file(test_input / "empty.xml", "")
+    assert not spark.catalog.tableExists(f"{database}.test_arquivos_xml")
+    write_file(test_input / "_new" / "_a.XML", sale(9, "2026-01-31", 50.0, 60.0))
+    run("publish")
+    assert [spark.table(f"{database}.{name}").count() for name in ("arquivos_xml", "test_arquivos_xml")] == [1, 2]
+    logged = spark.read.csv(f"{root}/errors/xml_errors_DEV_20260201.csv", header=True)
+    assert_rows(logged.select("file_path", "reason"), [("input_test/empty.xml", "malformed")])
 
 
 def test_answer_commands(spark, root, run):
@@ -91,10 +114,16 @@ def test_answer_commands(spark, root, run):
 
 
 def test_nightly_command(root, run, capsys):
-    run("nightly", "--responses", f"{root}/responses", "--replies", f"{root}/replies")
+    run("nightly", "--responses", f"{root}/responses", "--replies", f"{root}/replies", *PROD)
     assert "refine" in capsys.readouterr().out
 
 
+def test_a_night_that_rejects_every_file_ends_in_failure(root, run):
+    write_file(root / "landing" / "input_test" / "a.xml", "<cut")
+    with pytest.raises(SystemExit, match="1"):
+        run("nightly", "--responses", f"{root}/responses", "--replies", f"{root}/replies")
+
+
 def test_query_command(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["query", "answers_by_origin", f"{data_root}/sf0.001", "--output", f"{tmp_path}/result"])

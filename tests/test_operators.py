@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carimbo.operators import graph
 from carimbo.operators.dedupe import distinct_rows, latest_per_key
 from carimbo.operators.graph import connected_components, follow_parents
-from carimbo.operators.joins import as_of_join, salted_join
+from carimbo.operators.joins import as_of_join, lookup_join, salted_join
 from carimbo.operators.ordering import cut_into_batches, exact_median, number_rows, running_totals, with_previous
 from carimbo.operators.similarity import nearest_sets
 from carimbo.sources.scratch import materialize
@@ -102,19 +102,36 @@ def test_exact_median(spark, skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, skewed, how):
+def test_skew_joins_equal_a_plain_join(spark, skewed, how):
     facts = skewed_frame(spark, skewed)
     lookup = frame(spark, "g string, note int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("absent", 5)])
     assert_rows(salted_join(facts, lookup, ["g"], how, rows_per_task=20), rows_of(facts.join(lookup, "g", how)))
+    assert_rows(lookup_join(facts, lookup, ["g"], how), rows_of(facts.join(lookup, "g", how)))
 
 
-def test_salted_join_spreads_identical_rows(spark):
-    facts = spark.range(0, 3200, 1, 16).selectExpr("id div 3200 AS k")
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_salted_join_spreads_identical_rows(spark, partitions):
+    facts = spark.range(0, 3200, 1, partitions).selectExpr("id div 3200 AS k")
     lookup = spark.range(3).selectExpr("id AS k", "id AS note")
     assert largest_task(facts.join(lookup, "k")) == 3200
     assert largest_task(salted_join(facts, lookup, ["k"], rows_per_task=100)) <= 1000
 
 
+def test_few_rows_that_make_many_pairs_are_spread_over_the_cores(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": True, "spark.sql.autoBroadcastJoinThreshold": "10m"})
+    left, right = (spark.range(0, 300, 1, 1).selectExpr("id div 300 AS k", f"id AS {name}") for name in "ab")
+    assert largest_task(salted_join(left, right, ["k"], rows_per_task=1_000)) < 300 * 300 / 4
+
+
+def test_a_hot_key_is_split_although_its_lookup_was_just_aggregated(spark, configure):
+    small = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    configure({f"spark.sql.adaptive.{name}": size for name, size in small.items()})
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": False})
+    facts = spark.range(0, 20_000, 1, 8).selectExpr("id div 20000 AS k", "id")
+    assert largest_task(facts.join(facts.groupBy("k").count(), "k")) == 20_000
+    assert largest_task(lookup_join(facts, facts.groupBy("k").count(), ["k"])) < 10_000
+
+
 def test_as_of_join(spark, chance):
     def moment():
         return datetime(2026, 1, 1) + timedelta(hours=6 * chance.randrange(40))

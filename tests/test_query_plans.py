@@ -67,6 +67,10 @@ def test_archives_are_scanned_once_for_the_throughput(plan):
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, 1)
 
 
+def test_the_as_of_join_reads_the_ratings_twice_at_most(plan):
+    assert len(re.findall(r"Location: .*feedback", plan(answers.feedback_answer_asof))) <= 2
+
+
 @pytest.mark.parametrize(
     "query", [answers.feedback_answer_asof, answers.answers_by_origin, answers.similar_known_errors]
 )

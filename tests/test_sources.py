@@ -1,19 +1,25 @@
 """Reading and writing files, and what is left of them when a write is stopped. All content is made up."""
 
+import hashlib
+import io
 import itertools
 import os
+import zipfile
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from carimbo.sources import layered_table
 from carimbo.sources.archives import read_archive_folder, unpack_archives
 from carimbo.sources.csv_files import read_csv, write_csv
 from carimbo.sources.filesystem import FileSystem
+from carimbo.sources.layered_table import LayeredTable, latest, summed
 from carimbo.sources.parquet_table import ParquetTable
 from carimbo.sources.scratch import materialize, scratch_folder, temporary_scratch
 from carimbo.sources.xml_files import read_xml_folder
@@ -97,25 +103,72 @@ def test_a_labeled_change_is_made_once_even_after_a_stop(spark, tmp_path):
     assert content(table) == [(1, 1, "a"), (2, 1, "a"), (3, 1, "b")]
 
 
-def test_upsert_rewrites_only_the_files_with_its_keys_and_keeps_them(spark, tmp_path):
+def test_a_merge_rewrites_only_the_files_with_its_keys_and_keeps_them(spark, tmp_path):
     folder = tmp_path / "with space"
     table = daily_table(spark, folder, (1, 1, "a: 100%"), (2, 5, "a: 100%"), (3, 1, "b"))
     files = {path.name: path for path in folder.rglob("*.parquet") if path.parent.name == "day=b"}
     count = len(list(folder.rglob("*.parquet")))
-    table.upsert(frame(spark, SCHEMA, [(1, 2, "c"), (2, 4, "c")]), ["k"], ["version"])
+    news = frame(spark, SCHEMA, [(1, 2, "c"), (2, 4, "c")])
+    table.merge(news.select("k"), lambda stored: latest(["k"], ["version"])(stored.union(news)))
     assert content(table) == [(1, 2, "c"), (2, 5, "a: 100%"), (3, 1, "b")]
     assert all(path.exists() for path in files.values())
     assert len(list(folder.rglob("*.parquet"))) == count + 2
     assert spark.read.parquet(str(folder)).count() == 3
 
 
+def test_a_registered_table_misses_no_partition_at_any_stop(spark, tmp_path):
+    for step in itertools.count(1):
+        table = daily_table(spark, tmp_path / str(step), (1, 1, "a"), (2, 1, "b"))
+        spark.sql(f"CREATE TABLE stopped_{step} ({SCHEMA}) USING parquet PARTITIONED BY (day) LOCATION '{table.path}'")
+        spark.sql(f"REPAIR TABLE stopped_{step}")
+        try:
+            with stop_at(FileSystem, "rename", step):
+                table.replace(frame(spark, SCHEMA, [(1, 2, "a"), (2, 2, "b")]))
+            break
+        except Stopped:
+            assert {row.k for row in spark.table(f"stopped_{step}").collect()} == {1, 2}
+    assert_rows(spark.table(f"stopped_{step}"), [(1, 2, "a"), (2, 2, "b")])
+    assert step > 5
+
+
 def test_sums_treat_null_as_a_key(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), "k int, n bigint")
+    table = LayeredTable(spark, str(tmp_path), "k int, n bigint", summed(["k"]))
     for _ in range(2):
-        table.add_up(frame(spark, "k int, n bigint", [(None, 1), (None, 2)]), ["k"])
+        table.add(frame(spark, "k int, n bigint", [(None, 1), (None, 2)]))
     assert_rows(table.read(), [(None, 6)])
 
 
+def test_a_small_change_rewrites_nothing_of_a_large_table(spark, tmp_path):
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    table = LayeredTable(spark, str(tmp_path), "k bigint, version int", latest(["k"], ["version"]))
+    table.add(spark.range(200_000).selectExpr("id AS k", "1 AS version"))
+    table.add(spark.range(0, 200_000, 2_000).selectExpr("id AS k", "2 AS version"))
+    assert stored_rows() == 200_100
+    assert_rows(table.read().groupBy("version").count(), [(1, 199_900), (2, 100)])
+    assert_rows(table.look_up(frame(spark, "k bigint", [(0,), (1,), (-1,)])), [(0, 2), (1, 1)])
+
+
+def test_layers_are_folded_by_generation_even_across_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered_table, "LAYERS_PER_FOLD", 2)
+    table = LayeredTable(spark, str(tmp_path), "k int, n bigint", summed(["k"]))
+    one = frame(spark, "k int, n bigint", [(1, 1)])
+    table.add(one, "0")
+    with pytest.raises(Stopped), stop_at(FileSystem, "rename", 6):
+        table.add(one, "1")
+    for label in "1234":
+        table.add(one, label)
+    assert_rows(table.entries().select("n"), [(4,), (1,)])
+
+
+def test_no_landed_file_is_passed_over(spark, tmp_path):
+    texts = {"ok.xml": "<a/>", "empty.xml": "", "_u.xml": "<b/>", "_sub/v.xml": "<c/>", ".ação [1]/%20#*.xml": "<d/>"}
+    for name, text in texts.items():
+        write_file(tmp_path / "_landing 100%" / name, text)
+    assert_rows(read_xml_folder(spark, f"{tmp_path}/_landing 100%").drop("landed_at"), texts.items())
+
+
 def test_xml_folder_is_read_at_any_depth_and_in_any_case(spark, tmp_path):
     landing = tmp_path / "landing zone"
     for name, body in {"202512/a b/1.XML": "<a>é</a>", "202601/2.xml": b"\xe9", "202601/3.xml.tmp": "<a/>"}.items():
@@ -133,6 +186,22 @@ def test_zip_folder_is_numbered_by_arrival(spark, tmp_path):
     assert_rows(members.select("batch_id", "outcome", "content"), [(1, "xml", b"<a/>"), (2, "bad_archive", None)])
 
 
+def test_a_zip_file_of_zero_bytes_is_a_bad_archive(spark, tmp_path):
+    write_file(tmp_path / "_empty.zip", "")
+    assert_rows(unpack_archives(read_archive_folder(spark, str(tmp_path))).select("outcome"), [("bad_archive",)])
+
+
+def test_a_member_of_over_a_gigabyte_is_checked_like_any_other(spark):
+    body, digest, block = io.BytesIO(), hashlib.md5(), b" " * 2**20
+    packed = zipfile.ZipFile(body, "w", zipfile.ZIP_DEFLATED, compresslevel=1)
+    with packed, packed.open("a.xml", "w") as member:
+        for _ in range(1025):
+            member.write(block)
+            digest.update(block)
+    members = unpack_archives(frame(spark, "download_batches", [{"zip_bytes": body.getvalue()}]), with_bytes=False)
+    assert_rows(members.select("outcome", "size_bytes", "content_md5"), [("xml", 1025 * 2**20, digest.hexdigest())])
+
+
 def test_no_damage_to_an_archive_fails_the_job(spark):
     # Every byte of a made-up archive is spoiled in turn.
     whole = archive(("é.xml", "<a/>"))
