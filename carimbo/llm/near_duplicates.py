@@ -3,34 +3,45 @@
 Documents that share a band lie in one bucket. A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Documents with equal shingle sets are linked, and one of them stands for all.
-2. Each document is compared with one leader: the most central document in any of its buckets. It joins the leader's
-   clan if they are similar enough, and otherwise founds its own. That settles most groups in linear time.
-3. Buckets that still span several clans are gathered into arenas. A document leaves its arena if a count of the
-   shingles that only its own clan has proves that it can link to no other clan.
+2. Each document is compared with one leader, the most central document in any of its buckets: first by the estimate
+   from their sketches, then in full. It joins the leader's clan if they are linked, and otherwise founds its own.
+   That settles most groups in linear time.
+3. Buckets that still span several clans are gathered into arenas. There a set is written as its difference from
+   the arena's leader, which loses nothing and is short for a near copy. A document leaves if the shingles that
+   only its own clan has prove that it can link to no other.
 4. What remains is compared in tiles of bounded size, each of which gives only the links that join two clans.
 
-Every comparison first estimates the similarity from the sketches. No bucket is capped, and no candidate dropped.
+No bucket is capped, and no candidate is dropped.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carimbo.llm import hyperminhash
-from carimbo.llm.arrays import list_array, offsets_of
+from carimbo.llm.arrays import list_array, offsets_of, owners, runs
 from carimbo.llm.hyperminhash import BUCKETS, set_sizes, shingle_sets
-from carimbo.llm.texts import map_texts, text_slices, whole_text
+from carimbo.llm.texts import SLICE_BYTES, map_texts, whole_text
 from carimbo.operators.graph import connected_components
-from carimbo.sources.scratch import materialize
+from carimbo.operators.joins import lookup_join
+from carimbo.sources.scratch import materialize, materialize_alone
 
-# A tile compares two blocks of about this many shingles. A document counts for at least MIN_WEIGHT of them.
+Count = int | np.ndarray | Column
+
+# A tile compares two blocks of at most about this many differing shingles. A document counts for at least MIN_WEIGHT.
 BLOCK_SHINGLES = 1 << 19
-MIN_WEIGHT = 1 << 10
+MIN_WEIGHT = 1 << 8
+# Short differences are cheap to send to many tiles, so they are spread over tasks long before a block is full.
+SMALL_BLOCK_ROWS = 32
+MAX_SMALL_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -44,14 +55,18 @@ class Similarity:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"shingles need a word, and the threshold must be above 0 and at most 1: {self}")
 
-    def reached(self, shared: int | Column, sizes: int | Column) -> bool | Column:
+    def reached(self, shared: Count, sizes: Count) -> bool | np.ndarray | Column:
         """Whether sets that share so many shingles, and whose sizes add up to ``sizes``, are linked. Exact."""
-        numerator, denominator = Fraction(str(self.threshold)).limit_denominator(10**6).as_integer_ratio()
+        numerator, denominator = self._ratio
         return denominator * shared >= numerator * (sizes - shared)
 
     def links(self, left: np.ndarray, right: np.ndarray) -> bool:
         return self.reached(len(np.intersect1d(left, right, assume_unique=True)), len(left) + len(right))
 
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -68,7 +83,7 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
     summaries = materialize(_summarize(texts, similarity))
-    components = _components(texts, summaries, similarity, block_shingles)
+    components = materialize_alone(docs.sparkSession, lambda: _components(texts, summaries, similarity, block_shingles))
     return summaries.join(components, "id", "left").select(
         F.col("id").alias(key),
         "n_shingles",
@@ -84,11 +99,12 @@ def drop_near_duplicates(
 
     Of rows that share a key one stays, chosen by a hash of the text. Rows without a key all stay.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
-    copies = _components(texts, materialize(_summarize(texts, similarity)), similarity, BLOCK_SHINGLES)
+    groups = near_duplicate_groups(docs, similarity, key, text)
+    copies = groups.where("NOT kept").select(F.col(key).alias("id")).distinct()
     rows = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("draw"), F.struct("*").alias("row"))
     unique = rows.where("id IS NOT NULL").groupBy("id").agg(F.min_by("row", "draw").alias("row"))
-    kept = unique.join(copies, "id", "left").where("component IS NULL")
+    # An anti join would be moved below the aggregation, and shuffle repeated rows before they are reduced.
+    kept = unique.join(copies.withColumn("copy", F.lit(True)), "id", "left").where("copy IS NULL")
     return kept.select("row.*").union(docs.where(F.col(key).isNull()))
 
 
@@ -101,19 +117,19 @@ def _components(texts: DataFrame, summaries: DataFrame, similarity: Similarity,
     proposals = members.groupBy("id").agg(F.max("leader").getField("id").alias("leader"))
     candidates = materialize(_with_sketches(texts.join(proposals, "id"), similarity))
     clans = materialize(_follow_leaders(candidates, similarity))
-    contenders = materialize(_contenders(_arenas(members, clans), candidates, similarity))
+    differences = materialize(_differences(_arenas(members, clans), candidates, similarity))
     links = (
         equal.select("id", "other")
         .union(clans.select("id", "clan"))
-        .union(_compare_in_tiles(contenders, candidates, similarity, block_shingles))
+        .union(_compare_in_tiles(materialize(_contenders(differences, similarity)), similarity, block_shingles))
     )
     components = connected_components(materialize(links.toDF("node", "other").where("node != other")))
     return components.where("node != component").withColumnRenamed("node", "id")
 
 
-def _attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def _attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Join an aggregate to rows. Once it is written down, adaptive execution can split a hot key of the rows."""
-    return rows.join(materialize(lookup), key, how)
+    return rows.join(materialize(lookup), key)
 
 
 def _summarize(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,7 +170,8 @@ def _with_sketches(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.StructArray.from_arrays([set_sizes(sets), registers], ["n_shingles", "registers"])
 
     sketch = map_texts("text", sketches, "n_shingles long, registers binary")
-    return candidates.distinct().withColumn("sketch", sketch).select(*candidates.columns, "sketch.*")
+    is_first = (F.row_number().over(Window.partitionBy("id").orderBy("text")) == 1).alias("first_text")
+    return candidates.distinct().select("*", is_first, sketch.alias("sketch")).select("*", "sketch.*").drop("sketch")
 
 
 def _follow_leaders(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -167,10 +184,7 @@ def _follow_leaders(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
-        verdicts = []
-        for rows in text_slices(left):
-            verdicts += map(similarity.links, *(shingle_sets(side[rows], similarity.width) for side in (left, right)))
-        return pa.array(verdicts, pa.bool_())
+        return pa.array([similarity.links(*sets) for sets in _set_pairs(left, right, similarity)], pa.bool_())
 
     leaders = candidates.selectExpr(
         "id AS leader", "registers AS its_registers", "n_shingles AS its_shingles", "text AS its_text"
@@ -199,55 +213,64 @@ def _arenas(members: DataFrame, clans: DataFrame) -> DataFrame:
     labelled = members.join(clans, "id")
     leading_clan = F.max(F.when(F.col("id") == F.col("leader.id"), F.col("clan")))
     buckets = labelled.groupBy("bucket").agg(leading_clan.alias("arena"), F.expr("min(clan) != max(clan) AS open"))
-    return materialize(_attach(labelled, buckets.where("open"), "bucket").select("arena", "id", "clan").distinct())
+    return _attach(labelled, buckets.where("open"), "bucket").select("arena", "id", "clan").distinct()
 
 
-def _contenders(arenas: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of the arenas, with ``n_shingles``, whose document may still link to another clan.
+def _differences(arenas: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each document's ``n_shingles``, and those that are ``extra`` or ``missing`` beside its arena's leader."""
 
-    A shingle that all of a clan have here, and nobody else, is shared with no other clan. A document stays if its
-    other shingles could be enough for the smallest document of the arena. This is what keeps boilerplate, and
-    heavily edited copies of a popular text, from being compared with everything that resembles them.
-    """
+    @F.arrow_udf("extra array<long>, missing array<long>")
+    def subtract(own: pa.Array, leading: pa.Array) -> pa.Array:
+        extra, missing = [], []
+        for left, right in _set_pairs(own, leading, similarity):
+            extra.append(np.setdiff1d(left, right, assume_unique=True))
+            missing.append(np.setdiff1d(right, left, assume_unique=True))
+        return pa.StructArray.from_arrays([_as_lists(extra), _as_lists(missing)], ["extra", "missing"])
 
-    def shingles(batch: pa.Array) -> pa.Array:
-        sets = shingle_sets(batch, similarity.width)
-        return list_array(np.concatenate(sets).view(np.int64), offsets_of(set_sizes(sets)))
+    leaders = candidates.where("first_text").selectExpr("id AS arena", "text AS its_text")
+    pairs = arenas.join(candidates, "id").join(leaders, "arena").withColumn("difference", subtract("text", "its_text"))
+    return pairs.select("arena", "id", "clan", "n_shingles", "difference.*")
 
-    involved = arenas.select("id", "clan").distinct().join(candidates, "id")
-    holders = (
-        involved.select("clan", map_texts("text", shingles, "array<long>").alias("shingles"))
-        .select("clan", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("clan").alias("clan"), F.max("clan").alias("last"), F.count("*").alias("holders"))
-    )
+
+def _contenders(differences: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows whose document may still link to another clan of its arena.
+
+    A shingle that all of a clan have, and nobody else in the arena, is shared with no other clan. A document stays
+    if its other shingles could be enough for the arena's smallest document. This is what keeps boilerplate, and
+    heavily edited copies of a popular text, from being compared with everything that resembles them.
+    """
+    clan_sizes = differences.groupBy("arena", "clan").agg(F.count("*").alias("holders"))
     exclusive = (
-        holders.where("clan = last")
-        .groupBy("clan", "holders")
+        differences.select("arena", "clan", F.explode("extra").alias("shingle"))
+        .groupBy("arena", "shingle")
+        .agg(F.min("clan").alias("clan"), F.max("clan").alias("last"), F.count("*").alias("holders"))
+        .where("clan = last")
+        .groupBy("arena", "clan", "holders")
         .agg(F.count("*").alias("exclusive"))
-        .join(involved.groupBy("clan").agg(F.count("*").alias("holders")), ["clan", "holders"])
+        .join(clan_sizes, clan_sizes.columns)
     )
-    sized = _attach(arenas.join(candidates.select("id", "n_shingles"), "id"), exclusive, "clan", "left")
-    sized = sized.withColumn("shareable", F.col("n_shingles") - F.coalesce("exclusive", F.lit(0)))
-    smallest = arenas.join(candidates, "id").groupBy("arena").agg(F.min("n_shingles").alias("smallest"))
-    best_partner = F.greatest("smallest", "shareable")
-    possible = similarity.reached(F.col("shareable"), F.col("n_shingles") + best_partner)
-    return _attach(sized, smallest, "arena").where(possible).select("arena", "id", "clan", "n_shingles")
+    smallest = differences.groupBy("arena").agg(F.min("n_shingles").alias("smallest"))
+    shareable = F.col("n_shingles") - F.coalesce("exclusive", F.lit(0))
+    possible = similarity.reached(shareable, F.col("n_shingles") + F.greatest("smallest", shareable))
+    bounded = lookup_join(lookup_join(differences, exclusive, ["arena", "clan"], "left"), smallest, ["arena"])
+    return bounded.where(possible).selectExpr("arena", "id", "clan", "n_shingles", "concat(extra, missing) AS differs")
 
 
-def _compare_in_tiles(
-    contenders: DataFrame, candidates: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
+def _compare_in_tiles(contenders: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Links ``(clan, other)`` within the arenas.
 
     An arena's own clan and its guests are dealt into blocks apart, the guests' first. A tile is a block of guests
     with any block from there on, so the own clan, which is usually the bulk, is never compared with itself.
     """
-    is_guest = F.col("clan") != F.col("arena")
+    is_guest, length = F.col("clan") != F.col("arena"), F.size("differs")
 
     def blocks_for(side: Column) -> Column:
-        weight = F.least(F.greatest("n_shingles", F.lit(MIN_WEIGHT)), F.lit(block_shingles))
-        return F.ceil(F.sum(F.when(side, weight).otherwise(0)) / block_shingles)
+        def total(value: Column) -> Column:
+            return F.sum(F.when(side, value).otherwise(0))
+
+        needed = total(F.least(F.greatest(length, F.lit(MIN_WEIGHT)), F.lit(block_shingles))) / block_shingles
+        affordable = F.least(F.lit(MAX_SMALL_BLOCKS), block_shingles / (total(length) + 1))
+        return F.ceil(F.greatest(needed, F.least(F.count_if(side) / SMALL_BLOCK_ROWS, affordable)))
 
     layouts = contenders.groupBy("arena").agg(
         blocks_for(is_guest).alias("guests"),
@@ -256,9 +279,8 @@ def _compare_in_tiles(
     )
     block = F.expr("IF(clan != arena, pmod(xxhash64(id), guests), guests + pmod(xxhash64(id), hosts))")
     partners = F.explode(F.expr("sequence(0L, guests + IF(clan != arena, hosts, 0) - 1)"))
-    placed = _attach(contenders.drop("n_shingles"), layouts.where("open"), "arena").withColumn("block", block)
-    tiled = placed.join(candidates, "id").select(
-        "arena", "clan", "block", "text", "n_shingles", "registers", partners.alias("partner")
+    tiled = _attach(contenders, layouts.where("open"), "arena").select(
+        "arena", "clan", "n_shingles", "differs", block.alias("block"), partners.alias("partner")
     )
     tiles = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
@@ -269,21 +291,37 @@ def _compare_in_tiles(
 
 
 def _link_clans(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare the two blocks of a tile, skipping pairs that are connected already. Gives fewer links than rows."""
+    """Compare the two blocks of a tile exactly. Gives only links between clans not yet connected: fewer than rows.
+
+    Two sets differ in just the shingles in which one of them, but not the other, differs from the leader.
+    """
     clans, blocks, sizes = (np.asarray(tile[name]) for name in ("clan", "block", "n_shingles"))
-    registers = _registers(tile["registers"].combine_chunks())
-    sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)
-    merged, waiting, links = clans.copy(), blocks == tile["high"][0].as_py(), []
-    for row in np.flatnonzero(blocks == tile["low"][0].as_py()):
-        waiting[row] = False
-        others = np.flatnonzero(waiting & (merged != merged[row]))
-        sketches = registers[row], registers[others], sizes[row], sizes[others]
-        for other in others[hyperminhash.may_reach(*sketches, similarity.threshold)].tolist():
-            if merged[other] != merged[row] and similarity.links(sets[row], sets[other]):
+    differs = tile["differs"].combine_chunks()
+    lengths, codes = np.asarray(differs.value_lengths()), np.asarray(differs.flatten().dictionary_encode().indices)
+    offsets = offsets_of(lengths)
+    holders, first_holder = owners(offsets)[np.argsort(codes)], offsets_of(np.bincount(codes))
+    merged, links = clans.copy(), []
+    for row in np.flatnonzero(blocks == blocks.min()):
+        own = codes[offsets[row] : offsets[row + 1]]
+        counts = first_holder[own + 1] - first_holder[own]
+        places = np.repeat(first_holder[own] - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+        apart = lengths[row] + lengths - 2 * np.bincount(holders[places], minlength=len(clans))
+        linked = similarity.reached((sizes[row] + sizes - apart) // 2, sizes[row] + sizes)
+        for other in np.flatnonzero(linked & (merged != merged[row])):
+            if merged[other] != merged[row]:
                 links.append((clans[row], clans[other]))
                 merged[merged == merged[other]] = merged[row]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["clan", "other"])
 
 
+def _set_pairs(left: pa.Array, right: pa.Array, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for rows in runs(np.asarray(pc.binary_length(left)) + np.asarray(pc.binary_length(right)), SLICE_BYTES):
+        yield from zip(shingle_sets(left[rows], similarity.width), shingle_sets(right[rows], similarity.width))
+
+
+def _as_lists(sets: list[np.ndarray]) -> pa.Array:
+    return list_array(np.concatenate(sets).view(np.int64), offsets_of(set_sizes(sets)))
+
+
 def _registers(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, BUCKETS)

@@ -28,7 +28,7 @@ def brute_force(rows: list[tuple[int, str | None]], width: int, percent: int) ->
 def _edited(text: str, edits: int, draw: random.Random) -> str:
     words = text.split()
     for place in draw.sample(range(len(words)), edits):
-        words[place] = f"edit{draw.randrange(10**6)}"
+        words[place] = f"edit{draw.randrange(draw.choice([2, 10**6]))}"
     return " ".join(words)
 
 
@@ -62,7 +62,7 @@ def test_short_texts_do_not_share_bands_through_their_empty_buckets():
     assert len(np.unique(keys)) == keys.size
 
 
-@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(3, 85, 12_000), (5, 80, 10**6)])
+@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(3, 85, 3_000), (5, 80, 10**6)])
 def test_groups_equal_brute_force(spark, configure, width, percent, block_shingles):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     draw = random.Random(width)
