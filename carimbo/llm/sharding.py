@@ -3,14 +3,19 @@
 The rows lie in blocks. A matrix says how many rows each block sends to each shard, and is drawn from the
 distribution that a uniform permutation would give it: the multivariate hypergeometric one (Gustedt, "Efficient
 Sampling of Random Permutations", 2008). Blocks are permuted, cut by the matrix and exchanged, and shards are
-permuted again. Nothing is sorted globally, and no task ever holds a whole shard.
+permuted again. The first permutation needs only the rows' random numbers, so the rows themselves move once.
+Nothing is sorted globally, and no task ever holds a whole shard.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carimbo.llm.draws import with_draws
 from carimbo.llm.literals import constant
+from carimbo.sources.scratch import materialize
 
 BLOCK_ROWS = 2_000
 # Bounds the matrix, which is drawn on the driver and broadcast. Beyond it the blocks grow instead.
@@ -30,25 +35,23 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError(f"at least one shard is needed, not {shards}")
-    blocks = min(rows.count() // block_rows + 1, max(MAX_CELLS // shards, MIN_BLOCKS_ALLOWED))
-    drawn = rows.select(F.xxhash64(F.lit(seed), key).alias("draw"), F.struct("*").alias("row"))
-    blocked = drawn.withColumn("block", F.pmod("draw", F.lit(blocks)))
-    sizes = dict(blocked.groupBy("block").count().collect())
-    matrix = communication_matrix([sizes.get(block, 0) for block in range(blocks)], shards, seed)
-
-    ranked = blocked.withColumn("rank", _place("draw", "block"))
-    cells = F.broadcast(_cells(rows.sparkSession, matrix))
-    sent = ranked.join(cells, "block").where("rank >= first_rank AND rank < end_rank")
+    drawn = with_draws(rows.select(F.col(key).alias("key"), F.struct("*").alias("row")), seed)
+    draws = materialize(drawn.select("draw"))
+    blocks = min(draws.count() // block_rows + 1, max(MAX_CELLS // shards, MIN_BLOCKS_ALLOWED))
+    block = F.pmod("draw", F.lit(blocks))
+    cuts = F.broadcast(materialize(_cut_blocks(draws.withColumn("block", block), blocks, shards, seed)))
 
     # A shard is permuted in parts: rows fall into random parts, and a part starts where those before it end.
-    parts = -(-blocks // shards)
-    redrawn = sent.select("row", "shard", F.xxhash64(F.lit(seed), "block", "rank").alias("draw"))
-    received = redrawn.withColumn("part", F.pmod("draw", F.lit(parts)))
+    def routed(some: DataFrame) -> DataFrame:
+        sent = some.withColumn("block", block).join(cuts, "block").where("draw BETWEEN first_draw AND last_draw")
+        redrawn = sent.withColumn("draw", F.xxhash64("draw"))
+        return redrawn.withColumn("part", F.pmod("draw", F.lit(math.ceil(blocks / shards))))
+
     first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")
-    starts = received.groupBy("shard", "part").count().select("shard", "part", first_slot.alias("first_slot"))
-    placed = received.join(F.broadcast(starts), ["shard", "part"])
+    starts = routed(draws).groupBy("shard", "part").count().select("shard", "part", first_slot.alias("first_slot"))
+    placed = routed(drawn).join(F.broadcast(starts), ["shard", "part"])
+    slotted = placed.select("row", "shard", (F.col("first_slot") + _place("shard", "part")).alias("slot"))
     carried = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot"))
-    slotted = placed.select("row", "shard", (F.col("first_slot") + _place("draw", "shard", "part")).alias("slot"))
     return slotted.select(*carried, "shard", "slot")
 
 
@@ -84,6 +87,19 @@ def _draw_without_replacement(urn: np.ndarray, wanted: int, random: np.random.Ge
     return taken
 
 
+def _cut_blocks(draws: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
+    """Permute each block by its draws and cut it by the matrix. Gives each cell's ``first_draw`` and ``last_draw``."""
+    sizes = dict(draws.groupBy("block").count().collect())
+    matrix = communication_matrix([sizes.get(block, 0) for block in range(blocks)], shards, seed)
+    return (
+        draws.withColumn("rank", _place("block"))
+        .join(F.broadcast(_cells(draws.sparkSession, matrix)), "block")
+        .where("rank >= first_rank AND rank < end_rank")
+        .groupBy("block", "shard")
+        .agg(F.min("draw").alias("first_draw"), F.max("draw").alias("last_draw"))
+    )
+
+
 def _cells(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     """The matrix as rows: a block's ranks from ``first_rank`` up to ``end_rank`` go to the shard."""
     blocks, shards = np.nonzero(matrix)
@@ -93,5 +109,5 @@ def _cells(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return listed.selectExpr("cell[0] block", "int(cell[1]) shard", "cell[2] first_rank", "cell[3] end_rank")
 
 
-def _place(order: str, *group: str) -> Column:
-    return F.row_number().over(Window.partitionBy(*group).orderBy(order)).cast("long") - 1
+def _place(*group: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*group).orderBy("draw")).cast("long") - 1
