@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carimbo.llm.draws import with_draws
 from carimbo.llm.texts import ROW_BYTES, text_slices, whole_text
 from carimbo.llm.token_ids import ID_TYPE, TextEncoder
 
@@ -32,13 +33,13 @@ def pack_documents(
     its ``start`` in the document, its ``length``, ``doc_tokens``, its ``ids`` as little-endian 32-bit integers,
     its ``sequence_id`` and its ``offset`` there. Sequence ids are unique but have gaps between groups.
 
-    A hash of seed, key and text deals the documents into groups of about ``group_bytes``. So the result does not
+    A hash of seed and key deals the documents into groups of about ``group_bytes``. So the result does not
     depend on the input's layout, and neither one source nor many copies of a text fill one group. The texts are
     shuffled once, before they are encoded, as they are smaller than their ids.
 
-    A null or empty text is just the end id. Repeated rows are each packed, and a null key is carried along.
-    Pieces of equal length are placed in the order of the hash. An empty table gives no rows. Other columns are
-    not read.
+    A null or empty text is just the end id. Rows with equal or null keys are each packed, in groups of their own
+    drawing. Pieces of equal length are placed in the order of the hash. An empty table gives no rows. Other columns
+    are not read.
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one id, not {capacity}")
@@ -54,7 +55,7 @@ def pack_documents(
         sequence_ids = (group["group"][0].as_py() << 32) + bins
         return pieces.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
-    drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "key", "text"))
+    drawn = with_draws(texts, seed)
     grouped = drawn.withColumn("group", F.pmod("draw", F.lit(size // group_bytes + 1))).groupBy("group")
     schema = f"key {texts.schema['key'].dataType.simpleString()}, {_PIECE_COLUMNS}"
     return grouped.applyInArrow(pack, schema).withColumnRenamed("key", key)

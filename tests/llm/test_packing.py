@@ -3,17 +3,29 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from carimbo.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
 from carimbo.llm.queries import WORD_TOKENIZER
-from carimbo.llm.token_ids import ID_TYPE, TextEncoder
+from carimbo.llm.token_ids import ID_TYPE, TextEncoder, WordEncoder
 from carimbo.llm.vocabulary import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_rows, rows_of
 
+WORD_PARTS = [*"aZéÉßÿÞ., \n'sİ\u0301", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@pytest.fixture(scope="module")
+def library():
+    return Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+
+
+@pytest.fixture(scope="module")
+def by_word(library):
+    return WordEncoder(library)
+
 
 @pytest.fixture(scope="module")
 def encoder():
@@ -38,7 +50,13 @@ def test_ids_equal_the_library(name):
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
-def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, encoder):
+@settings(deadline=None, max_examples=500)
+@given(st.text() | st.text(st.characters(max_codepoint=0x17F)) | st.lists(st.sampled_from(WORD_PARTS)).map("".join))
+def test_word_by_word_encoding_equals_the_library_on_any_text(by_word, library, text):
+    assert by_word.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, encoder, library):
     texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(seed, 5 + seed % 150) for seed in range(600))]
     docs = documents(spark, enumerate(texts), "group", "draw", "ids", "key")
     pieces = rows_of(pack_documents(docs, encoder, 2, 512, group_bytes=250_000).orderBy("start"))
@@ -47,7 +65,6 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, encoder):
         assert piece["start"] == len(spelled[piece["doc_id"]]) and len(piece["ids"]) == 4 * piece["length"]
         spelled[piece["doc_id"]] += np.frombuffer(piece["ids"], ID_TYPE).tolist()
         sequences[piece["sequence_id"]] += range(piece["offset"], piece["offset"] + piece["length"])
-    library = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
     assert spelled == {key: [*library.encode(text or "").ids, 2] for key, text in enumerate(texts)}
     assert all(piece["doc_tokens"] == len(spelled[piece["doc_id"]]) for piece in pieces)
     assert all(sorted(places) == list(range(len(places))) and len(places) <= 512 for places in sequences.values())
@@ -62,6 +79,12 @@ def test_repeated_rows_and_null_keys_are_each_packed(spark, encoder):
     assert_rows(places, [(1, 2, 0, 0), (1, 2, 0, 2), (None, 1, 1, 0)])
 
 
+def test_many_repeats_of_one_row_do_not_fill_one_group(spark, encoder):
+    pieces = pack_documents(documents(spark, [(1, "the")] * 1_000), encoder, 2, group_bytes=60_000)
+    sizes = [row["count"] for row in pieces.selectExpr("sequence_id >> 32 AS group").groupBy("group").count().collect()]
+    assert sum(sizes) == 1_000 and max(sizes) < 200
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, encoder):
     pieces = pack_documents(documents(spark, enumerate(["a a a a a a", "a a a", ""])), encoder, 2, 9)
     more = pack_documents(documents(spark, [(0, "a a")]), encoder, 2, 9)
