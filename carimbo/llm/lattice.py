@@ -60,7 +60,7 @@ class Lattice:
 
     def __init__(self, spans: pa.Array, model: UnigramModel) -> None:
         self.n_spans, self._scores = len(spans), model.scores
-        self._link(model, *self._lay_out(spans))
+        self._order_edges(*self._find_edges(model, *self._lay_out(spans)))
         self.forward = np.zeros(len(self.first_edge) - 1)
         for nodes, edges in self._by_level(range(1, len(self._levels) - 1)):
             weights = self.forward[self.source[edges]] + self._scores[self.piece[edges]]
@@ -101,8 +101,8 @@ class Lattice:
         span_start = offsets[longest_first][nodes - self._levels[level]]
         return data[span_start + level - 1], (nodes - widths[level - 1]).astype(np.int32)
 
-    def _link(self, model: UnigramModel, last_byte: np.ndarray, previous: np.ndarray) -> None:
-        """Find the pieces that end at each node, by reading backwards from all nodes at once."""
+    def _find_edges(self, model: UnigramModel, last_byte: np.ndarray, previous: np.ndarray) -> list[np.ndarray]:
+        """Targets, sources and pieces of all edges, found by reading backwards from all nodes at once."""
         targets = np.arange(self.n_spans, len(previous), dtype=np.int32)
         sources, states = targets, np.zeros(len(targets), np.int32)
         one_character = np.ones(len(targets), bool)
@@ -122,10 +122,12 @@ class Lattice:
         # Where no one-character piece ends, a byte piece does. Inside a known character these lead nowhere.
         targets = np.flatnonzero(bare).astype(np.int32)
         found.append((targets, previous[targets], model.vocabulary.byte_ids[last_byte[targets]]))
-        target, source, piece = map(np.concatenate, zip(*found))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    def _order_edges(self, target: np.ndarray, source: np.ndarray, piece: np.ndarray) -> None:
         order = np.argsort(target, kind="stable")
         self.target, self.source, self.piece = target[order], source[order], piece[order]
-        self.first_edge = offsets_of(np.bincount(target, minlength=len(previous)))
+        self.first_edge = offsets_of(np.bincount(target, minlength=self._levels[-1]))
 
     def _by_level(self, levels: Iterable[int]) -> Iterator[tuple[slice, slice]]:
         for level in levels:

@@ -24,6 +24,9 @@ from carimbo.llm.lattice import Lattice, UnigramModel
 from carimbo.llm.texts import SLICE_BYTES, text_slices, whole_text
 from carimbo.llm.vocabulary import Vocabulary
 
+# Samples are decoded and handed to Spark whenever they spell this much text, so that few lie beside the lattice.
+_OUTPUT_BYTES = 1 << 19
+
 _SAMPLE_COLUMNS = (
     "sample int, ids array<int>, log_probability double, perturbed_score double, log_inclusion double, "
     "lossless boolean"
@@ -59,7 +62,7 @@ def sample_segmentations(
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                yield _sample_batch(batch[rows], samples, *shared.value)
+                yield from _sample_batch(batch[rows], samples, *shared.value)
 
     seeded = docs.select(
         F.col(key).alias("key"), F.xxhash64(F.lit(seed), key).alias("seed"), whole_text(text).alias("text")
@@ -247,9 +250,16 @@ def _log_inclusion(margin: float) -> float:
     return margin if margin < -30 else math.log(-math.expm1(-math.exp(min(margin, 30))))
 
 
-def _sample_batch(batch: pa.RecordBatch, samples: int, model: UnigramModel, decoder: Decoder) -> pa.RecordBatch:
+def _sample_batch(
+    batch: pa.RecordBatch, samples: int, model: UnigramModel, decoder: Decoder
+) -> Iterator[pa.RecordBatch]:
     search = GumbelSearch(batch["text"], np.asarray(batch["seed"]).view(np.uint64), model, samples)
-    drawn = [(row, number, *sample) for row in range(len(batch)) for number, sample in enumerate(search.top(row))]
+    for part in runs(np.asarray(pc.binary_length(batch["text"])), max(_OUTPUT_BYTES // samples, 1)):
+        found = ((row, search.top(row)) for row in range(part.start, part.stop))
+        yield _as_rows(batch, [(row, number, *each) for row, own in found for number, each in enumerate(own)], decoder)
+
+
+def _as_rows(batch: pa.RecordBatch, drawn: list[tuple], decoder: Decoder) -> pa.RecordBatch:
     rows, numbers, ids, *scores = map(list, zip(*drawn))
     lists = list_array(np.concatenate(ids), offsets_of(np.array([len(own) for own in ids])))
     columns = {"key": batch["key"].take(rows), "sample": pa.array(numbers, pa.int32()), "ids": lists}
