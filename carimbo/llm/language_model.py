@@ -8,6 +8,7 @@ A smoothed word unigram model of the same training texts is scored beside it, as
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from carimbo.llm.vocabulary import Vocabulary
 from carimbo.sources.scratch import materialize
 
 SMOOTHING = 0.1
-# So many of the commonest words are broadcast, if no longer than COMMON_WORD_BYTES: under 25 MB. All others are
-# joined, so these bounds change the plan and never a score.
+# Up to so many of the commonest words are broadcast, if no longer than COMMON_WORD_BYTES: under 25 MB. All others
+# are joined, so these bounds change the plan and never a score.
 COMMON_WORDS = 1 << 18
 COMMON_WORD_BYTES = 64
 
@@ -151,8 +152,7 @@ def _sum_by_text(texts: DataFrame, word_scores: DataFrame, common_words: int) ->
     Common words, which would be hot keys, are summed where the text is read. That gives one row per text, and each
     of its other words gives a row that the join fills in.
     """
-    short = word_scores.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("occurrences")).limit(common_words).select("word", *_SUMS).toArrow()
+    common = _commonest(word_scores, common_words).select("word", *_SUMS).toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +169,14 @@ def _sum_by_text(texts: DataFrame, word_scores: DataFrame, common_words: int) ->
     return filled.groupBy("key", "digest").agg(F.max("n_words").alias("n_words"), *totals)
 
 
+def _commonest(words: DataFrame, most: int) -> DataFrame:
+    """At most so many short words, from the commonest down. A histogram finds the cut, so no task ranks them all."""
+    short, level = words.where(F.octet_length("word") <= COMMON_WORD_BYTES), F.floor(16 * F.log2("occurrences"))
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    fitting = [step for (step, _), size in zip(histogram, accumulate(size for _, size in histogram)) if size <= most]
+    return short.where(level.isin(fitting))
+
+
 def _sum_common_words(batch: pa.RecordBatch, common: pa.Table) -> pa.Table:
     words = split_words(batch["text"], lower=True)
     place = pc.index_in(words.distinct, common["word"])
