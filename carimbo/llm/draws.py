@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 from carimbo.sources.scratch import materialize
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose key has the lowest hash, or all if there are fewer; written down.
+
+    Hashes far too high to be among those are left out first, so that the task that ranks the rest gets few.
+    """
+    rows = materialize(rows)
+    lot = F.pmod(F.xxhash64(key), F.lit(2**53)) / 2**53
+    return materialize(rows.where(lot * rows.count() < 2 * size + 100).orderBy(lot).limit(size))
+
+
 def with_draws(rows: DataFrame, seed: int) -> DataFrame:
     """Add a 64-bit ``draw`` that no other row has: a hash of the seed and the row's ``key``.
 

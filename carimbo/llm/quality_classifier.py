@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carimbo.llm.arrays import binary_array, bytes_of, offsets_of, owners, per_row, rows_of
+from carimbo.llm.draws import bounded_sample
 from carimbo.llm.text_signals import echoes
 from carimbo.llm.texts import hashes_of, map_texts, split_words, text_slices, whole_text, window_hashes
 
@@ -93,14 +94,9 @@ def train_quality_classifier(
     """
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
-    chosen = (
-        known.groupBy("key")
-        .agg(F.avg("label").alias("label"))
-        .join(texts.select("key").distinct(), "key")
-        .orderBy(F.xxhash64("key"))
-        .limit(max_examples)
-    )
-    shards = min(known.count(), max_examples) // EXAMPLES_PER_SHARD + 1
+    labelled = known.groupBy("key").agg(F.avg("label").alias("label")).join(texts.select("key").distinct(), "key")
+    chosen = bounded_sample(labelled, "key", max_examples)
+    shards = chosen.count() // EXAMPLES_PER_SHARD + 1
     examples = texts.join(F.broadcast(chosen), "key").repartition(shards, "key").persist()
     state = np.zeros((2, (1 << bits) + 1))
     try:
