@@ -11,6 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carimbo.llm.draws import bounded_sample
 from carimbo.llm.literals import constant
 from carimbo.session import unless_set
 
@@ -92,7 +93,8 @@ def train_url_model(
     """
     rows = labelled.select(F.col(url).alias("url"), F.col(label).cast("int").alias("label")).dropna().distinct()
     features = url_features(url_host("url"), url_path("url"), buckets)
-    chosen = rows.orderBy(F.xxhash64("url"), "label").limit(max_examples)
+    # The sample is small enough for one task, which spares every step a shuffle.
+    chosen = bounded_sample(rows, "url", max_examples).coalesce(1)
     examples = chosen.select("label", features.alias("features")).persist()
     try:
         class_sizes = dict(examples.groupBy("label").count().collect())
