@@ -3,9 +3,9 @@
 Documents that share a band lie in one bucket. A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Documents with equal shingle sets are linked, and one of them stands for all.
-2. Each document is compared with one leader, the most central document in any of its buckets: first by the estimate
-   from their sketches, then in full. It joins the leader's clan if they are linked, and otherwise founds its own.
-   That settles most groups in linear time.
+2. A bucket is led by its most central document. Each document is compared with its most frequent leader: first by
+   the estimate from their sketches, then in full. It joins the leader's clan if they are linked, and otherwise
+   founds its own. That settles most groups in linear time.
 3. Buckets that still span several clans are gathered into arenas. There a set is written as its difference from
    the arena's leader, which loses nothing and is short for a near copy. A document leaves if the shingles that
    only its own clan has prove that it can link to no other.
@@ -111,11 +111,10 @@ def drop_near_duplicates(
 def _components(texts: DataFrame, summaries: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """``(id, component)`` for every document that is connected to a smaller id."""
     linkable = summaries.where("id IS NOT NULL AND n_shingles > 0")
-    classes = linkable.groupBy("digest").agg(F.min("id").alias("other"), F.count("*").alias("copies"))
-    equal = _attach(linkable.select("digest", "id"), classes.where("copies > 1"), "digest")
-    members = materialize(_shared_buckets(linkable.groupBy("digest", "bands").agg(F.min("id").alias("id"))))
-    proposals = members.groupBy("id").agg(F.max("leader").getField("id").alias("leader"))
-    candidates = materialize(_with_sketches(texts.join(proposals, "id"), similarity))
+    classes = materialize(linkable.groupBy("digest", "bands").agg(F.min("id").alias("id"), F.count("*").alias("size")))
+    equal = linkable.join(classes.where("size > 1").selectExpr("digest", "id AS other"), "digest")
+    members = materialize(_shared_buckets(classes))
+    candidates = materialize(_with_sketches(lookup_join(texts, _choose_leaders(members), ["id"]), similarity))
     clans = materialize(_follow_leaders(candidates, similarity))
     differences = materialize(_differences(_arenas(members, clans), candidates, similarity))
     links = (
@@ -161,6 +160,13 @@ def _shared_buckets(representatives: DataFrame) -> DataFrame:
     return _attach(ranked.select("bucket", "id"), leaders, "bucket")
 
 
+def _choose_leaders(members: DataFrame) -> DataFrame:
+    """``(id, leader)``: of the other documents, the one that leads most of its buckets; failing that, itself."""
+    preference = F.struct(F.col("leader.id") != F.col("id"), "count", "leader")
+    votes = members.repartition("id").groupBy("id", "leader").count()
+    return votes.groupBy("id").agg(F.max_by("leader.id", preference).alias("leader"))
+
+
 def _with_sketches(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Add ``n_shingles`` and ``registers``. Making them anew for candidates is cheaper than keeping them for all."""
 
