@@ -52,7 +52,7 @@ BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 # It keeps the weight of PRIOR_SHARE of the corpus, so that a corpus without junk is not split in two anyway.
 PRIOR_ACCURACY = (0.5, 0.98)
 PRIOR_SHARE = 0.005
-# The driver holds one count per combination of votes, so at most 3 ** MAX_RULES.
+# One count is collected per combination of votes, so at most 3 ** MAX_RULES.
 MAX_RULES = 13
 
 

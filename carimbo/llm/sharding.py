@@ -18,7 +18,7 @@ from carimbo.llm.literals import constant
 from carimbo.sources.scratch import materialize
 
 BLOCK_ROWS = 2_000
-# Bounds the matrix, which is drawn on the driver and broadcast. Beyond it the blocks grow instead.
+# Bounds the matrix, which is drawn in one process and broadcast. Beyond it the blocks grow instead.
 MAX_CELLS = 1 << 20
 MIN_BLOCKS_ALLOWED = 1 << 10
 
