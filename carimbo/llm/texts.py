@@ -16,9 +16,8 @@ from carimbo.llm.arrays import offsets_of, per_row, runs, scramble
 SLICE_BYTES = 4 << 20
 # What a row counts for beside its text, so that runs of empty texts are bounded too.
 ROW_BYTES = 512
-# A memo is sized by the length of its keys, and by what Python needs for an entry: about a million words fit.
-MEMO_BYTES = 128 << 20
-MEMO_ENTRY_BYTES = 128
+# Keys and values of a memo: over half a million words.
+MEMO_BYTES = 20 << 20
 
 
 class Parts(NamedTuple):
@@ -50,22 +49,29 @@ class Parts(NamedTuple):
 
 
 class Memo:
-    """Remembers what a costly function of many keys gave for each, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = MEMO_BYTES) -> None:
-        self._compute, self._capacity, self._known, self._size = compute, capacity, {}, 0
-
-    def __call__(self, distinct: pa.Array) -> list:
-        known, keys = self._known, np.asarray(distinct).tolist()
-        if self._size > self._capacity:
-            known.clear()
-            self._size = 0
-        values = list(map(known.get, keys))
-        unseen = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(unseen, self._compute([keys[place] for place in unseen]), strict=True):
-            values[place] = known[keys[place]] = value
-            self._size += len(keys[place]) + MEMO_ENTRY_BYTES
-        return values
+    """Remembers what a costly function of many keys gave for each, and starts afresh when it is full.
+
+    It lives as long as its worker, so it is kept in Arrow arrays, which take a fifth of the room of a dictionary.
+    """
+
+    def __init__(self, compute: Callable[[list], Iterable], returns: pa.DataType, capacity: int = MEMO_BYTES) -> None:
+        self._compute, self._capacity = compute, capacity
+        self._keys, self._values = None, pa.array([], returns)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        if self._keys is None or self._keys.nbytes + self._values.nbytes > self._capacity:
+            self._keys, self._values = pa.array([], distinct.type), pa.array([], self._values.type)
+        asked = pc.index_in(self._keys, distinct)
+        places = np.full(len(distinct), -1)
+        places[np.asarray(asked.drop_null())] = np.flatnonzero(asked.is_valid())
+        unseen = np.flatnonzero(places < 0)
+        places[unseen] = len(self._keys) + np.arange(len(unseen))
+        keys = distinct.take(unseen)
+        values = pa.array(self._compute(np.asarray(keys).tolist()), self._values.type)
+        if len(values) != len(keys):
+            raise ValueError(f"{len(keys)} keys gave {len(values)} values")
+        self._keys, self._values = pa.concat_arrays([self._keys, keys]), pa.concat_arrays([self._values, values])
+        return self._values.take(places)
 
 
 def whole_text(text: Column | str) -> Column:
@@ -74,8 +80,10 @@ def whole_text(text: Column | str) -> Column:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows with about ``SLICE_BYTES`` of text."""
-    return runs(np.asarray(pc.binary_length(texts)) + ROW_BYTES, SLICE_BYTES)
+    """Runs of rows with about ``SLICE_BYTES`` of text. After each, Arrow gives back the memory that it has freed."""
+    for rows in runs(np.asarray(pc.binary_length(texts)) + ROW_BYTES, SLICE_BYTES):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:

@@ -3,7 +3,6 @@
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -30,11 +29,11 @@ class MergeCounter:
 
     def count(self, texts: pa.Array) -> pa.Array:
         spans = self._vocabulary.spans(texts)
-        return pa.array(spans.total(np.array(self._memo(spans.distinct), np.int64)))
+        return pa.array(spans.total(self._memo(spans.distinct)))
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(lambda spans: (self._count_span(span.decode()) for span in spans))
+        return Memo(lambda spans: (self._count_span(span.decode()) for span in spans), pa.int32())
 
     @cached_property
     def _ranks(self) -> dict[str, float]:

@@ -76,15 +76,15 @@ class WordEncoder:
         vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
-        self._plain, self._others = Memo(self._merge), Memo(self._encode_fully)
+        self._plain, self._others = Memo(self._merge, pa.binary()), Memo(self._encode_fully, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_words(texts)
         is_plain = np.asarray(pc.match_substring_regex(words.distinct, _PLAIN_WORD))
         lowered = pc.utf8_lower(words.distinct.filter(is_plain))
         parts = split_words(pc.replace_substring(pc.replace_substring(lowered, ".", " ."), ",", " ,"))
-        of_plain = _joined(pa.array(self._plain(parts.distinct), pa.large_binary()), parts)
-        of_others = pa.array(self._others(words.distinct.filter(~is_plain)), pa.large_binary())
+        of_plain = _joined(self._plain(parts.distinct), parts)
+        of_others = self._others(words.distinct.filter(~is_plain))
         places = np.where(is_plain, np.cumsum(is_plain), len(of_plain) + np.cumsum(~is_plain)) - 1
         data, bounds = bytes_of(_joined(pa.concat_arrays([of_plain, of_others]).take(places), words))
         return rows_of(data.view(ID_TYPE), bounds // ID_TYPE.itemsize)

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carimbo.llm.arrays import rows_of, runs
-from carimbo.llm.texts import MEMO_ENTRY_BYTES, Memo, split_words, whole_text, window_hashes
+from carimbo.llm.texts import Memo, split_words, whole_text, window_hashes
 from tests.llm.corpus import words_of
 
 
@@ -29,8 +29,8 @@ def test_runs_cover_all_rows_and_end_after_a_huge_one():
 
 def test_a_full_memo_forgets_but_stays_right():
     asked = []
-    memo = Memo(lambda keys: asked.extend(keys) or map(len, keys), capacity=3 * MEMO_ENTRY_BYTES)
-    assert [memo(pa.array(keys)) for keys in (["a", "bb"], ["bb", "ccc"], ["a"])] == [[1, 2], [2, 3], [1]]
+    memo = Memo(lambda keys: asked.extend(keys) or map(len, keys), returns=pa.int64(), capacity=30)
+    assert [memo(pa.array(keys)).to_pylist() for keys in (["a", "bb"], ["bb", "ccc"], ["a"])] == [[1, 2], [2, 3], [1]]
     assert asked == ["a", "bb", "ccc", "a"]
 
 
