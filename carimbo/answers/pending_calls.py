@@ -21,7 +21,7 @@ def plan_calls(prompts: DataFrame, stored: DataFrame, kind: ReplyKind) -> DataFr
         replies = generated_answers(stored).select("id_error", "reply_id", F.col("origem") != Origin.FAILED)
     else:
         ratings = prompts.selectExpr("id_feedback AS subject_id", "id_feedback AS topic", "id_error", "prompt")
-        subjects = ratings.distinct()
+        subjects = ratings.dropDuplicates(["subject_id"])
         replies = stored.where(F.col("kind") == kind).select("id_feedback", "reply_id", ~call_failed())
     outcomes = (
         replies.toDF("topic", "reply_id", "usable")

@@ -199,7 +199,7 @@ def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run extract, flatten, register, generate, ingest and refine. Repeat --run-time to resume."""
     paths = _workspace(args)
-    files = read_xml_folder(spark, paths.landing, args.environment.subfolder)
+    files = read_xml_folder(spark, paths.landing, args.environment.subfolder).where(args.environment.owns_file())
     chain = NightlyRun(spark, paths, args.environment, args.run_time, files, _fetch(spark, args), _model(spark, args))
     chain.run().show()
     _require_success(chain.flatten_outcome())

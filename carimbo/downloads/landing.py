@@ -9,21 +9,23 @@ from carimbo.downloads.deliveries import LandingStore, is_oversized, response_me
 from carimbo.downloads.reports import batch_figures, run_rates
 from carimbo.functions.files import base_name, without_extension
 from carimbo.sources.archives import BAD_ARCHIVE, XML
+from carimbo.sources.layered_table import LayeredTable, latest
 from carimbo.sources.parquet_table import ParquetTable
 from carimbo.sources.scratch import materialize
 
 _LOG_SCHEMA = (
     "batch_id bigint, run_date date, key_count int, zip_mb double, http_status int, download_seconds double, "
-    "entry_count bigint, xml_count bigint, stored_files bigint, stored_bytes bigint, upload_seconds double"
+    "entry_count bigint, xml_count bigint, stored_files bigint, stored_bytes bigint, upload_seconds double, "
+    "logged_at timestamp"
 )
 
 
 class Landing:
-    """A folder with the ``store`` of landed files and the ``log`` of the batches that brought them."""
+    """A folder with the ``store`` of landed files and the ``log`` of each batch's latest landing."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.store = LandingStore(spark, f"{folder}/landed")
-        self.log = ParquetTable(spark, f"{folder}/batch_log", _LOG_SCHEMA)
+        self.log = LayeredTable(spark, f"{folder}/batch_log", _LOG_SCHEMA, latest(["batch_id"], ["logged_at"]))
         self.rates = f"{folder}/run_rates"
 
     def land(self, responses: DataFrame, label: str | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ class Landing:
             .fillna(0, ["entry_count", "xml_count", "stored_files", "stored_bytes"])
             .withColumns({"upload_seconds": seconds * share, "oversized_keys": F.coalesce("oversized_keys", F.array())})
         )
-        self.log.append(batch_figures(batches), label)
+        self.log.add(batch_figures(batches).withColumn("logged_at", F.current_timestamp()), label)
         return batches
 
     def report_rates(self) -> None:

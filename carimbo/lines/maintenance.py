@@ -69,7 +69,7 @@ def compact(table: ParquetTable) -> DataFrame:
     Rows are repeats if their flat columns are equal, whichever files they came from. Returns per issue date the
     ``lines_before``, ``lines_after`` and the ``product_value``.
     """
-    before = materialize(_survey(table.read()))
+    before = materialize(_partition_figures(table.read()))
     untidy = before.where(F.col("has_repeats") | (F.col("files") > _SPARE_FILES * F.col("files_needed")))
     # There is one row per issue date, so these are few enough to collect and to broadcast.
     if folders := [unquote(row.folder) for row in untidy.collect()]:
@@ -82,7 +82,7 @@ def compact(table: ParquetTable) -> DataFrame:
     return before.select("data_emissao", "lines_before").join(after, "data_emissao")
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _partition_figures(lines: DataFrame) -> DataFrame:
     """Per issue date: its rows, whether some repeat, its ``folder``, its ``files`` and the ``files_needed``."""
     rows = fingerprinted(lines.selectExpr(*LINE_SCHEMA.names), "data_emissao")
     sizes = (

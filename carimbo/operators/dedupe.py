@@ -12,6 +12,7 @@ def fingerprinted(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of each row, and three 64-bit hashes that take the place of the whole row in comparisons.
 
     They cover every other value, the values in between, and where the nulls are, which ``xxhash64`` skips.
+    Two rows that differ in just one of the other columns are thus told apart by one of the three.
     """
     names = [f"`{name}`" for name in rows.columns]
     inputs = names[::2], names[1::2], [f"isnull({name})" for name in names]

@@ -33,7 +33,7 @@ RETRY_DELAY_SECONDS = 300
 
 @dataclass(frozen=True)
 class NightlyRun:
-    """One run of the chain. ``files`` are XML files that land by other ways than the extraction."""
+    """One run of the chain. ``files`` are the environment's XML files, beside those that production extracts."""
 
     spark: SparkSession
     workspace: Workspace
@@ -72,10 +72,10 @@ class NightlyRun:
 
     def flatten(self) -> int:
         """Returns the rows written, which are all that the item folder holds afterwards."""
-        files = self.files.unionByName(extracted_files(self.spark, self.workspace.downloads))
+        extracted = extracted_files(self.spark, self.workspace.downloads).where(self.environment.owns_file())
         error_log = ErrorLog(self.spark, self.workspace.errors, self.environment, self.run_time.date())
         output = self.environment.lines_folder(self.workspace.root)
-        summary = rebuild_lines(files.where(self.environment.owns_file()), output, error_log, may_empty=True)
+        summary = rebuild_lines(self.files.unionByName(extracted), output, error_log, may_empty=True)
         note = f"{self._receipts}/outcomes/{time.time_ns()}-{summary.outcome}"
         FileSystem(self.spark, note).make_folder(note)
         return summary.lines

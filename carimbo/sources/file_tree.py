@@ -1,6 +1,6 @@
 """Every file under a folder, listed and read by the executors.
 
-Spark's own file sources hold the whole listing on the driver, and skip without a word all files of zero bytes and
+Spark's own file sources hold the whole listing in one process, and skip without a word all files of zero bytes and
 all names that start with an underscore or a dot. For files that others have named, that loses documents. These
 functions use Arrow's file systems instead: local and mounted disks, HDFS, S3, Google Cloud Storage and Azure.
 """

@@ -64,6 +64,7 @@ class TestExtraction:
         assert_rows(spark.read.json(f"{tmp_path}/out/requests"), [(1, ["02", "01"])])
         assert_rows(spark.read.csv(f"{tmp_path}/state", header=True).select("CHAVE ACESSO"), [("03",), ("04",)])
         assert_rows(extracted_files(spark, f"{tmp_path}/out").drop("landed_at"), [("04.xml", "<a/>")])
+        assert_rows(spark.read.parquet(f"{tmp_path}/out/run_rates").select("batches", "xml_count"), [(2, 1)])
 
     def test_keys_are_not_marked_before_their_files_have_landed(self, spark, tmp_path, extract):
         with pytest.raises(Stopped), stop_at(LandingStore, "land"):

@@ -9,6 +9,7 @@ from carimbo.documents import queries as documents
 from carimbo.downloads import queries as downloads
 from carimbo.lines import queries as lines
 from carimbo.lines.table import lines_table
+from carimbo.plans import queries as jobs
 from carimbo.sources.scratch import materialize
 from tests.support.builders import frame, line
 
@@ -78,6 +79,16 @@ def test_every_join_has_keys(plan, query):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan(query)))
 
 
+def test_the_answer_job_starts_few_spark_jobs(spark, data_root):
+    context = spark.sparkContext
+    context.setJobGroup("answers", "counted by a test")
+    try:
+        jobs.generate_answers_job(spark, f"{data_root}/sf0.001").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("answers")) <= 26
+
+
 def test_a_busy_date_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
     rows = [line(produto_sku=str(number), data_emissao="busy" if number % 100 else "quiet") for number in range(8000)]
