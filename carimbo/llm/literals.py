@@ -1,4 +1,4 @@
-"""Large constants for Spark expressions."""
+"""Large arrays in Spark expressions: writing them down, and searching them."""
 
 import json
 
@@ -9,3 +9,13 @@ from pyspark.sql import functions as F
 def constant(value: list, data_type: str) -> Column:
     """A list as one literal. ``F.lit`` would make an expression, and a call to the JVM, of every element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
+def count_below(ascending: Column, value: Column, max_size: int) -> Column:
+    """How many entries of a sorted array of at most ``max_size`` are less than a value, by binary search; 0 if null."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

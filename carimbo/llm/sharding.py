@@ -4,7 +4,7 @@ The rows lie in blocks. A matrix says how many rows each block sends to each sha
 distribution that a uniform permutation would give it: the multivariate hypergeometric one (Gustedt, "Efficient
 Sampling of Random Permutations", 2008). Blocks are permuted, cut by the matrix and exchanged, and shards are
 permuted again. The first permutation needs only the rows' random numbers, so the rows themselves move once.
-Nothing is sorted globally, and no task ever holds a whole shard.
+Nothing is sorted globally, and a large shard is spread over many tasks.
 """
 
 import math
@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carimbo.llm.draws import with_draws
-from carimbo.llm.literals import constant
+from carimbo.llm.literals import constant, count_below
 from carimbo.sources.scratch import materialize
 
 BLOCK_ROWS = 2_000
-# Bounds the matrix, which is drawn in one process and broadcast. Beyond it the blocks grow instead.
+# Bounds the matrix, which is drawn in one process, and the list of the shards' parts. Both are broadcast.
+# Beyond it the blocks and parts grow instead.
 MAX_CELLS = 1 << 20
 MIN_BLOCKS_ALLOWED = 1 << 10
 
@@ -37,19 +38,20 @@ def shuffle_into_shards(
         raise ValueError(f"at least one shard is needed, not {shards}")
     drawn = with_draws(rows.select(F.col(key).alias("key"), F.struct("*").alias("row")), seed)
     draws = materialize(drawn.select("draw"))
-    blocks = min(draws.count() // block_rows + 1, max(MAX_CELLS // shards, MIN_BLOCKS_ALLOWED))
+    blocks, parts = blocks_and_parts(draws.count(), shards, block_rows)
     block = F.pmod("draw", F.lit(blocks))
     cuts = F.broadcast(materialize(_cut_blocks(draws.withColumn("block", block), blocks, shards, seed)))
 
     # A shard is permuted in parts: rows fall into random parts, and a part starts where those before it end.
     def routed(some: DataFrame) -> DataFrame:
-        sent = some.withColumn("block", block).join(cuts, "block").where("draw BETWEEN first_draw AND last_draw")
-        redrawn = sent.withColumn("draw", F.xxhash64("draw"))
-        return redrawn.withColumn("part", F.pmod("draw", F.lit(math.ceil(blocks / shards))))
+        shard = F.col("targets")[count_below(F.col("last_draws"), F.col("draw"), shards)]
+        sent = some.withColumn("block", block).join(cuts, "block").select(*some.columns, shard.alias("shard"))
+        return sent.withColumn("draw", F.xxhash64("draw")).withColumn("part", F.pmod("draw", F.lit(parts)))
 
     first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")
     starts = routed(draws).groupBy("shard", "part").count().select("shard", "part", first_slot.alias("first_slot"))
-    placed = routed(drawn).join(F.broadcast(starts), ["shard", "part"])
+    # Every part has a start. An inner join would search for each row's shard twice, once to test it for null.
+    placed = routed(drawn).join(F.broadcast(starts), ["shard", "part"], "left")
     slotted = placed.select("row", "shard", (F.col("first_slot") + _place("shard", "part")).alias("slot"))
     carried = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot"))
     return slotted.select(*carried, "shard", "slot")
@@ -62,6 +64,16 @@ def write_shards(sharded: DataFrame, path: str, file_rows: int = 100_000) -> Non
     in_order.write.partitionBy("shard", "part").parquet(path)
 
 
+def blocks_and_parts(rows: int, shards: int, block_rows: int = BLOCK_ROWS) -> tuple[int, int]:
+    """How many blocks the rows start in, and in how many parts each shard is permuted.
+
+    Many shards leave the matrix room for few blocks, which does no harm, as only their draws are sorted. Parts hold
+    whole rows, so their number must not fall with that of the blocks.
+    """
+    wanted, per_shard = rows // block_rows + 1, max(MAX_CELLS // shards, 1)
+    return min(wanted, max(per_shard, MIN_BLOCKS_ALLOWED)), min(math.ceil(wanted / shards), per_shard)
+
+
 def communication_matrix(block_sizes: list[int], shards: int, seed: int) -> np.ndarray:
     """How many rows each block sends to each shard, as if all rows were dealt at random to the shards' places."""
     random = np.random.default_rng(seed % 2**64)
@@ -88,25 +100,28 @@ def _draw_without_replacement(urn: np.ndarray, wanted: int, random: np.random.Ge
 
 
 def _cut_blocks(draws: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
-    """Permute each block by its draws and cut it by the matrix. Gives each cell's ``first_draw`` and ``last_draw``."""
+    """Permute each block by its draws and cut it by the matrix, into at most one run per shard.
+
+    Each block gives a row with its runs' ``last_draws`` in ascending order, and the shards that are their ``targets``.
+    """
     sizes = dict(draws.groupBy("block").count().collect())
     matrix = communication_matrix([sizes.get(block, 0) for block in range(blocks)], shards, seed)
+    ends = F.broadcast(_run_ends(draws.sparkSession, matrix))
     return (
         draws.withColumn("rank", _place("block"))
-        .join(F.broadcast(_cells(draws.sparkSession, matrix)), "block")
-        .where("rank >= first_rank AND rank < end_rank")
-        .groupBy("block", "shard")
-        .agg(F.min("draw").alias("first_draw"), F.max("draw").alias("last_draw"))
+        .join(ends, ["block", "rank"])
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "shard"))).alias("runs"))
+        .selectExpr("block", "runs.draw AS last_draws", "runs.shard AS targets")
     )
 
 
-def _cells(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
-    """The matrix as rows: a block's ranks from ``first_rank`` up to ``end_rank`` go to the shard."""
+def _run_ends(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """The matrix as rows: the run of a ``block`` that goes to a ``shard`` ends at this ``rank``."""
     blocks, shards = np.nonzero(matrix)
-    ends = matrix.cumsum(axis=1)[blocks, shards]
-    cells = np.stack([blocks, shards, ends - matrix[blocks, shards], ends], axis=1).tolist()
+    cells = np.stack([blocks, shards, matrix.cumsum(axis=1)[blocks, shards] - 1], axis=1).tolist()
     listed = spark.range(1, numPartitions=1).select(F.explode(constant(cells, "array<array<long>>")).alias("cell"))
-    return listed.selectExpr("cell[0] block", "int(cell[1]) shard", "cell[2] first_rank", "cell[3] end_rank")
+    return listed.selectExpr("cell[0] AS block", "int(cell[1]) AS shard", "cell[2] AS rank")
 
 
 def _place(*group: str) -> Column:
