@@ -11,7 +11,7 @@ from carimbo.answers.feedback import queue_order
 from carimbo.answers.resolution import AnswerSources
 from carimbo.answers.vocabulary import ReplyKind
 from carimbo.operators.joins import union_by_name
-from carimbo.sources.csv_files import position_in_files, read_csv, write_csv
+from carimbo.sources.csv_files import position_in_files, read_by_header, read_csv, write_csv
 from carimbo.sources.filesystem import FileSystem
 from carimbo.sources.parquet_table import no_rows
 from carimbo.sources.snapshot import SCHEMAS, read_table
@@ -95,13 +95,10 @@ class AnswerFolder:
 
     def read_all_answers(self) -> DataFrame:
         """The rows of every day's answer file, with a ``row_no`` that sorts them by day and line."""
-        paths = (f"{self.path}/{name}" for name in FileSystem(self._spark, self.path).names(self.path))
-        days = (
-            read_csv(self._spark, path, _ANSWER_SCHEMA, keep_extra=True)
-            for path in paths
-            if fnmatchcase(path, f"*/{_ANSWER_MARK}????-??-??.csv")
-        )
-        placed = [day.withColumn("row_no", position_in_files()) for day in days if day.inputFiles()]
+        names = sorted(FileSystem(self._spark, self.path).names(self.path))
+        days = (f"{self.path}/{name}" for name in names if fnmatchcase(name, f"{_ANSWER_MARK}????-??-??.csv"))
+        scans = read_by_header(self._spark, days, _ANSWER_SCHEMA)
+        placed = [scan.withColumn("row_no", position_in_files()) for scan in scans]
         return union_by_name(placed) if placed else no_rows(self._spark, f"row_no bigint, {_ANSWER_SCHEMA}")
 
     def write_refined(self, refined: DataFrame, day: date) -> None:

@@ -3,7 +3,8 @@
 A path may be one file or a folder of part files. What is written is always a folder, filled in parallel.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def read_csv(
     only the files named in ``parts`` are read, if any are named.
     """
     fields = StructType.fromDDL(schema)
-    if not _has_content(spark, path):
+    if not _first_file(spark, path):
         if required:
             raise FileNotFoundError(f"{path} is missing or empty")
         return no_rows(spark, fields)
@@ -59,11 +60,22 @@ def read_csv(
     text = spark.read.options(**_READ_OPTIONS, sep=separator, multiLine=multi_line).csv(paths)
     if absent := [name for name in required if name not in text.columns]:
         raise ValueError(f"{path} lacks the column {', '.join(absent)}")
-    extra = [name for name in text.columns if keep_extra and name not in fields.names]
-    if ROW_NO in fields.names and ROW_NO not in text.columns:
-        text = number_rows(text.withColumn("_position", position_in_files()), ["_position"], ROW_NO)
-    typed = (_typed(field, f"`{field.name}`" if field.name in text.columns else "string(NULL)") for field in fields)
-    return text.selectExpr(*typed, *(f"`{name}`" for name in extra))
+    return _by_name(text, fields, keep_extra)
+
+
+def read_by_header(spark: SparkSession, paths: Iterable[str], schema: str) -> list[DataFrame]:
+    """Read many paths as ``read_csv`` does with ``keep_extra``, in one scan for all that have the same header.
+
+    Spark matches the columns of one scan by position, so files with other headers need scans of their own.
+    """
+    alike = defaultdict(list)
+    for path in paths:
+        if file := _first_file(spark, path):
+            header = FileSystem(spark, file).first_line(file)
+            # An open quote means that the header goes on in the next line, where it may differ.
+            alike[path if header.count(b'"') % 2 or not header.strip() else header].append(path)
+    scans = (spark.read.options(**_READ_OPTIONS, multiLine=True).csv(group) for group in alike.values())
+    return [_by_name(text, StructType.fromDDL(schema), keep_extra=True) for text in scans]
 
 
 def position_in_files() -> Column:
@@ -86,11 +98,20 @@ def _writer(rows: DataFrame, separator: str, quote_all: bool) -> Writer:
     return rows.write.options(**_WRITE_OPTIONS, sep=separator, quoteAll=quote_all).csv
 
 
-def _has_content(spark: SparkSession, path: str) -> bool:
+def _first_file(spark: SparkSession, path: str) -> str | None:
+    """The path itself or the first of its part files, leaving out empty ones."""
     files = FileSystem(spark, path)
-    if files.is_folder(path):
+    if is_folder := files.is_folder(path):
         OutputFolder(spark, path).finish_pending()
-    return any(entry.size for entry in files.entries(path))
+    return next((f"{path}/{entry.name}" if is_folder else path for entry in files.entries(path) if entry.size), None)
+
+
+def _by_name(text: DataFrame, fields: StructType, keep_extra: bool) -> DataFrame:
+    extra = [name for name in text.columns if keep_extra and name not in fields.names]
+    if ROW_NO in fields.names and ROW_NO not in text.columns:
+        text = number_rows(text.withColumn("_position", position_in_files()), ["_position"], ROW_NO)
+    typed = (_typed(field, f"`{field.name}`" if field.name in text.columns else "string(NULL)") for field in fields)
+    return text.selectExpr(*typed, *(f"`{name}`" for name in extra))
 
 
 def _typed(field: StructField, text: str) -> str:

@@ -61,6 +61,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> bytes:
+        """A file's bytes before its first line break, without reading the rest."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return (stream.readLine() or "").encode("latin-1")
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}"

@@ -105,6 +105,22 @@ def test_a_second_backfill_quarantines_nothing_again(spark, tmp_path):
         assert spark.read.json(history.quarantine).count() == 2
 
 
+def test_a_backfill_scans_all_days_with_one_header_together(spark, tmp_path):
+    for day in range(1, 21):
+        (tmp_path / f"CSV_output_2026-01-{day:02}.csv").write_text(f'id_error,causa_raiz\n{day},"a\nb"\n{-day},c\n')
+    (tmp_path / "CSV_output_2025-12-30.csv").write_text("")
+    (tmp_path / "CSV_output_2025-12-31.csv").write_text("causa_raiz,mood,id_error\nswapped,calm,0\n")
+    (tmp_path / "CSV_output_draft.csv").write_text("id_error\n99\n")
+    (parts := tmp_path / "CSV_output_2026-01-21.csv").mkdir()
+    (parts / "part-0.csv").write_text("")
+    (parts / "part-1.csv").write_text('id_error,causa_raiz\n21,"a\nb"\n-21,c\n')
+    rows = AnswerFolder(spark, str(tmp_path)).read_all_answers()
+    ordinary = [row for day in range(1, 22) for row in ((day, "a\nb", None), (-day, "c", None))]
+    in_order = rows.orderBy("row_no").select("id_error", "causa_raiz", "mood").collect()
+    assert in_order == [(0, "swapped", "calm"), *ordinary]
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
 def test_nothing_is_generated_without_a_knowledge_base(tmp_path, generate):
     assert generate(base=f"{tmp_path}/absent.csv").isEmpty()
     assert not (tmp_path / "out").exists()
