@@ -99,12 +99,16 @@ def drop_near_duplicates(
 
     Of rows that share a key one stays, chosen by a hash of the text. Rows without a key all stay.
     """
-    groups = near_duplicate_groups(docs, similarity, key, text)
-    copies = groups.where("NOT kept").select(F.col(key).alias("id")).distinct()
+    groups = near_duplicate_groups(docs.select(key, text).toDF("id", "text"), similarity, "id").where("id IS NOT NULL")
+    verdicts = groups.groupBy("id").agg(F.every("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    exceptions = materialize(verdicts.where("repeated OR NOT kept"))
     rows = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("draw"), F.struct("*").alias("row"))
-    unique = rows.where("id IS NOT NULL").groupBy("id").agg(F.min_by("row", "draw").alias("row"))
+    rows = rows.where("id IS NOT NULL")
+    # Choosing among the rows of a key sorts whole texts on both sides of the shuffle, which unique keys are spared.
+    if not exceptions.where("repeated").isEmpty():
+        rows = rows.groupBy("id").agg(F.min_by("row", "draw").alias("row"))
     # An anti join would be moved below the aggregation, and shuffle repeated rows before they are reduced.
-    kept = unique.join(copies.withColumn("copy", F.lit(True)), "id", "left").where("copy IS NULL")
+    kept = rows.join(exceptions, "id", "left").where("kept IS NOT false")
     return kept.select("row.*").union(docs.where(F.col(key).isNull()))
 
 

@@ -97,5 +97,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_rows(kept, [(*row, *["theirs"] * 3) for row in stay])
 
 
+def test_texts_under_unique_keys_are_not_aggregated(spark):
+    docs = documents(spark, [(1, prose(1)), (2, prose(1)), (3, prose(2))]).withColumnRenamed("doc_id", "kept")
+    kept = drop_near_duplicates(docs, key="kept")
+    assert_rows(kept, [(1, prose(1)), (3, prose(2))])
+    assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
