@@ -18,5 +18,5 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def is_held_out(folds: int, key: str = "doc_id") -> Column:
-    """True for one document in ``folds``, by the checksum of its key as text."""
+    """True for one document in ``folds``, by the checksum of its key as text. A null key is in no fold."""
     return F.crc32(F.col(key).cast("string")) % folds == 0

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carimbo.llm.arrays import owners
+from carimbo.llm.draws import with_draws
 from carimbo.llm.lattice import Lattice, UnigramModel
 from carimbo.llm.texts import map_texts, split_words, text_slices, whole_text
 from carimbo.llm.vocabulary import Vocabulary
@@ -64,8 +65,8 @@ def score_documents(
     re-estimated in ``passes`` steps of expectation maximization; with 0 they stay. The pieces never change.
 
     A null or empty text is just the end token. A null ``is_training`` is false, and without training rows the
-    vocabulary's scores stay. Rows that repeat both key and text all train, but give one row; a null key is a key
-    like any other. An empty table gives no rows. Other columns are not read.
+    vocabulary's scores stay. Rows with equal or null keys, repeated ones too, each train and each give a row. An
+    empty table gives no rows. Other columns are not read.
     """
     texts = docs.select(
         F.col(key).alias("key"), whole_text(text).alias("text"), F.coalesce(is_training, F.lit(False)).alias("trains")
@@ -150,7 +151,7 @@ def _sum_by_text(texts: DataFrame, word_scores: DataFrame, common_words: int) ->
     """Add up the scores of each text's words.
 
     Common words, which would be hot keys, are summed where the text is read. That gives one row per text, and each
-    of its other words gives a row that the join fills in.
+    of its other words gives a row that the join fills in. They meet again by a draw that no other text has.
     """
     common = _commonest(word_scores, common_words).select("word", *_SUMS).toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
@@ -161,12 +162,11 @@ def _sum_by_text(texts: DataFrame, word_scores: DataFrame, common_words: int) ->
                 yield from _sum_common_words(batch[rows], shared.value).to_batches()
 
     sums = ", ".join(f"own_{name} double" for name in _SUMS)
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, digest long, word string, n_words long, {sums}"
-    parts = texts.select("key", F.xxhash64("key", "text").alias("digest"), "text").mapInArrow(look_up, schema)
-    copies = F.count("n_words")
-    totals = ((F.sum(F.coalesce(f"own_{name}", name)) / copies).alias(name) for name in _SUMS)
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, draw long, word string, n_words long, {sums}"
+    parts = with_draws(texts.select("key", "text"), seed=0).mapInArrow(look_up, schema)
+    totals = (F.sum(F.coalesce(f"own_{name}", name)).alias(name) for name in _SUMS)
     filled = parts.join(word_scores.drop("occurrences"), "word", "left")
-    return filled.groupBy("key", "digest").agg(F.max("n_words").alias("n_words"), *totals)
+    return filled.groupBy("key", "draw").agg(F.max("n_words").alias("n_words"), *totals)
 
 
 def _commonest(words: DataFrame, most: int) -> DataFrame:
@@ -180,9 +180,9 @@ def _commonest(words: DataFrame, most: int) -> DataFrame:
 def _sum_common_words(batch: pa.RecordBatch, common: pa.Table) -> pa.Table:
     words = split_words(batch["text"], lower=True)
     place = pc.index_in(words.distinct, common["word"])
-    names = pa.table(batch.select(["key", "digest"]))
-    # No word has a space, so these rows match nothing in the join, and the digest spreads them evenly.
-    no_word = pc.binary_join_element_wise("", batch["digest"].cast(pa.string()), " ")
+    names = pa.table(batch.select(["key", "draw"]))
+    # No word has a space, so these rows match nothing in the join, and the draw spreads them evenly.
+    no_word = pc.binary_join_element_wise("", batch["draw"].cast(pa.string()), " ")
     own = names.append_column("word", no_word).append_column("n_words", pa.array(words.counts))
     for name in _SUMS:
         own = own.append_column(f"own_{name}", pa.array(words.total(common[name].take(place).fill_null(0.0))))

@@ -40,17 +40,17 @@ def test_a_text_scores_the_sum_over_its_segmentations(spark, toy_vocabulary):
 def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, vocabulary, common_words):
     distinct = [*enumerate([*ODD_TEXTS, prose(0, 20_000), *map(prose, range(20))]), (None, "no key"), (4, "one more")]
     rows = distinct + distinct[-5:]
-    tokens = {row: [*words_of(row[1], lower=True), " end"] for row in rows}
-    counts = Counter(token for row in rows if (row[0] or 0) % 3 for token in tokens[row])
+    tokens = [(key, [*words_of(text, lower=True), " end"]) for key, text in rows]
+    counts = Counter(token for key, own in tokens if (key or 0) % 3 for token in own)
 
     def baseline(token: str) -> float:
         return math.log10((counts[token] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1)))
 
     expected = [
         (key, len(own), sum(token in counts for token in own), counts.total(), sum(map(baseline, own)))
-        for (key, _), own in tokens.items()
+        for key, own in tokens
     ]
-    docs = documents(spark, rows, "word", "score", "key")
+    docs = documents(spark, rows, "word", "score", "key", "draw")
     scores = score_documents(docs, vocabulary, F.col("doc_id") % 3 > 0, passes=0, common_words=common_words)
     assert_rows(scores.where("score < 0 AND score > -1e9").drop("score"), expected)
 
