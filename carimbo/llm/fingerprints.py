@@ -44,6 +44,18 @@ def delete_paragraphs(fingerprinted: Column | str, paragraphs: Column | str) ->
     return F.zip_with(fingerprinted, fingerprint(paragraphs), lambda own, less: _wrap(own.cast("long") - less))
 
 
+def combine_fingerprints(docs: DataFrame, *groups: str, name: str = "fingerprint") -> DataFrame:
+    """Sum the fingerprints of each group, or of the whole table, to that of all its paragraphs.
+
+    Comparing two sums shows whether a shuffle, a split or a copy kept every paragraph, without joining the tables.
+    Each task sends one sum per group, however large the group. Repeated rows count each time, null fingerprints
+    add nothing, and null is a group like any other. An empty table has no groups, and as a whole gives zeros.
+    """
+    # A 64-bit total holds the entries of 2 ** 48 paragraphs.
+    totals = F.array(*(F.sum(F.col(name)[lane]) for lane in range(LANES)))
+    return docs.groupBy(*groups).agg(F.transform(totals, lambda total: _wrap(F.zeroifnull(total))).alias(name))
+
+
 def likeness(left: Column | str, right: Column | str) -> Column:
     """An estimate, from 0 to 1, of the Jaccard similarity of the paragraphs behind two fingerprints.
 
