@@ -25,6 +25,7 @@ _ENTRY_SCHEMA = pa.schema(
     {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
 )
 
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 # Opening a small file on an object store is mostly waiting.
 _READS_PER_TASK = 8
@@ -60,17 +61,23 @@ def _list_entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     storage, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         for folder in batch["file_path"].to_pylist():
-            entries = [
-                {
-                    "file_path": f"{folder}/{entry.base_name}".lstrip("/"),
-                    "modified_at": (entry.mtime_ns or 0) // 1000,
-                    "size_bytes": entry.size,
-                    "is_folder": not entry.is_file,
-                }
-                for entry in storage.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
+            entries = storage.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
+            for start in range(0, len(entries), _ENTRIES_PER_BATCH):
+                yield _as_batch(folder, entries[start : start + _ENTRIES_PER_BATCH])
+
+
+def _as_batch(folder: str, entries: list[fs.FileInfo]) -> pa.RecordBatch:
+    rows = [
+        {
+            "file_path": f"{folder}/{entry.base_name}".lstrip("/"),
+            "modified_at": (entry.mtime_ns or 0) // 1000,
+            "size_bytes": entry.size,
+            "is_folder": not entry.is_file,
+        }
+        for entry in entries
+        if entry.type in (fs.FileType.File, fs.FileType.Directory)
+    ]
+    return pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

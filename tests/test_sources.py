@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from carimbo.sources import layered_table
 from carimbo.sources.archives import read_archive_folder, unpack_archives
 from carimbo.sources.csv_files import read_csv, write_csv
+from carimbo.sources.file_tree import list_files
 from carimbo.sources.filesystem import FileSystem
 from carimbo.sources.layered_table import LayeredTable, latest, summed
 from carimbo.sources.parquet_table import ParquetTable
@@ -186,6 +187,13 @@ def test_zip_folder_is_numbered_by_arrival(spark, tmp_path):
     assert_rows(members.select("batch_id", "outcome", "content"), [(1, "xml", b"<a/>"), (2, "bad_archive", None)])
 
 
+def test_a_folder_that_fills_several_batches_is_listed_whole(spark, tmp_path):
+    names = [f"{number}.xml" for number in range(20_001)]
+    for name in names:
+        (tmp_path / name).touch()
+    assert_rows(list_files(spark, str(tmp_path)).select("file_path", "size_bytes"), [(name, 0) for name in names])
+
+
 def test_a_zip_file_of_zero_bytes_is_a_bad_archive(spark, tmp_path):
     write_file(tmp_path / "_empty.zip", "")
     assert_rows(unpack_archives(read_archive_folder(spark, str(tmp_path))).select("outcome"), [("bad_archive",)])
