Shuffle whole rows once in compact_fiscal_lines

Symptom: compact_fiscal_lines wrote and read 556 MB of shuffle for a 34 MB item table.
Evidence: All 143 columns moved twice, 230 MB to drop repeats and 190 MB to gather files; 129 MB more is the copy of the input.
Fix: Deal rows to their files once and drop repeats in the sort that the writer needs anyway. Dates with many repeats still lose them first, so that they cannot swell that sort. Files are now sorted by key and value, so a sum of doubles can differ in its last bits.
Effect: at 1 GB of input CPU 1161 -> 942 s, shuffle 6.00 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 721 -> 340 MB; at 6 GB of input CPU 4630 -> 3386 s, shuffle 35.93 -> 15.78 GB, spill 12.85 -> 0.72 GB, read 7.89 -> 7.89 GB, longest task 57 -> 71 s, peak JVM execution memory of a task 1023 -> 889 MB; with hot keys, at 1 GB of input CPU 1057 -> 981 s, shuffle 6.11 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 654 -> 340 MB.

@@ -9,7 +9,7 @@ from carimbo.documents.error_log import ErrorLog
 from carimbo.documents.flatten import header_rows, line_rows
 from carimbo.documents.layout import LINE_SCHEMA
 from carimbo.documents.parsing import latest_versions, parse_documents, rejections, require_key
-from carimbo.operators.dedupe import fingerprinted
+from carimbo.operators.dedupe import fingerprinted, top_per_group
 from carimbo.operators.joins import lookup_join
 from carimbo.sources.parquet_table import ROWS_PER_FILE, ParquetTable
 from carimbo.sources.scratch import materialize
@@ -18,6 +18,9 @@ from carimbo.sources.scratch import materialize
 _COMPACTED_FILE_ROWS = ROWS_PER_FILE // 2
 _SPARE_FILES = 1.5
 
+# The repeats that the task which writes a file may be left to drop, as a share of the rows that it keeps.
+_FEW_REPEATS = 0.1
+
 
 def append_documents(table: ParquetTable, files: DataFrame, error_log: ErrorLog) -> DataFrame:
     """Add the landed documents whose key the table does not hold, under any date. Stored rows never change.
@@ -72,19 +75,37 @@ def compact(table: ParquetTable) -> DataFrame:
     before = materialize(_partition_figures(table.read()))
     untidy = before.where(F.col("has_repeats") | (F.col("files") > _SPARE_FILES * F.col("files_needed")))
     # There is one row per issue date, so these are few enough to collect and to broadcast.
-    if folders := [unquote(row.folder) for row in untidy.collect()]:
-        rows = table.read_parts(folders).dropDuplicates(LINE_SCHEMA.names)
+    if dates := untidy.collect():
+        usual = [unquote(row.folder) for row in dates if not row.has_many_repeats]
+        swollen = [unquote(row.folder) for row in dates if row.has_many_repeats]
+        # Equal rows meet in the task that writes their file. Many would swell its sort, so they are dropped first.
+        rows = table.read_parts(usual).unionByName(table.read_parts(swollen).dropDuplicates(LINE_SCHEMA.names))
         sized = rows.join(F.broadcast(untidy.select("data_emissao", "files_needed")), "data_emissao")
-        file_no = F.expr(f"pmod(xxhash64({', '.join(LINE_SCHEMA.names)}), files_needed)")
-        by_file = sized.repartition("data_emissao", file_no)
-        table.folder.publish(lambda staged: table.write_files(by_file, staged, rebalance=False), folders)
+        file_no = F.expr(f"IF(files_needed = 1, 0, pmod(xxhash64({', '.join(LINE_SCHEMA.names)}), files_needed))")
+        by_file = sized.withColumn("file_no", file_no).repartition("data_emissao", "file_no")
+        kept = _first_copies(by_file) if usual else by_file
+        table.folder.publish(lambda staged: table.write_files(kept, staged, rebalance=False), usual + swollen)
     after = _counts(table.read(), "data_emissao").withColumnRenamed("line_count", "lines_after")
     return before.select("data_emissao", "lines_before").join(after, "data_emissao")
 
 
+def _first_copies(by_file: DataFrame) -> DataFrame:
+    """One of each set of equal rows. Needs no shuffle, as they are already dealt by issue date and ``file_no``.
+
+    With the date first, the writer shares the ranking's sort. ``dropDuplicates`` would add hash tables of whole rows.
+    """
+    # Key and value settle most comparisons before the many columns that all items of a document share.
+    leading = ["data_emissao", "file_no", "chave_acesso", "produto_valor_total"]
+    whole_row = leading + [name for name in LINE_SCHEMA.names if name not in leading]
+    return top_per_group(by_file, whole_row, ["file_no"], 1, "copy_no")
+
+
 def _partition_figures(lines: DataFrame) -> DataFrame:
-    """Per issue date: its rows, whether some repeat, its ``folder``, its ``files`` and the ``files_needed``."""
+    """Per issue date: its rows, whether some or many repeat, its ``folder``, its ``files`` and the ``files_needed``."""
     rows = fingerprinted(lines.selectExpr(*LINE_SCHEMA.names), "data_emissao")
+    repeats = F.col("count") - 1
+    # The repeats of one row all go to the same file, however many files their date has.
+    many_repeats = (F.avg(repeats) > _FEW_REPEATS) | (F.max(repeats) > _FEW_REPEATS * _COMPACTED_FILE_ROWS)
     sizes = (
         rows.groupBy(*rows.columns)
         .count()
@@ -92,6 +113,7 @@ def _partition_figures(lines: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("lines_before"),
             (F.max("count") > 1).alias("has_repeats"),
+            many_repeats.alias("has_many_repeats"),
             F.ceil(F.count("*") / _COMPACTED_FILE_ROWS).alias("files_needed"),
         )
     )
